@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.numeric import round_half_even
+from retailflow.operators.fence import fence
 from retailflow.functions.parsing import (
     discount_label,
     is_missing,
@@ -150,7 +151,7 @@ def repaired_rows(raw: DataFrame, date_formats=None, keep=()) -> DataFrame:
     """Parsed rows after the three measure repairs, before any row is dropped."""
     parsed = parse_fields(raw, date_formats, keep)
     parsed = parsed.withColumns({_s("price_parsed_null"): F.col("price_per_unit").isNull()})
-    return parsed.transform(repair_price).transform(repair_quantity).transform(repair_total)
+    return fence(parsed.transform(repair_price).transform(repair_quantity).transform(repair_total))
 
 
 def staged_rows(raw: DataFrame, date_formats=None, keep=(), order_col: str = "transaction_id") -> DataFrame:
