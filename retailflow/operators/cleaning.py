@@ -203,7 +203,7 @@ def repair_audit(raw: DataFrame, date_formats=None) -> DataFrame:
     )
 
 
-def rejection_reason(staged: DataFrame) -> Column:
+def rejection_reason() -> Column:
     """bad_date when the date is missing or unreadable, missing_measure when a measure is
     still missing after repair, else null (the row is kept)."""
     return F.when(F.col("transaction_date").isNull(), F.lit("bad_date")).when(
