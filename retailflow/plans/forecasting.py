@@ -102,6 +102,18 @@ def training_run(spark: SparkSession, data_dir: str, preset: str = "full") -> Tr
     return _RUNS[key]
 
 
+# Columns the forecasters read from the feature table.
+REQUIRED_COLUMNS = ["date", "daily_revenue", "daily_order_count", "avg_order_value", "unique_customers",
+                    "day_of_week", "weekend_flag", "month", "lag_1", "lag_7", "rolling_avg_7"]
+
+
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feature table carries each column the forecasters need."""
+    from retailflow.operators.quality import required_columns as check
+
+    return check(feature_table(spark, data_dir), REQUIRED_COLUMNS)
+
+
 # ---- split, scaling and single-model forecasts ------------------------------------------
 
 

@@ -110,3 +110,11 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_dir(spark, "gold-refresh")
     silver_transform(spark, data_dir, output_dir=os.path.join(run, "silver"))
     return refresh_gold(spark, "silver.silver_transactions", output_dir=os.path.join(run, "gold"))
+
+
+def gold_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes gold, then reports for each mart whether the gold namespace lists it."""
+    from retailflow.sources.tables import catalog_check
+
+    gold_refresh(spark, data_dir)
+    return catalog_check(spark, "gold", MART_NAMES)
