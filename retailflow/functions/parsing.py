@@ -36,8 +36,14 @@ DATE_FORMATS = ["yyyy-M-d", "d/M/yyyy", "d-M-yyyy", "M/d/yyyy", "yyyy-M-d H:m:s"
 # Signed decimal text with an optional exponent; nothing else is a number.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing Unicode white space.
-EDGE_WHITESPACE = r"(?U)\A\s+|\s+\z"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 _DATETIME_PATTERN = r"^(\S+) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
@@ -60,7 +66,7 @@ def null_if_token(c) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Removes leading and trailing Unicode white space; case and inner spaces are kept."""
-    return F.regexp_replace(as_column(c), EDGE_WHITESPACE, "")
+    return F.btrim(as_column(c), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c) -> Column:

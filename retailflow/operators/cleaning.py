@@ -154,10 +154,25 @@ def repaired_rows(raw: DataFrame, date_formats=None, keep=()) -> DataFrame:
     return fence(parsed.transform(repair_price).transform(repair_quantity).transform(repair_total))
 
 
+def lookup_source(raw: DataFrame, order_col: str = "transaction_id") -> DataFrame:
+    """The columns the item lookup reads, parsed and with the price repair applied.
+
+    Quantity and total repairs never change a price, and no row is dropped yet, so
+    this narrow projection gives exactly the lookup's source rows while reading and
+    parsing only six columns.
+    """
+    cols = {order_col, "category", "item"}
+    parsed = raw.select(
+        *[strip_whitespace(null_if_token(c)).alias(c) for c in sorted(cols)],
+        *[parse_decimal(null_if_token(c)).alias(c) for c in ("price_per_unit", "quantity", "total_spent")],
+    )
+    return repair_price(parsed)
+
+
 def staged_rows(raw: DataFrame, date_formats=None, keep=(), order_col: str = "transaction_id") -> DataFrame:
     """Every input row with its repaired values, imputed item and audit markers."""
     repaired = repaired_rows(raw, date_formats, keep)
-    return impute_item(repaired, item_lookup(repaired, order_col))
+    return impute_item(repaired, item_lookup(lookup_source(raw, order_col), order_col))
 
 
 def _final(staged: DataFrame, extra=()) -> DataFrame:
@@ -176,7 +191,7 @@ def clean_with_flags(raw: DataFrame, date_formats=None) -> DataFrame:
 
 def item_lookup_from_raw(raw: DataFrame, date_formats=None) -> DataFrame:
     """The item lookup exactly as silver cleaning builds it from raw rows."""
-    return item_lookup(repaired_rows(raw, date_formats))
+    return item_lookup(lookup_source(raw))
 
 
 def repair_audit(raw: DataFrame, date_formats=None) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import cleaning, quality
 from retailflow.session import work_dir
-from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, verify_load, write_table
+from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, spread, verify_load, write_table
 
 
 def landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pos_transactions")
+    """The landed point-of-sale rows, spread over the cores when the file has few splits."""
+    return spread(read_table(spark, data_dir, "pos_transactions"))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins an input that has fewer splits than the cluster has cores.
+
+    Parquet splits follow row groups, so a small file can arrive as two or three
+    tasks while parsing is CPU-bound. Large inputs already have many more splits
+    than cores and pass through unchanged, so this never shuffles big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     """Creates a catalog namespace (a layer such as silver or gold) if it is missing."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
