@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.numeric import approx_equal, round_half_away
 from retailflow.functions.parsing import as_column
+from retailflow.operators.quantiles import exact_quantiles
 
 
 def _type_name(dtype) -> str:
@@ -47,16 +48,25 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    Moments and extremes come from one aggregation pass; quartiles from a
+    distributed exact selection, so no task ever holds a whole column.
+    """
     per = {}
     for c in cols:
         x = F.col(c).cast("double")
-        per[c] = [
-            F.count(x).cast("bigint"), F.avg(x), F.stddev_samp(x), F.min(x),
-            F.percentile(x, 0.25), F.percentile(x, 0.5), F.percentile(x, 0.75), F.max(x),
-        ]
-    fields = ["count", "mean", "stddev", "min", "q1", "median", "q3", "max"]
-    return _unpivot_struct(df, per, fields).drop("position")
+        per[c] = [F.count(x).cast("bigint"), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)]
+    moments = _unpivot_struct(df, per, ["count", "mean", "stddev", "min", "max"])
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    quartiles = q.groupBy("column_name").agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
+        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
+    )
+    return moments.join(quartiles, "column_name", "left").orderBy("position").select(
+        "column_name", "count", "mean", "stddev", "min", "q1", "median", "q3", "max"
+    )
 
 
 def describe_categorical(df: DataFrame, cols) -> DataFrame:

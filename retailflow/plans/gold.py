@@ -73,12 +73,32 @@ def build_marts(silver_rows: DataFrame) -> dict:
     return out
 
 
+def mart_keys() -> dict:
+    """The grouping keys of each mart: a mart has one row per distinct key, null included."""
+    return {
+        "daily_sales_summary": [F.to_date("transaction_date")],
+        "product_performance": [F.col("item"), F.col("category")],
+        "monthly_trends": [F.date_trunc("month", F.col("transaction_date"))],
+        "payment_analysis": [F.col("payment_method")],
+        "category_analysis": [F.col("category")],
+        "location_analysis": [F.col("location")],
+        "discount_analysis": [F.col("discount_applied")],
+        "customer_analysis": [F.col("customer_id")],
+        "ml_features": [F.to_date("transaction_date")],
+    }
+
+
 def gold_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(table_name, row_count) for the nine marts, as one UNION ALL of count aggregates."""
-    frames = build_marts(silver(spark, data_dir))
-    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in frames.items()]
-    return reduce(DataFrame.unionByName, counts)
+    """(table_name, row_count) for the nine marts in one pass over silver.
+
+    A mart's row count is its number of distinct grouping keys; a key wrapped in
+    a struct is never null, so a null key counts as its own group, as in the mart.
+    """
+    s = silver(spark, data_dir)
+    keys = mart_keys()
+    counts = s.agg(*[F.count_distinct(F.struct(*k)).alias(name) for name, k in keys.items()])
+    stacked = F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(n).cast("bigint").alias("row_count")) for n in keys])
+    return counts.select(F.inline(stacked))
 
 
 def refresh_gold(spark: SparkSession, silver_table: str, namespace: str = "gold", output_dir: str = None) -> DataFrame:

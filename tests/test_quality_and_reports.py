@@ -165,3 +165,25 @@ def test_approximations_within_bounds(spark, sf01):
         target = math.ceil(r["quantile"] * n)
         ranks = np.nonzero(s == r["value"])[0] + 1
         assert len(ranks) and min(abs(ranks - target)) <= 0.01 * n
+
+
+def test_gold_row_counts_equal_mart_sizes(spark, odd):
+    got = {r["table_name"]: r["row_count"] for r in gold.gold_row_counts(spark, odd).collect()}
+    s = silver(spark, odd)
+    from retailflow.operators.marts import MART_BUILDERS
+
+    assert got == {name: build(s).count() for name, build in MART_BUILDERS.items()}
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from retailflow.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([rng.normal(size=3000), np.full(500, 2.5), [None] * 20])
+    df = spark.createDataFrame([(None if v is None else float(v), float(i % 7)) for i, v in enumerate(vals)], "a double, b double")
+    got = {(r["column_name"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b"], [0.0, 0.1, 0.25, 0.5, 0.99, 1.0], buckets=16).collect()}
+    a = np.array([v for v in vals if v is not None], dtype=float)
+    b = np.array([float(i % 7) for i in range(len(vals))])
+    for p in [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]:
+        assert got[("a", p)] == pytest.approx(np.quantile(a, p), abs=1e-12)
+        assert got[("b", p)] == pytest.approx(np.quantile(b, p), abs=1e-12)
