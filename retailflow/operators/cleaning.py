@@ -29,6 +29,8 @@ WHOLE_TOLERANCE = 1e-8
 
 _STAGE_PREFIX = "_stage_"
 
+MEASURE_OR_DATE = ("price_per_unit", "quantity", "total_spent", "transaction_date")
+
 
 def _s(name: str) -> str:
     return _STAGE_PREFIX + name
@@ -151,7 +153,9 @@ def repaired_rows(raw: DataFrame, date_formats=None, keep=()) -> DataFrame:
     """Parsed rows after the three measure repairs, before any row is dropped."""
     parsed = parse_fields(raw, date_formats, keep)
     parsed = parsed.withColumns({_s("price_parsed_null"): F.col("price_per_unit").isNull()})
-    return fence(parsed.transform(repair_price).transform(repair_quantity).transform(repair_total))
+    repaired = parsed.transform(repair_price).transform(repair_quantity).transform(repair_total)
+    # Measures and date feed the row filter, so they are fenced; text columns stay prunable.
+    return fence(repaired, [c for c in repaired.columns if c in MEASURE_OR_DATE or c.startswith(_STAGE_PREFIX)])
 
 
 def lookup_source(raw: DataFrame, order_col: str = "transaction_id") -> DataFrame:

@@ -167,13 +167,14 @@ def daily_mix_ratios(silver: DataFrame, keys=()) -> DataFrame:
     return silver.groupBy(*keys, _day().alias("date")).agg(*_mix_ratio_aggs())
 
 
-def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0)) -> DataFrame:
+def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0), rolling_places=2) -> DataFrame:
     """The daily feature table, one row per present day (per series in keys).
 
     One grouped aggregation gives the daily measures and mix ratios; calendar
     parts are projections; lags and the rolling mean count present rows, not
-    calendar days. rolling_frame (-6, 0) includes the current day; (-7, -1)
-    gives the leak-free variant.
+    calendar days. rolling_frame (-6, 0) includes the current day and is rounded
+    to rolling_places; (-7, -1) with rolling_places None gives the leak-free
+    variant, the plain mean of up to seven earlier days.
     """
     keys = list(keys)
     daily = silver.groupBy(*keys, _day().alias("date")).agg(
@@ -198,7 +199,7 @@ def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0)) -> DataFrame:
         }
     )
     lagged = lag_features(daily, "daily_revenue", (1, 7), ["date"], keys)
-    return rolling_average(lagged, "daily_revenue", ["date"], keys, "rolling_avg_7", rolling_frame)
+    return rolling_average(lagged, "daily_revenue", ["date"], keys, "rolling_avg_7", rolling_frame, rolling_places)
 
 
 MART_BUILDERS = {

@@ -35,7 +35,8 @@ def table_profile(df: DataFrame) -> DataFrame:
     prof = _unpivot_struct(df, {c: [F.count(F.col(c))] for c in df.columns}, ["non_null"])
     total = df.agg(F.count(F.lit(1)).alias("total_rows"))
     type_map = F.create_map(*[x for c, t in types.items() for x in (F.lit(c), F.lit(t))])
-    return prof.crossJoin(total).select(
+    # prof and total are both single-pass global aggregates; total has exactly one row.
+    return prof.join(F.broadcast(total), how="cross").select(
         "position", "column_name", type_map[F.col("column_name")].alias("data_type"),
         F.col("non_null").cast("bigint"), F.col("total_rows").cast("bigint"),
     )

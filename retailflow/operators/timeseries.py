@@ -35,11 +35,13 @@ def lag_features(df: DataFrame, col: str, lags=(1, 7), order=("date",), keys=())
 
 
 def rolling_average(df: DataFrame, col: str, order=("date",), keys=(), name: str = "rolling_avg_7",
-                    frame=(-6, 0)) -> DataFrame:
-    """Mean of col over a frame of present rows, rounded half away from zero to 2 places.
+                    frame=(-6, 0), places=2) -> DataFrame:
+    """Mean of col over a frame of present rows, rounded half away from zero to places
+    (unrounded when places is None).
 
     The default frame is the current row and up to six before it, which is never
     null. A frame ending before the current row is null on a series' first row.
     """
     w = _window(list(order), list(keys)).rowsBetween(frame[0], frame[1])
-    return df.withColumn(name, round_half_away(F.avg(col).over(w), 2))
+    mean = F.avg(col).over(w)
+    return df.withColumn(name, mean if places is None else round_half_away(mean, places))

@@ -32,10 +32,10 @@ from retailflow.sources.tables import ensure_namespace, verify_load, write_table
 log = logging.getLogger(__name__)
 
 PRESETS = {
-    # The parity preset: 18 features, rolling mean including the current day.
-    "full": (feat.FEATURES, (-6, 0)),
-    # The leak-free preset: calendar and past revenue, rolling mean of earlier days only.
-    "causal": (feat.CAUSAL_FEATURES, (-7, -1)),
+    # The parity preset: 18 features, rolling mean including the current day (to the cent).
+    "full": (feat.FEATURES, (-6, 0), 2),
+    # The leak-free preset: calendar and past revenue, plain mean of up to seven earlier days.
+    "causal": (feat.CAUSAL_FEATURES, (-7, -1), None),
 }
 
 
@@ -84,14 +84,15 @@ def split_cases(feature_table: DataFrame, keys=()) -> DataFrame:
 
 
 def run_from_features(feature_table: DataFrame, preset: str = "full") -> TrainingRun:
-    names, _ = PRESETS[preset]
+    names = PRESETS[preset][0]
     return TrainingRun(features=feature_table, cases=split_cases(feature_table), feature_names=list(names))
 
 
 def feature_table(spark: SparkSession, data_dir: str, preset: str = "full", keys=()) -> DataFrame:
-    _, frame = PRESETS[preset]
+    _, frame, places = PRESETS[preset]
     keys = list(keys)
-    return marts.ml_features(silver(spark, data_dir), keys=keys, rolling_frame=frame).select(*keys, *FEATURE_TABLE_COLUMNS)
+    table = marts.ml_features(silver(spark, data_dir), keys=keys, rolling_frame=frame, rolling_places=places)
+    return table.select(*keys, *FEATURE_TABLE_COLUMNS)
 
 
 def training_run(spark: SparkSession, data_dir: str, preset: str = "full") -> TrainingRun:

@@ -1,5 +1,6 @@
 """Silver jobs: repairing landed point-of-sale rows into the typed silver table."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from retailflow.session import work_dir
 from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, spread, verify_load, write_table
 
 
+log = logging.getLogger(__name__)
+
+
 def landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed point-of-sale rows, spread over the cores when the file has few splits."""
     return spread(read_table(spark, data_dir, "pos_transactions"))
@@ -21,17 +25,24 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silver",
-                     table: str = "silver_transactions", output_dir: str = None) -> DataFrame:
+                     table: str = "silver_transactions", output_dir: str = None, report: bool = True) -> DataFrame:
     """Writes the silver table, replacing the previous one, and returns it as read back.
 
-    Also reports (on the returned frame's metadata-free side) the repair counts
-    and total mismatches through repair_report().
+    Logs the row count read back, and (with report) the one-pass repair counts
+    and the total mismatches of the written rows.
     """
     out = output_dir or work_dir(spark, "silver")
     ensure_namespace(spark, namespace)
     full = f"{namespace}.{table}"
     write_table(silver(spark, data_dir), full, os.path.join(out, table))
-    verify_load(spark, full)
+    rows = verify_load(spark, full)
+    log.info("%s holds %d rows", full, rows)
+    if report:
+        audit = cleaning.repair_audit(landed_transactions(spark, data_dir)).first().asDict()
+        mismatch = quality.total_mismatches(spark.table(full)).first().asDict()
+        log.info("repairs: %s; total mismatches: %s", audit, mismatch)
+        if audit["rows_out"] != rows:
+            raise RuntimeError(f"{full} holds {rows} rows but cleaning kept {audit['rows_out']}")
     return spark.table(full)
 
 

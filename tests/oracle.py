@@ -27,14 +27,15 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _canon(v):
-    if v is None:
+    """One representation per value: None for missing, ISO text for dates and times."""
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat()
-    if pd.isna(v) if not isinstance(v, (list, tuple, dict)) else False:
-        return None
+    if hasattr(v, "item"):
+        return v.item()
     return v
 
 
