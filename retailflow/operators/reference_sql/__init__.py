@@ -1,26 +1,58 @@
 """Independent DuckDB SQL for the deterministic jobs, used to cross-check them.
 
-Each file computes one result over the landed tables registered as views under
-their own names (pos_transactions, ...). Mart files read a view named silver;
-with_silver() prefixes the silver cleaning so the text runs on landed tables.
+Each file computes one result. It reads the landed tables (pos_transactions,
+pos_csv_lines, txn_loads, forecast_history) as views under their own names,
+and other results by the name of their file; a first line
+``-- reads: name, name`` lists those. query() inlines every result a file
+reads, transitively, as common table expressions, so its text runs on the
+landed tables alone.
 """
 
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_READS = "-- reads:"
 
 
 def load(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-def with_silver(name: str) -> str:
-    """A mart's SQL over the landed tables, with silver as a common table expression."""
-    body = "\n".join(line for line in load(name).splitlines() if not line.startswith("--")).strip()
-    head = f"WITH silver AS (\n{load('silver_transactions')}\n)"
+def reads(name: str) -> list:
+    """The results (other files) that a file reads, from its first line."""
+    first = load(name).splitlines()[0]
+    if not first.startswith(_READS):
+        return []
+    return [n.strip() for n in first[len(_READS):].split(",") if n.strip()]
+
+
+def _body(name: str) -> str:
+    return "\n".join(line for line in load(name).splitlines() if not line.lstrip().startswith("--")).strip()
+
+
+def _dependencies(name: str, seen: list) -> list:
+    for dep in reads(name):
+        if dep not in seen:
+            _dependencies(dep, seen)
+            seen.append(dep)
+    return seen
+
+
+def query(name: str) -> str:
+    """The file's SQL with every result it reads defined before it."""
+    deps = _dependencies(name, [])
+    body = _body(name)
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
     if body[:5].upper() == "WITH ":
-        return f"{head},\n{body[5:]}"
-    return f"{head}\n{body}"
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
+def with_silver(name: str) -> str:
+    """A mart's SQL over the landed tables (the marts read the silver rows)."""
+    return query(name)
 
 
 def available() -> list:

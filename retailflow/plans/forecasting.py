@@ -10,6 +10,7 @@ share it rather than refitting 100-tree ensembles per report.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 import logging
 import os
 from dataclasses import dataclass, field
@@ -66,6 +67,19 @@ class TrainingRun:
         return self.models[name]
 
     def all_models(self) -> dict:
+        """Every forecaster, fitting the missing candidates concurrently.
+
+        The fits are independent Spark jobs over the same small cached table, so
+        running them from separate driver threads lets the cluster work on all of
+        them at once; training then takes as long as the slowest learner.
+        """
+        missing = [n for n in tr.CANDIDATES if n not in self.models]
+        if len(missing) > 1:
+            train = self.train
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                fits = {n: pool.submit(tr.FITTERS[n], train, self.feature_names) for n in missing}
+                for n, f in fits.items():
+                    self.models[n] = f.result()
         return {name: self.fitted(name) for name in tr.MODEL_ORDER}
 
 

@@ -19,11 +19,53 @@ def landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "pos_transactions"))
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows from the landed point-of-sale table (not written)."""
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows as a lazy plan over the landed point-of-sale table (nothing written)."""
     return cleaning.silver_transactions(landed_transactions(spark, data_dir))
 
 
+# Materialized silver rows per (application, data folder, landed snapshot).
+_SNAPSHOTS: dict = {}
+
+
+def _landed_stamp(data_dir: str, name: str = "pos_transactions"):
+    """Modification time and size of a local landed table (file or folder of files).
+
+    Remote folders give None: a session then keeps the first snapshot it read.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    if not os.path.exists(path):
+        return None
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return (st.st_mtime_ns, st.st_size)
+    stamps = []
+    for root, _, files in os.walk(path):
+        for f in files:
+            st = os.stat(os.path.join(root, f))
+            stamps.append((st.st_mtime_ns, st.st_size))
+    return (max(stamps, default=(0, 0))[0], sum(s for _, s in stamps), len(stamps))
+
+
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of a data folder, cleaned once per session and landed snapshot.
+
+    The first call cleans the landed rows and writes them as Parquet under the
+    shared checkpoint folder; later calls read that typed table, so the marts,
+    reports and checks that all start from silver scan only the columns they
+    use (with filters pushed to the reader) instead of each re-parsing the raw
+    text and re-joining the item lookup. A written table also survives the
+    loss of the executors that built it, unlike a cache.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _landed_stamp(data_dir))
+    path = _SNAPSHOTS.get(key)
+    if path is None:
+        path = os.path.join(work_dir(spark, "silver-snapshot"), "rows")
+        cleaned(spark, data_dir).write.parquet(path)
+        _SNAPSHOTS[key] = path
+    return spark.read.parquet(path)
+
+
 def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silver",
                      table: str = "silver_transactions", output_dir: str = None, report: bool = True) -> DataFrame:
     """Writes the silver table, replacing the previous one, and returns it as read back.
@@ -34,7 +76,7 @@ def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silve
     out = output_dir or work_dir(spark, "silver")
     ensure_namespace(spark, namespace)
     full = f"{namespace}.{table}"
-    write_table(silver(spark, data_dir), full, os.path.join(out, table))
+    write_table(cleaned(spark, data_dir), full, os.path.join(out, table))
     rows = verify_load(spark, full)
     log.info("%s holds %d rows", full, rows)
     if report:
