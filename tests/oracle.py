@@ -28,7 +28,7 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 def _canon(v):
     """One representation per value: None for missing, ISO text for dates and times."""
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
