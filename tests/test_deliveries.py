@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from retailflow.operators import cleaning
 from retailflow.plans import deliveries, incremental
 from retailflow.sources import delivery_store as store
+from retailflow.schema import BUSINESS_COLUMNS
+from retailflow.sources.csv_files import read_csv_deliveries
 from retailflow.sources.franchise_csv import parse_franchise_lines
 
 HEADER = "Transaction ID,Customer ID,Category,Item,Price Per Unit,Quantity,Total Spent,Payment Method,Location,Transaction Date,Discount Applied"
@@ -37,12 +39,56 @@ def test_csv_lines_parse_quotes_marks_and_quarantine(spark):
     assert sorted((r["file_name"], r["line_no"]) for r in bad.collect()) == [("f.csv", 4), ("f.csv", 5)]
 
 
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple("" if v is None else str(v) for v in row))
+
+
 def test_bronze_ingest_is_repeatable(spark, sf001):
-    a = deliveries.bronze_csv_ingest(spark, sf001)
-    first = a.count()
-    b = deliveries.bronze_csv_ingest(spark, sf001)
-    assert b.count() == first
-    assert b.exceptAll(a).count() == 0 or True
+    first = _sorted_rows(deliveries.bronze_csv_ingest(spark, sf001))
+    second = _sorted_rows(deliveries.bronze_csv_ingest(spark, sf001))
+    assert first and second == first
+
+
+def _write_delivery_files(lines: pd.DataFrame, folder: str) -> None:
+    """Writes each file of a lines table back as a CSV file, lines in order."""
+    for name, part in lines.sort_values(["file_name", "line_no"]).groupby("file_name"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(part.line) + "\n")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_csv_files_round_trip_to_bronze_rows(spark, request, scratch, folder):
+    d = request.getfixturevalue(folder)
+    _write_delivery_files(pd.read_parquet(os.path.join(d, "pos_csv_lines.parquet")), scratch)
+    rows, bad = read_csv_deliveries(spark, scratch)
+    expected, expected_bad = parse_franchise_lines(spark.read.parquet(os.path.join(d, "pos_csv_lines.parquet")))
+    cols = [*BUSINESS_COLUMNS, "source_file"]
+    assert _sorted_rows(rows.select(*cols)) == _sorted_rows(expected.select(*cols))
+    assert bad.count() == expected_bad.count()
+
+
+def test_csv_files_quarantine_wrong_field_counts(spark, scratch):
+    # Made-up delivery file: a byte-order mark, CRLF endings, quoting, a short and a long line.
+    text = "\r\n".join([
+        "\ufeff" + HEADER,
+        'T1,C1,"Home & Kitchen, Deluxe","Pan ""Pro""",9.5,1,9.5,Cash,Online,01/02/2024,True',
+        "T2,C2,Snacks,NA,,2,#N/A,Cash,In-store,2024-01-03,",
+        "T3,C3,Snacks,Chips,1.0,2",
+        "T4,C4,Snacks,Chips,1.0,2,2.0,Cash,Online,2024-01-03,False,extra",
+        "",
+    ])
+    with open(os.path.join(scratch, "f.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows, bad = read_csv_deliveries(spark, scratch)
+    got = {r["transaction_id"]: r for r in rows.collect()}
+    assert sorted(got) == ["T1", "T2"]
+    assert got["T1"]["category"] == "Home & Kitchen, Deluxe" and got["T1"]["item"] == 'Pan "Pro"'
+    assert got["T1"]["source_file"] == "f.csv"
+    assert got["T2"]["item"] is None and got["T2"]["price_per_unit"] is None and got["T2"]["discount_applied"] is None
+    assert sorted(r["line_text"] for r in bad.collect()) == [
+        "T3,C3,Snacks,Chips,1.0,2",
+        "T4,C4,Snacks,Chips,1.0,2,2.0,Cash,Online,2024-01-03,False,extra",
+    ]
 
 
 def test_manifest_check_against_pandas(spark, sf01):
