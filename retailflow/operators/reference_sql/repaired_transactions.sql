@@ -1,3 +1,4 @@
+-- reads: landed_rows
 -- Every pos_transactions row after parsing and the three measure repairs, before
 -- any row is dropped: the cleaned text, the parsed measures (p0, q0, t0), the
 -- repaired ones (p1, q1, t1), the parsed date and the raw missing-value flags.
@@ -13,7 +14,7 @@ WITH tokens AS (
     CASE WHEN payment_method IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE payment_method END AS t_pay,
     CASE WHEN location IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE location END AS t_loc,
     CASE WHEN transaction_date IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE transaction_date END AS t_date
-  FROM pos_transactions
+  FROM landed_rows
 ),
 parsed AS (
   SELECT
@@ -37,7 +38,7 @@ parsed AS (
          WHEN discount_applied IN ('False', 'FALSE', 'false') THEN 'No'
          ELSE 'Not Applicable' END AS discount_applied,
     transaction_date AS raw_transaction_date, discount_applied AS raw_discount_applied,
-    t_item, t_price, t_qty, t_total, load_id, landed_at
+    t_item, t_price, t_qty, t_total, load_id, landed_at, source
   FROM tokens
 ),
 price_fixed AS (
@@ -61,7 +62,7 @@ repaired AS (
 )
 SELECT transaction_id, customer_id, category, item, p0, q0, t0, p1, q1, t1,
        payment_method, location, transaction_date, discount_applied,
-       raw_transaction_date, raw_discount_applied, load_id, landed_at,
+       raw_transaction_date, raw_discount_applied, load_id, landed_at, source,
        t_item IS NULL AS item_missing, t_price IS NULL AS price_missing,
        t_qty IS NULL AS quantity_missing, t_total IS NULL AS total_missing,
        raw_discount_applied IS NULL OR raw_discount_applied IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') AS discount_missing
