@@ -38,6 +38,8 @@ parsed AS (
          WHEN discount_applied IN ('False', 'FALSE', 'false') THEN 'No'
          ELSE 'Not Applicable' END AS discount_applied,
     transaction_date AS raw_transaction_date, discount_applied AS raw_discount_applied,
+    transaction_id AS raw_transaction_id, price_per_unit AS raw_price_per_unit,
+    quantity AS raw_quantity, total_spent AS raw_total_spent,
     t_item, t_price, t_qty, t_total, load_id, landed_at, source
   FROM tokens
 ),
@@ -63,6 +65,7 @@ repaired AS (
 SELECT transaction_id, customer_id, category, item, p0, q0, t0, p1, q1, t1,
        payment_method, location, transaction_date, discount_applied,
        raw_transaction_date, raw_discount_applied, load_id, landed_at, source,
+       raw_transaction_id, raw_price_per_unit, raw_quantity, raw_total_spent,
        t_item IS NULL AS item_missing, t_price IS NULL AS price_missing,
        t_qty IS NULL AS quantity_missing, t_total IS NULL AS total_missing,
        raw_discount_applied IS NULL OR raw_discount_applied IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') AS discount_missing
