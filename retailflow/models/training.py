@@ -1,15 +1,18 @@
-"""Forecasters, their scores and the choice of the best one, on MLlib.
+"""Forecasters, their scores and the choice of the best one.
 
-Every candidate is a PipelineModel whose first stages hold the feature order
-(and, for the linear model, the fitted z-scores), so a saved model scores a
-feature table directly. Metrics are one grouped aggregation over the scored rows.
+The tree ensembles are MLlib learners; the linear model is least squares solved
+from normal equations that Spark aggregates. Every candidate is a PipelineModel
+whose stages hold the feature order (and, for the linear model, the fitted
+z-scores and coefficients), so a saved model scores a feature table directly.
+Metrics are one grouped aggregation over the scored rows.
 """
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +30,9 @@ CANDIDATES = [LINEAR, FOREST, BOOSTING]
 # Learner settings.
 FOREST_SETTINGS = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="all", seed=42)
 BOOSTING_SETTINGS = dict(maxIter=100, stepSize=0.1, maxDepth=6, seed=42, lossType="squared")
-# A vanishing ridge term makes the normal-equation solve well-posed and picks the
-# minimum-norm coefficients when features are exactly collinear.
-LINEAR_SETTINGS = dict(solver="normal", regParam=1e-8, elasticNetParam=0.0, standardization=False, fitIntercept=True)
+# Directions of the centred cross-product matrix with an eigenvalue below this share of
+# the largest carry no variance (exactly collinear features) and get no weight.
+NULL_SPACE_TOLERANCE = 1e-10
 
 
 def naive_pipeline() -> PipelineModel:
@@ -37,16 +40,53 @@ def naive_pipeline() -> PipelineModel:
     return PipelineModel(stages=[SQLTransformer(statement="SELECT *, CAST(lag_1 AS DOUBLE) AS prediction FROM __THIS__")])
 
 
+def linear_terms(scaled_train: DataFrame, columns) -> tuple:
+    """(intercept, coefficients) of the minimum-norm least-squares fit of the target on columns.
+
+    Spark computes the column means, then the centred cross-product sums of every
+    pair of columns and of each column with the target in one grouped
+    aggregation over the rows exploded into (i, j, product) entries, so only
+    k(k+1)/2 + k sums for k columns reach the driver. The k x k system is solved
+    there by eigen-decomposition, leaving out directions without variance: when
+    columns are exactly collinear this gives the coefficient vector of minimum
+    Euclidean norm. The intercept is not penalised; it restores the means.
+    """
+    k = len(columns)
+    x = [F.col(c).cast("double") for c in columns]
+    y = F.col(TARGET).cast("double")
+    means = scaled_train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)], F.avg(y).alias("my")).first()
+    mx = np.array([means[f"m{i}"] for i in range(k)], dtype=float)
+    my = float(means["my"])
+    cx = [c - F.lit(float(m)) for c, m in zip(x, mx)]
+    cy = y - F.lit(my)
+    entries = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), (cx[i] * cx[j]).alias("v")) for i in range(k) for j in range(i, k)]
+    entries += [F.struct(F.lit(i).alias("i"), F.lit(-1).alias("j"), (cx[i] * cy).alias("v")) for i in range(k)]
+    sums = scaled_train.select(F.inline(F.array(*entries))).groupBy("i", "j").agg(F.sum("v").alias("s")).collect()
+    gram, xty = np.zeros((k, k)), np.zeros(k)
+    for r in sums:
+        if r["j"] < 0:
+            xty[r["i"]] = r["s"]
+        else:
+            gram[r["i"], r["j"]] = gram[r["j"], r["i"]] = r["s"]
+    values, vectors = np.linalg.eigh(gram)
+    keep = values > NULL_SPACE_TOLERANCE * max(values.max(), 0.0)
+    inverse = (vectors[:, keep] / values[keep]) @ vectors[:, keep].T
+    beta = inverse @ xty
+    return my - float(mx @ beta), [float(b) for b in beta]
+
+
+def linear_stage(intercept: float, coefficients, columns) -> SQLTransformer:
+    """A saveable pipeline stage adding prediction = intercept + coefficients . columns."""
+    terms = " + ".join(f"({c!r}) * `{name}`" for c, name in zip(coefficients, columns))
+    return SQLTransformer(statement=f"SELECT *, ({intercept!r}) + {terms} AS prediction FROM __THIS__")
+
+
 def fit_linear(train: DataFrame, features) -> PipelineModel:
-    stats = scaling_stats(train, features)
-    pipe = Pipeline(
-        stages=[
-            scaler_stage(stats),
-            VectorAssembler(inputCols=[scaled_name(f) for f in features], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol=TARGET, **LINEAR_SETTINGS),
-        ]
-    )
-    return pipe.fit(train)
+    """Least squares on the z-scored features; scaling and formula are both pipeline stages."""
+    scaler = scaler_stage(scaling_stats(train, features))
+    columns = [scaled_name(f) for f in features]
+    intercept, coefficients = linear_terms(scaler.transform(train), columns)
+    return PipelineModel(stages=[scaler, linear_stage(intercept, coefficients, columns)])
 
 
 def fit_forest(train: DataFrame, features) -> PipelineModel:
@@ -167,10 +207,11 @@ def error_band(pct) -> F.Column:
     return F.when(pct < 10, F.lit("production_ready")).when(pct < 20, F.lit("useful")).otherwise(F.lit("needs_improvement"))
 
 
-def linear_coefficients(model: PipelineModel, features) -> list:
-    """(feature, coefficient) pairs of a fitted linear pipeline, in scaled units."""
-    lr = model.stages[-1]
-    return list(zip(features, [float(v) for v in lr.coefficients.toArray()]))
+def linear_coefficients(train: DataFrame, features) -> list:
+    """(feature, coefficient) pairs of the linear fit on train, in scaled units."""
+    scaler = scaler_stage(scaling_stats(train, features))
+    _, coefficients = linear_terms(scaler.transform(train), [scaled_name(f) for f in features])
+    return list(zip(features, coefficients))
 
 
 def feature_importances(model: PipelineModel, features) -> list:

@@ -134,19 +134,25 @@ CORRELATION_COLUMNS = [
 
 
 def correlation_matrix(features: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
-    """Pairwise-complete Pearson correlations of all ordered pairs, in one aggregation pass."""
+    """Pairwise-complete Pearson correlations of all ordered pairs.
+
+    Each feature row is exploded into one (pair, x, y) entry per unordered pair,
+    and one grouped aggregation computes every pair's co-moments; the other half
+    of the matrix is the mirror image. Four aggregates over a handful of groups
+    compile to small generated code, where one aggregate column per pair would
+    not.
+    """
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(pearson(a, b).alias(f"{a}__{b}"))
-    one = features.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"{a}__{b}" if i <= j else f"{b}__{a}"
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(name).alias("correlation")))
-    return one.select(F.inline(F.array(*entries)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ]
+    upper = features.select(F.inline(F.array(*entries))).groupBy("a", "b").agg(pearson("x", "y").alias("r"))
+    lower = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return upper.unionByName(lower).select(
+        F.col("a").alias("column_a"), F.col("b").alias("column_b"), F.col("r").alias("correlation")
+    )
 
 
 def target_correlations(matrix: DataFrame, target: str = "daily_revenue") -> DataFrame:

@@ -225,7 +225,7 @@ def _ranked(spark: SparkSession, rows, value_name: str, keys=()) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
-    return _ranked(spark, tr.linear_coefficients(run.fitted(tr.LINEAR), run.feature_names), "coefficient")
+    return _ranked(spark, tr.linear_coefficients(run.train, run.feature_names), "coefficient")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,21 @@ def test_linear_predictions_match_minimum_norm_least_squares(spark, sf001, run):
     expected = ((test[feat.FEATURES].astype(float).to_numpy() - mu) / sd) @ beta + b0
     got = forecasting.linear_regression_forecast(spark, sf001).orderBy("date").toPandas()
     scale = np.abs(test["daily_revenue"]).mean()
-    assert np.max(np.abs(got["prediction"].to_numpy() - expected)) <= 1e-4 * scale
+    assert np.max(np.abs(got["prediction"].to_numpy() - expected)) <= 1e-9 * scale
+    coefficients = {r["feature"]: r["coefficient"] for r in forecasting.linear_coefficients(spark, sf001).collect()}
+    assert len(coefficients) == len(feat.FEATURES)
+    for f, b in zip(feat.FEATURES, beta):
+        assert coefficients[f] == pytest.approx(b, rel=1e-8, abs=1e-8 * np.abs(beta).max())
+
+
+def test_linear_fit_splits_collinear_features_evenly(spark):
+    # Made-up rows: c is an exact copy of a, so only a + c is determined; the minimum-norm
+    # answer splits the weight equally, and b carries its own.
+    rows = [(float(i), float(i % 3), float(i), 2.0 * i + 3.0 * (i % 3) + 1.0) for i in range(12)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, daily_revenue double")
+    intercept, (wa, wb, wc) = tr.linear_terms(df, ["a", "b", "c"])
+    assert wa == pytest.approx(1.0) and wc == pytest.approx(1.0) and wb == pytest.approx(3.0)
+    assert intercept == pytest.approx(1.0)
 
 
 def test_forest_predictions_within_training_range(spark, sf001, run):
