@@ -301,7 +301,8 @@ def train_and_save(spark: SparkSession, run: TrainingRun, output_dir: str, names
         pick("start", feat.TEST).alias("test_start"),
         pick("end", feat.TEST).alias("test_end"),
     )
-    chosen = spark.table(f"{namespace}.model_comparison").where(F.col("model") == name).select("mae", "rmse", "r2")
+    # The chosen model's own test scores, unrounded (the comparison table holds rounded ones).
+    chosen = tr.metrics(tr.scored({name: run.fitted(name)}, run.test)).select("mae", "rmse", "r2")
     return attach_global(summary, chosen).select(
         F.lit(name).alias("model_used"), "train_rows", "test_rows", "train_start", "train_end", "test_start", "test_end", "mae", "rmse", "r2"
     )

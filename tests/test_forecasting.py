@@ -151,3 +151,17 @@ def test_forecast_summary_laws(spark, sf001):
     assert s["mean_30"] == pytest.approx(s["total_30"] / 30)
     assert s["mean_7"] == pytest.approx(s["total_7"] / 7)
     assert s["min_30"] <= s["mean_30"] <= s["max_30"]
+
+
+def test_training_summary_describes_the_chosen_model(spark, sf001, run):
+    row = forecasting.forecast_model_training(spark, sf001).first()
+    best = forecasting.best_model(spark, sf001).first()
+    assert row["model_used"] == best["model"]
+    df = cases_pd(run)
+    train, test = df[df.split == "train"], df[df.split == "test"]
+    assert (row["train_rows"], row["test_rows"]) == (len(train), len(test))
+    assert (row["train_start"], row["train_end"]) == (train["date"].min(), train["date"].max())
+    assert (row["test_start"], row["test_end"]) == (test["date"].min(), test["date"].max())
+    # Unrounded scores: within rounding distance of the comparison table's values.
+    assert abs(row["rmse"] - best["rmse"]) <= 0.005 + 1e-9 and abs(row["mae"] - best["mae"]) <= 0.005 + 1e-9
+    assert abs(row["r2"] - best["r2"]) <= 0.00005 + 1e-12
