@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.calendar import month_abbrev, weekday_name_sunday0
 from retailflow.functions.numeric import pearson
 from retailflow.operators.reports import attach_global, equal_width_histogram
+from retailflow.operators.timeseries import join_series
 
 
 def iqr_bounds(df: DataFrame, col: str, k: float = 1.5, keys=()) -> DataFrame:
@@ -25,14 +26,18 @@ def iqr_bounds(df: DataFrame, col: str, k: float = 1.5, keys=()) -> DataFrame:
     return q.withColumns({"lower_bound": F.col("q1") - k * iqr, "upper_bound": F.col("q3") + k * iqr})
 
 
-def iqr_outliers(df: DataFrame, col: str = "daily_revenue", k: float = 1.5) -> DataFrame:
-    """Rows strictly outside the k x IQR fences, with the fences. Nothing is removed from df."""
-    bounds = iqr_bounds(df, col, k).select("lower_bound", "upper_bound")
+def iqr_outliers(df: DataFrame, col: str = "daily_revenue", k: float = 1.5, keys=()) -> DataFrame:
+    """Rows strictly outside the k x IQR fences of their series, with the fences.
+
+    Nothing is removed from df. Without keys the fences are one global row; with
+    keys they are one row per series, joined back on the keys.
+    """
+    keys = list(keys)
+    bounds = iqr_bounds(df, col, k, keys).select(*keys, "lower_bound", "upper_bound")
     x = F.col(col)
-    return (
-        attach_global(df, bounds)
-        .where((x < F.col("lower_bound")) | (x > F.col("upper_bound")))
-        .select("date", col, "lower_bound", "upper_bound")
+    joined = join_series(df, bounds, keys) if keys else attach_global(df, bounds)
+    return joined.where((x < F.col("lower_bound")) | (x > F.col("upper_bound"))).select(
+        *keys, "date", col, "lower_bound", "upper_bound"
     )
 
 
@@ -47,9 +52,10 @@ def revenue_histogram(features: DataFrame, specs=(("daily_revenue", 30), ("lag_1
     return reduce(DataFrame.unionByName, parts)
 
 
-def revenue_stats(features: DataFrame, col: str = "daily_revenue") -> DataFrame:
+def revenue_stats(features: DataFrame, col: str = "daily_revenue", keys=()) -> DataFrame:
+    """Days, mean, interpolated median, extremes and sample deviation (per series in keys)."""
     x = F.col(col)
-    return features.agg(
+    return features.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
         F.avg(x).alias("mean"),
         F.percentile(x, 0.5).alias("median"),
@@ -59,21 +65,24 @@ def revenue_stats(features: DataFrame, col: str = "daily_revenue") -> DataFrame:
     )
 
 
-def weekday_profile(features: DataFrame) -> DataFrame:
-    """Mean daily revenue and day count per weekday (Sunday 0)."""
-    return features.groupBy("day_of_week").agg(
+def weekday_profile(features: DataFrame, keys=()) -> DataFrame:
+    """Mean daily revenue and day count per weekday (Sunday 0), per series in keys."""
+    keys = list(keys)
+    return features.groupBy(*keys, "day_of_week").agg(
         F.avg("daily_revenue").alias("mean_revenue"), F.count(F.lit(1)).cast("bigint").alias("days")
-    ).select("day_of_week", weekday_name_sunday0("day_of_week").alias("day_name"), "mean_revenue", "days")
+    ).select(*keys, "day_of_week", weekday_name_sunday0("day_of_week").alias("day_name"), "mean_revenue", "days")
 
 
-def weekend_lift(features: DataFrame) -> DataFrame:
-    """Weekend against weekday mean revenue: difference, percentage and direction."""
+def weekend_lift(features: DataFrame, keys=()) -> DataFrame:
+    """Weekend against weekday mean revenue: difference, percentage and direction (per series in keys)."""
+    keys = list(keys)
     flag, rev = F.col("weekend_flag"), F.col("daily_revenue")
-    means = features.agg(
+    means = features.groupBy(*keys).agg(
         F.avg(F.when(flag == 0, rev)).alias("weekday_mean"), F.avg(F.when(flag == 1, rev)).alias("weekend_mean")
     )
     diff = F.col("weekend_mean") - F.col("weekday_mean")
     return means.select(
+        *keys,
         "weekday_mean",
         "weekend_mean",
         diff.alias("difference"),
@@ -101,15 +110,19 @@ def box_stats(features: DataFrame, col: str = "daily_revenue") -> DataFrame:
     )
 
 
-def month_profile(features: DataFrame) -> DataFrame:
-    """Mean daily revenue per calendar month across years, flagging the best and slowest."""
-    per = features.groupBy("month").agg(
+def month_profile(features: DataFrame, keys=()) -> DataFrame:
+    """Mean daily revenue per calendar month across years, flagging the best and slowest
+    month of each series in keys."""
+    keys = list(keys)
+    per = features.groupBy(*keys, "month").agg(
         F.avg("daily_revenue").alias("mean_revenue"), F.count(F.lit(1)).cast("bigint").alias("days")
     )
-    # At most twelve rows: one ordering window over all of them.
-    best = Window.orderBy(F.col("mean_revenue").desc(), F.col("month"))
-    slow = Window.orderBy(F.col("mean_revenue").asc(), F.col("month"))
+    # At most twelve rows per series: the ranking windows are partitioned by series.
+    series = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    best = series.orderBy(F.col("mean_revenue").desc(), F.col("month"))
+    slow = series.orderBy(F.col("mean_revenue").asc(), F.col("month"))
     return per.select(
+        *keys,
         "month",
         month_abbrev("month").alias("month_name"),
         "mean_revenue",

@@ -5,6 +5,8 @@ keys to partition by series; with no keys the window covers one series, which
 is only ever applied after reducing transactions to one row per period.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,15 @@ def rolling_average(df: DataFrame, col: str, order=("date",), keys=(), name: str
     w = _window(list(order), list(keys)).rowsBetween(frame[0], frame[1])
     mean = F.avg(col).over(w)
     return df.withColumn(name, mean if places is None else round_half_away(mean, places))
+
+
+def join_series(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Joins two per-series frames on their series keys, a null key being a series of its own.
+
+    The right side's key columns are matched null-safely and then dropped, so the
+    result has the keys once, as in a join on column names.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])

@@ -94,3 +94,25 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_item_reach(silver(spark, data_dir))
+
+
+def _category_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retailflow.plans.gold import category_daily_features
+
+    return category_daily_features(spark, data_dir)
+
+
+def category_revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, mean, median, extremes and deviation of daily revenue for every category series."""
+    return explore.revenue_stats(_category_features(spark, data_dir), keys=["category"])
+
+
+def category_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's mean daily revenue per calendar month, with its best and slowest month."""
+    return explore.month_profile(_category_features(spark, data_dir), keys=["category"])
+
+
+def category_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose category revenue lies more than 1.5 interquartile ranges outside that
+    category's own quartiles."""
+    return explore.iqr_outliers(_category_features(spark, data_dir), "daily_revenue", 1.5, keys=["category"])

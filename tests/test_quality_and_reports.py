@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.operators import explore, reports
 from retailflow.plans import gold, quality
@@ -187,3 +188,37 @@ def test_exact_quantiles_match_numpy(spark):
     for p in [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]:
         assert got[("a", p)] == pytest.approx(np.quantile(a, p), abs=1e-12)
         assert got[("b", p)] == pytest.approx(np.quantile(b, p), abs=1e-12)
+
+
+def _rows_without(df, drop=()):
+    cols = [c for c in df.columns if c not in drop]
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda row: tuple(str(v) for v in row))
+
+
+def test_keyed_profiles_equal_each_series_alone(spark, odd):
+    from retailflow.operators import explore
+    from retailflow.plans.gold import category_daily_features
+
+    feats = category_daily_features(spark, odd).checkpoint(eager=True)
+    series = [r["category"] for r in feats.select("category").distinct().collect()]
+    assert None in series
+    keyed = {
+        "stats": explore.revenue_stats(feats, keys=["category"]),
+        "weekday": explore.weekday_profile(feats, keys=["category"]),
+        "weekend": explore.weekend_lift(feats, keys=["category"]),
+        "month": explore.month_profile(feats, keys=["category"]),
+        "outliers": explore.iqr_outliers(feats, keys=["category"]),
+    }
+    alone = {
+        "stats": explore.revenue_stats,
+        "weekday": explore.weekday_profile,
+        "weekend": explore.weekend_lift,
+        "month": explore.month_profile,
+        "outliers": explore.iqr_outliers,
+    }
+    for name in keyed:
+        for cat in series:
+            own = F.col("category").isNull() if cat is None else (F.col("category") == cat)
+            got = keyed[name].where(own)
+            expected = alone[name](feats.where(own))
+            assert _rows_without(got, ["category"]) == _rows_without(expected, ["category"]), (name, cat)
