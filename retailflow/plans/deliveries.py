@@ -29,6 +29,7 @@ def combined_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's declared row count against the rows that arrived, and whether its file was sent before."""
     return deliveries.load_manifest_check(
         read_table(spark, data_dir, "txn_loads"),
         landed_transactions(spark, data_dir).select("load_id"),
@@ -37,16 +38,20 @@ def load_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows by whole days between their event day and their landing day."""
     return deliveries.late_arrival_profile(landed_transactions(spark, data_dir))
 
 
 def redelivered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions delivered more than once, with delivery and distinct-version counts."""
     return deliveries.redelivered_transactions(landed_transactions(spark, data_dir))
 
 
 def forecast_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each series and day, the most recently published forecast."""
     return deliveries.forecast_history_latest(read_table(spark, data_dir, "forecast_history"))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published forecast run scored against the revenue that happened."""
     return deliveries.forecast_backtest(read_table(spark, data_dir, "forecast_history"), silver(spark, data_dir))

@@ -98,11 +98,13 @@ def split_cases(feature_table: DataFrame, keys=()) -> DataFrame:
 
 
 def run_from_features(feature_table: DataFrame, preset: str = "full") -> TrainingRun:
+    """A training run over a feature table: complete cases with their chronological split."""
     names = PRESETS[preset][0]
     return TrainingRun(features=feature_table, cases=split_cases(feature_table), feature_names=list(names))
 
 
 def feature_table(spark: SparkSession, data_dir: str, preset: str = "full", keys=()) -> DataFrame:
+    """The daily feature table of a preset (per series in keys)."""
     _, frame, places = PRESETS[preset]
     keys = list(keys)
     table = marts.ml_features(silver(spark, data_dir), keys=keys, rolling_frame=frame, rolling_places=places)
@@ -133,15 +135,18 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete feature days with their chronological train/test split."""
     return training_run(spark, data_dir).cases.select("date", "split")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features z-scored with training means and population deviations, one row per (day, feature)."""
     run = training_run(spark, data_dir)
     return feat.scaled_long(run.cases, feat.scaling_stats(run.train, run.feature_names))
 
 
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of yesterday's revenue as the forecast."""
     run = training_run(spark, data_dir)
     m = tr.metrics(tr.scored({tr.NAIVE: run.fitted(tr.NAIVE)}, run.test))
     return m.select(F.col("rows").alias("test_rows"), "mae", "rmse", "r2")
@@ -153,18 +158,22 @@ def _test_predictions(spark, data_dir, name) -> DataFrame:
 
 
 def linear_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-day predictions of the least-squares model."""
     return _test_predictions(spark, data_dir, tr.LINEAR)
 
 
 def random_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-day predictions of the regression forest."""
     return _test_predictions(spark, data_dir, tr.FOREST)
 
 
 def gradient_boosting_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-day predictions of the boosted trees."""
     return _test_predictions(spark, data_dir, tr.BOOSTING)
 
 
 def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and test day: actual, rounded prediction and residual."""
     run = training_run(spark, data_dir)
     s = tr.scored(run.all_models(), run.test)
     predicted = round_half_even("prediction", 2)
@@ -175,26 +184,32 @@ def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparison_of(run: TrainingRun) -> DataFrame:
+    """Rounded test scores of the four forecasters of a run."""
     return tr.model_comparison(tr.metrics(tr.scored(run.all_models(), run.test)))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test MAE, RMSE and R-squared of the four forecasters, with an R-squared band."""
     return comparison_of(training_run(spark, data_dir))
 
 
 def model_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each challenger beats its baseline, metric by metric."""
     return tr.model_verdicts(model_comparison(spark, data_dir))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate with the lowest rounded test RMSE (never the naive baseline)."""
     return tr.best_model(model_comparison(spark, data_dir))
 
 
 def best_name(run: TrainingRun) -> str:
+    """Name of the chosen candidate of a run."""
     return tr.best_model(comparison_of(run)).first()["model"]
 
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training against test R-squared of the chosen model, with a verdict on the gap."""
     run = training_run(spark, data_dir)
     name = best_name(run)
     s = tr.predict(run.fitted(name), run.cases, keep=("date", feat.TARGET, "split")).withColumnRenamed(feat.TARGET, "actual")
@@ -208,6 +223,7 @@ def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen model's MAE as a percentage of mean daily revenue, banded."""
     run = training_run(spark, data_dir)
     best = tr.best_model(comparison_of(run)).select("model", F.col("mae").alias("best_mae"))
     mean = run.cases.agg(F.avg(feat.TARGET).alias("mean_daily_revenue"))
@@ -224,11 +240,13 @@ def _ranked(spark: SparkSession, rows, value_name: str, keys=()) -> DataFrame:
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear model coefficients in scaled units, largest absolute effect first."""
     run = training_run(spark, data_dir)
     return _ranked(spark, tr.linear_coefficients(run.train, run.feature_names), "coefficient")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split-based importances of the forest and the boosted model."""
     run = training_run(spark, data_dir)
     rows = [(name, f, v) for name in (tr.FOREST, tr.BOOSTING) for f, v in tr.feature_importances(run.fitted(name), run.feature_names)]
     return _ranked(spark, rows, "importance", keys=("model",))
@@ -251,6 +269,7 @@ def save_best(run: TrainingRun, path: str) -> str:
 
 
 def saved_model_name(run: TrainingRun) -> str:
+    """Name of the model saved for a run, if any."""
     return run.models.get("_saved_name")
 
 
@@ -268,12 +287,14 @@ def reload_check(run: TrainingRun, path: str) -> DataFrame:
 
 
 def ensure_saved(spark: SparkSession, run: TrainingRun) -> str:
+    """Saves the chosen model of a run once and returns its path."""
     if run.saved_path is None:
         save_best(run, os.path.join(work_dir(spark, "models"), "best_model"))
     return run.saved_path
 
 
 def saved_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reloads the saved model and checks it reproduces the test predictions."""
     run = training_run(spark, data_dir)
     return reload_check(run, ensure_saved(spark, run))
 
@@ -309,6 +330,7 @@ def train_and_save(spark: SparkSession, run: TrainingRun, output_dir: str, names
 
 
 def forecast_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains and compares the forecasters, saves the chosen one and describes it."""
     run = training_run(spark, data_dir)
     return train_and_save(spark, run, work_dir(spark, "training"))
 
@@ -317,10 +339,12 @@ def forecast_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 days after the last feature date, with their calendar features."""
     return fc.future_calendar(training_run(spark, data_dir).features)
 
 
 def future_feature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical means used for the features unknown in the future."""
     means = fc.mean_fill(training_run(spark, data_dir).cases)
     return means.select(
         F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("mean_value")) for f in feat.UNKNOWN_FUTURE_FEATURES]))
@@ -328,24 +352,29 @@ def future_feature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_of(spark: SparkSession, run: TrainingRun) -> DataFrame:
+    """The 30-day recursive forecast of a run's saved model."""
     model = PipelineModel.load(ensure_saved(spark, run))
     state = fc.forecast_state(run.cases, run.features)
     return fc.recursive_forecast(model, state)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast 30 days ahead one day at a time, feeding each prediction back as a lag."""
     return forecast_of(spark, training_run(spark, data_dir))
 
 
 def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable forecast: date, weekday name and prediction to the cent."""
     return fc.forecast_table(recursive_forecast(spark, data_dir))
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, means and extremes of the 30-day and first 7-day forecast."""
     return fc.forecast_summary(recursive_forecast(spark, data_dir))
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 60 actual days followed by the forecast days."""
     run = training_run(spark, data_dir)
     return fc.history_with_forecast(run.features, forecast_of(spark, run))
 
@@ -370,6 +399,7 @@ def publish(spark: SparkSession, run: TrainingRun, output_dir: str, created_at:
 
 
 def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the next 30 days of forecast, replacing the predictions table."""
     run = training_run(spark, data_dir)
     ensure_saved(spark, run)
     return publish(spark, run, work_dir(spark, "publish"))
@@ -379,6 +409,7 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def causal_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four forecasters retrained on leak-free features only, compared."""
     return comparison_of(training_run(spark, data_dir, "causal"))
 
 

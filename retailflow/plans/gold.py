@@ -16,42 +16,52 @@ MART_NAMES = list(marts.MART_BUILDERS)
 
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue, orders, average ticket, units and customers."""
     return marts.daily_sales_summary(silver(spark, data_dir))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and category: units, revenue, mean unit price, orders and customers."""
     return marts.product_performance(silver(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders, units and customers with previous-month revenue and growth."""
     return marts.monthly_trends(silver(spark, data_dir))
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, mean transaction value and units per payment method."""
     return marts.payment_analysis(silver(spark, data_dir))
 
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue, mean order value and item variety per category."""
     return marts.category_analysis(silver(spark, data_dir))
 
 
 def location_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue, mean order value and customers per sales location."""
     return marts.location_analysis(silver(spark, data_dir))
 
 
 def discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue and mean order value per discount label."""
     return marts.discount_analysis(silver(spark, data_dir))
 
 
 def customer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, units, revenue, mean order value, first and last purchase day."""
     return marts.customer_analysis(silver(spark, data_dir))
 
 
 def daily_mix_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's share of rows by channel and by discount label."""
     return marts.daily_mix_ratios(silver(spark, data_dir))
 
 
 def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily feature table for revenue forecasting."""
     return marts.ml_features(silver(spark, data_dir)).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -61,6 +71,7 @@ def category_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trends per category series."""
     return marts.monthly_trends(silver(spark, data_dir), keys=["category"])
 
 

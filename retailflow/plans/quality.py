@@ -17,24 +17,29 @@ SAMPLED_TEXT_COLUMNS = ["customer_id", "category", "item", "payment_method", "lo
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed transactions: row count and, per column, position, type and non-null count."""
     return quality.table_profile(landed_transactions(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the silver measures."""
     return quality.describe_numeric(silver(spark, data_dir), MEASURE_COLUMNS)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver text column: non-null count, distinct values, top value and its count."""
     return quality.describe_categorical(silver(spark, data_dir), CATEGORICAL_COLUMNS)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True nulls per column of the landed and the silver rows."""
     raw = quality.null_counts(landed_transactions(spark, data_dir)).select(F.lit("raw").alias("layer"), "*")
     clean = quality.null_counts(silver(spark, data_dir)).select(F.lit("silver").alias("layer"), "*")
     return raw.unionByName(clean)
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows repeating an earlier row, over all columns and over business columns."""
     raw = landed_transactions(spark, data_dir)
     total = raw.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows"))
     every = quality.duplicate_rows(raw, raw.columns).withColumnRenamed("duplicates", "duplicate_rows_all")
@@ -43,14 +48,17 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver row count beside its distinct transaction ids."""
     return quality.key_uniqueness(silver(spark, data_dir))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null values of every silver column."""
     return quality.distinct_counts(silver(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each raw value of the low-cardinality text columns, null included."""
     return quality.value_counts(landed_transactions(spark, data_dir), LOW_CARDINALITY_COLUMNS)
 
 
@@ -59,10 +67,12 @@ def _parsed_dates(raw: DataFrame) -> DataFrame:
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last parsed date, all rows, unreadable rows and distinct days."""
     return quality.date_coverage(_parsed_dates(landed_transactions(spark, data_dir)))
 
 
 def before_after_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and non-null count of each column before and after cleaning."""
     raw = landed_transactions(spark, data_dir).select(*BUSINESS_COLUMNS)
     clean = silver(spark, data_dir)
     r = quality.table_profile(raw).select(
@@ -79,15 +89,18 @@ def before_after_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw date texts no accepted format reads, with their row counts."""
     raw = landed_transactions(spark, data_dir)
     return quality.unparsed_values(raw, "transaction_date", parse_event_time(null_if_token("transaction_date")))
 
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows whose total disagrees with price x quantity beyond a relative tolerance."""
     return quality.total_mismatches(silver(spark, data_dir))
 
 
 def total_mismatches_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows whose total and price x quantity differ at the cent."""
     return quality.total_mismatches_cents(silver(spark, data_dir))
 
 
@@ -103,8 +116,10 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_value_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five distinct raw values of each text column."""
     return quality.first_distinct_values(landed_transactions(spark, data_dir), SAMPLED_TEXT_COLUMNS, "transaction_id", 5)
 
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass counts of missing values, repairs and dropped rows."""
     return cleaning.repair_audit(landed_transactions(spark, data_dir))

@@ -105,10 +105,12 @@ def flagged_clean_export(spark: SparkSession, data_dir: str, output_dir: str = N
 
 
 def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that fills missing item names from category and cent price."""
     return cleaning.item_lookup_from_raw(landed_transactions(spark, data_dir))
 
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass counts of missing values, repairs and dropped rows."""
     return cleaning.repair_audit(landed_transactions(spark, data_dir))
 
 
