@@ -12,6 +12,13 @@ percentile keeps every distinct value of a group in one buffer; here:
 4. a running count inside each bucket plus the bucket offsets (a window over
    one row per bucket) gives every distinct value its global rank range;
 5. only the values covering the target ranks survive, and interpolation uses them.
+
+Spark's own exact percentile gives the same interpolated values from one map of
+value -> count per column, merged in a single task, so its memory grows with the
+number of distinct values, not rows. exact_quantiles measures that number first
+with a distinct-count sketch and uses the built-in aggregate when every column
+has at most small_distinct values (money amounts and quantities usually do);
+otherwise it runs the distributed selection above.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,13 +27,36 @@ from pyspark.sql import functions as F
 from retailflow.session import checkpoint_root
 
 
-def exact_quantiles(df: DataFrame, cols, probs, buckets: int = None) -> DataFrame:
+# Distinct values per column up to which the single-map exact percentile is used.
+SMALL_DISTINCT = 200_000
+
+
+def exact_quantiles(df: DataFrame, cols, probs, buckets: int = None, small_distinct: int = SMALL_DISTINCT) -> DataFrame:
     """(column_name, p, value) for each column and p over the column's non-null values.
 
     A column without values has no rows.
     """
-    spark = df.sparkSession
     cols, probs = list(cols), [float(p) for p in probs]
+    sizes = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+    if all(sizes[f"d{i}"] <= small_distinct for i in range(len(cols))):
+        return _percentile_by_map(df, cols, probs)
+    return _percentile_by_selection(df, cols, probs, buckets)
+
+
+def _percentile_by_map(df: DataFrame, cols, probs) -> DataFrame:
+    """Spark's exact interpolated percentile, all columns in one aggregation."""
+    one = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(f"v{i}") for i, c in enumerate(cols)])
+    entries = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(f"v{i}")[j].alias("value"))
+        for i, c in enumerate(cols)
+        for j, p in enumerate(probs)
+    ]
+    return one.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+
+
+def _percentile_by_selection(df: DataFrame, cols, probs, buckets: int = None) -> DataFrame:
+    """Exact quantiles by distributed rank selection (see the module notes)."""
+    spark = df.sparkSession
     buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions", "64")))
     cut_probs = [i / buckets for i in range(1, buckets)]
     checkpoint_root(spark)
