@@ -168,6 +168,21 @@ def test_approximations_within_bounds(spark, sf01):
         assert len(ranks) and min(abs(ranks - target)) <= 0.01 * n
 
 
+def test_item_reach_within_bounds(spark, sf01):
+    rows = silver(spark, sf01).select("item", "customer_id").toPandas()
+    named = rows[rows["item"].notna()]
+    exact = named.groupby("item")["customer_id"].nunique()
+    counts = named.groupby("item").size()
+    got = {r["item"]: r for r in report_jobs.approx_item_reach(spark, sf01).collect()}
+    assert set(got) == set(exact.index)
+    errs = []
+    for item, n in exact.items():
+        assert got[item]["rows"] == counts[item]
+        if n:
+            errs.append(abs(got[item]["approx_customers"] - n) / n)
+    assert max(errs) <= 0.10 and sum(errs) / len(errs) <= 0.05
+
+
 def test_gold_row_counts_equal_mart_sizes(spark, odd):
     got = {r["table_name"]: r["row_count"] for r in gold.gold_row_counts(spark, odd).collect()}
     s = silver(spark, odd)
