@@ -49,6 +49,7 @@ class TrainingRun:
     feature_names: list
     models: dict = field(default_factory=dict)
     saved_path: str = None
+    forecast: DataFrame = None
 
     @property
     def train(self) -> DataFrame:
@@ -352,10 +353,16 @@ def future_feature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_of(spark: SparkSession, run: TrainingRun) -> DataFrame:
-    """The 30-day recursive forecast of a run's saved model."""
-    model = PipelineModel.load(ensure_saved(spark, run))
-    state = fc.forecast_state(run.cases, run.features)
-    return fc.recursive_forecast(model, state)
+    """The 30-day recursive forecast of a run's saved model.
+
+    Computed once per run and written with a reliable checkpoint, so the table,
+    summary, chart data and publication of one run share the same forecast.
+    """
+    if run.forecast is None:
+        model = PipelineModel.load(ensure_saved(spark, run))
+        state = fc.forecast_state(run.cases, run.features)
+        run.forecast = fc.recursive_forecast(model, state).checkpoint(eager=True)
+    return run.forecast
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
