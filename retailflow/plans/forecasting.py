@@ -59,8 +59,16 @@ class TrainingRun:
     def test(self) -> DataFrame:
         return self.cases.where(F.col("split") == feat.TEST)
 
+    def require_training_days(self) -> None:
+        """Raises ValueError when the split leaves no training or no test day to fit and score on."""
+        sizes = {r["split"]: r["n"] for r in self.cases.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not sizes.get(feat.TRAIN) or not sizes.get(feat.TEST):
+            raise ValueError(f"too few complete feature days to train and test forecasters: {sizes or 'none'}")
+
     def fitted(self, name: str):
         if name not in self.models:
+            if name != tr.NAIVE:
+                self.require_training_days()
             if name == tr.NAIVE:
                 self.models[name] = tr.naive_pipeline()
             else:
@@ -75,6 +83,8 @@ class TrainingRun:
         them at once; training then takes as long as the slowest learner.
         """
         missing = [n for n in tr.CANDIDATES if n not in self.models]
+        if missing:
+            self.require_training_days()
         if len(missing) > 1:
             train = self.train
             with ThreadPoolExecutor(max_workers=len(missing)) as pool:
@@ -243,6 +253,7 @@ def _ranked(spark: SparkSession, rows, value_name: str, keys=()) -> DataFrame:
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model coefficients in scaled units, largest absolute effect first."""
     run = training_run(spark, data_dir)
+    run.require_training_days()
     return _ranked(spark, tr.linear_coefficients(run.train, run.feature_names), "coefficient")
 
 
@@ -426,7 +437,10 @@ def category_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     keys = ["category"]
     table = feature_table(spark, data_dir, "full", keys).where(F.col("category").isNotNull()).checkpoint(eager=True)
     cases = split_cases(table, keys)
-    model = tr.fit_boosting(cases.where(F.col("split") == feat.TRAIN), feat.FEATURES)
+    train = cases.where(F.col("split") == feat.TRAIN)
+    if not train.limit(1).count():
+        raise ValueError("no category series has a complete training day to fit on")
+    model = tr.fit_boosting(train, feat.FEATURES)
     short = fc.short_series(cases, keys)
     if short.limit(1).count():
         names = [r["category"] for r in short.limit(20).collect()]
