@@ -70,9 +70,11 @@ def strip_whitespace(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Double value of signed decimal text; junk, NaN and infinities give null."""
+    """Double value of signed decimal text; junk, NaN and infinities (also from an
+    exponent too large for a double, such as 1e400) give null."""
     c = as_column(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def _parse_with_format(c: Column, fmt: str) -> Column:

@@ -22,9 +22,9 @@ parsed AS (
     regexp_replace(t_cust, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g') AS customer_id,
     regexp_replace(t_cat, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g') AS category,
     regexp_replace(t_item, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g') AS item,
-    CASE WHEN regexp_full_match(t_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_price AS DOUBLE) END AS p0,
-    CASE WHEN regexp_full_match(t_qty, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_qty AS DOUBLE) END AS q0,
-    CASE WHEN regexp_full_match(t_total, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_total AS DOUBLE) END AS t0,
+    CASE WHEN regexp_full_match(t_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t_price AS DOUBLE)) THEN TRY_CAST(t_price AS DOUBLE) END AS p0,
+    CASE WHEN regexp_full_match(t_qty, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t_qty AS DOUBLE)) THEN TRY_CAST(t_qty AS DOUBLE) END AS q0,
+    CASE WHEN regexp_full_match(t_total, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t_total AS DOUBLE)) THEN TRY_CAST(t_total AS DOUBLE) END AS t0,
     regexp_replace(t_pay, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g') AS payment_method,
     regexp_replace(t_loc, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g') AS location,
     COALESCE(

@@ -24,9 +24,11 @@ def test_strip_removes_unicode_edges_only(spark):
 
 
 def test_decimal_guard(spark):
-    vals = ["4.5", "12.0", "-3", "+2", ".5", "1e3", "2.5E-1", "NaN", "inf", "12,50", "$9.99", "1d", "2f", "-", " 3", None]
+    vals = ["4.5", "12.0", "-3", "+2", ".5", "1e3", "2.5E-1", "NaN", "inf", "12,50", "$9.99", "1d", "2f", "-", " 3", None,
+            "1e400", "-1e999", "1e-400"]
     got = [r[0] for r in one_col(spark, vals).select(parsing.parse_decimal("s")).collect()]
-    assert got == [4.5, 12.0, -3.0, 2.0, 0.5, 1000.0, 0.25, None, None, None, None, None, None, None, None, None]
+    assert got == [4.5, 12.0, -3.0, 2.0, 0.5, 1000.0, 0.25, None, None, None, None, None, None, None, None, None,
+                   None, None, 0.0]
 
 
 def test_date_formats_in_order(spark):
