@@ -151,7 +151,8 @@ def finalize_quantity(df: DataFrame) -> DataFrame:
 
 def repaired_rows(raw: DataFrame, date_formats=None, keep=()) -> DataFrame:
     """Parsed rows after the three measure repairs, before any row is dropped."""
-    parsed = parse_fields(raw, date_formats, keep)
+    # The parsed measures feed every repair condition, so they are fenced once parsed.
+    parsed = fence(parse_fields(raw, date_formats, keep), list(MEASURE_OR_DATE))
     parsed = parsed.withColumns({_s("price_parsed_null"): F.col("price_per_unit").isNull()})
     repaired = parsed.transform(repair_price).transform(repair_quantity).transform(repair_total)
     # Measures and date feed the row filter, so they are fenced; text columns stay prunable.
@@ -170,7 +171,7 @@ def lookup_source(raw: DataFrame, order_col: str = "transaction_id") -> DataFram
         *[strip_whitespace(null_if_token(c)).alias(c) for c in sorted(cols)],
         *[parse_decimal(null_if_token(c)).alias(c) for c in ("price_per_unit", "quantity", "total_spent")],
     )
-    return repair_price(parsed)
+    return repair_price(fence(parsed, ["price_per_unit", "quantity", "total_spent"]))
 
 
 def staged_rows(raw: DataFrame, date_formats=None, keep=(), order_col: str = "transaction_id") -> DataFrame:
