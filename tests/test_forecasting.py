@@ -165,3 +165,15 @@ def test_training_summary_describes_the_chosen_model(spark, sf001, run):
     # Unrounded scores: within rounding distance of the comparison table's values.
     assert abs(row["rmse"] - best["rmse"]) <= 0.005 + 1e-9 and abs(row["mae"] - best["mae"]) <= 0.005 + 1e-9
     assert abs(row["r2"] - best["r2"]) <= 0.00005 + 1e-12
+
+
+def test_future_calendar_encodings(spark):
+    # Made-up feature dates: the last one is Saturday 2024-06-01.
+    feats = spark.createDataFrame([("2024-05-31",), ("2024-06-01",)], "d string").selectExpr("CAST(d AS DATE) AS date")
+    sunday = {r["date"].isoformat(): r for r in fc.future_calendar(feats, horizon=7).collect()}
+    monday = {r["date"].isoformat(): r for r in fc.future_calendar(feats, horizon=7, monday_first=True).collect()}
+    assert sorted(sunday) == [f"2024-06-0{i}" for i in range(2, 9)]
+    assert sunday["2024-06-02"]["day_of_week"] == 0 and monday["2024-06-02"]["day_of_week"] == 6
+    assert sunday["2024-06-03"]["day_of_week"] == 1 and monday["2024-06-03"]["day_of_week"] == 0
+    assert all(sunday[d]["weekend_flag"] == monday[d]["weekend_flag"] for d in sunday)
+    assert sunday["2024-06-08"]["weekend_flag"] == 1 and sunday["2024-06-07"]["weekend_flag"] == 0
