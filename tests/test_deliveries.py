@@ -179,3 +179,29 @@ def test_unlogged_partition_is_invisible(spark, sf001, scratch):
     rows.limit(5).select(*rows.columns[:11]).withColumn("delivered_at", F.current_timestamp().cast("timestamp_ntz")).write.mode(
         "overwrite").parquet(os.path.join(scratch, "versions", "load_id=987654321"))
     assert store.latest_versions(spark, scratch).count() == logged
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_delivery_diff_matches_the_store_before_and_after_the_last_delivery(spark, request, scratch, folder):
+    d = request.getfixturevalue(folder)
+    loads = pd.read_parquet(os.path.join(d, "txn_loads.parquet"))
+    n = int((loads.source == "pos_feed").sum())
+    incremental.run_deliveries(spark, d, scratch, max_steps=n - 1)
+    before = {r["transaction_id"]: r.asDict() for r in incremental.merged_silver(spark, scratch).collect()}
+    incremental.run_deliveries(spark, d, scratch)
+    after = {r["transaction_id"]: r.asDict() for r in incremental.merged_silver(spark, scratch).collect()}
+
+    def content(row):
+        return {k: v for k, v in row.items() if k != "load_id"}
+
+    expected = {}
+    for t in before.keys() | after.keys():
+        if t not in before:
+            expected[t] = ("added", None, after[t]["load_id"])
+        elif t not in after:
+            expected[t] = ("removed", before[t]["load_id"], None)
+        elif content(before[t]) != content(after[t]):
+            expected[t] = ("changed", before[t]["load_id"], after[t]["load_id"])
+    got = {r["transaction_id"]: (r["change"], r["load_id_before"], r["load_id_after"])
+           for r in incremental.silver_delivery_diff(spark, d).collect()}
+    assert expected and got == expected
