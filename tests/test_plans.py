@@ -6,7 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.plans import deliveries, gold, quality, reports
+from retailflow.plans import deliveries, gold, incremental, quality, reports
 from retailflow.plans.silver import silver
 
 REVENUE_MARTS = {
@@ -41,7 +41,8 @@ JOBS = [
     gold.monthly_trends, gold.gold_row_counts, reports.top_products, reports.top_customers,
     reports.feature_correlations, reports.revenue_box_stats, quality.describe_categorical,
     quality.repair_audit, quality.dependency_violations, deliveries.combined_silver,
-    deliveries.redelivered_transactions, deliveries.forecast_backtest,
+    deliveries.redelivered_transactions, deliveries.forecast_backtest, incremental.silver_delivery_diff,
+    reports.category_revenue_outliers,
 ]
 
 
