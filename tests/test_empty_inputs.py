@@ -25,7 +25,7 @@ EMPTY_RESULT = [
     reports.revenue_outliers, reports.feature_correlations, quality.unparsed_dates, quality.text_value_samples,
     deliveries.bronze_csv_ingest, deliveries.combined_silver, deliveries.redelivered_transactions,
     deliveries.forecast_backtest, forecasting.time_split, streams.stream_daily_sales,
-    streams.stream_bad_row_quarantine, incremental.silver_incremental_upsert,
+    streams.stream_bad_row_quarantine, incremental.silver_incremental_upsert, incremental.silver_delivery_diff,
 ]
 
 
