@@ -47,3 +47,25 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", workspace
         state = now
     return (edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
             .union(edges.select("lo", "lo")).distinct())
+
+
+def linked_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per row of `rows` (id, node): id, class_id, n_links and kept.
+
+    `nodes` (node, first_id, copies) are groups of equal rows. `links` (a, b, links) holds
+    how many rows outside its group each node a is linked with, spread over any number
+    of entries without b, and enough links a - b to join every class. Rows without
+    an id or a node stand alone.
+    """
+    counts = links.filter("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    joined = connected_components(links.filter("b is not null"))
+    nodes = nodes.select("node", "first_id", "copies").join(joined, "node", "left").join(counts, "node", "left")
+    smallest = nodes.filter("component is not null").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    nodes = nodes.join(smallest, "component", "left").select(
+        "node", F.coalesce("smallest", "first_id").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = F.col("id").isNotNull() & F.col("class_id").isNotNull()
+    return rows.select("id", "node").join(nodes, "node", "left").select(
+        "id", F.when(known, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
+        F.when(known, F.col("n_links")).otherwise(F.lit(0)).cast("long").alias("n_links"),
+        F.when(known, F.col("class_id") == F.col("id")).otherwise(F.lit(True)).alias("kept"))

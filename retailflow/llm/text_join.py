@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import blocks, words
-from retailflow.llm.components import connected_components
+from retailflow.llm.components import connected_components, linked_classes
 from retailflow.llm.storage import Workspace, input_table
 
 #: Shingles that one part of a candidate group may hold, and what each document counts on top.
@@ -208,21 +208,7 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         if used == 1 or found >= target_recall * (found + missed):
             break
         used -= 1
-    counts = (compared.filter("b is null and missed is null").groupBy(F.col("a").alias("node"))
-              .agg(F.sum("links").alias("links")))
-    joined = connected_components(compared.filter("b is not null"))
-    nodes = classes.select("node", "first_id", "copies").join(joined, "node", "left").join(counts, "node", "left")
-    smallest = nodes.filter("component is not null").groupBy("component").agg(F.min("first_id").alias("smallest"))
-    nodes = nodes.join(smallest, "component", "left").select(
-        "node", F.coalesce("smallest", "first_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    result = signed.select("id", "node").join(nodes, "node", "left")
-    linked = F.col("id").isNotNull() & F.col("class_id").isNotNull()
-    return result.select(
-        F.col("id").alias(id_col),
-        F.when(linked, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
-        F.when(linked, F.col("n_links")).otherwise(F.lit(0)).cast("long").alias("n_links"),
-        F.when(linked, F.col("class_id") == F.col("id")).otherwise(F.lit(True)).alias("kept"))
+    return linked_classes(signed, classes, compared.filter("missed is null")).withColumnRenamed("id", id_col)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
