@@ -11,6 +11,8 @@ share a boundary.
 
 import os
 import re
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from retailflow.llm import words
 from retailflow.llm.storage import input_table
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 500_000
+_PAIR = 1 << 24  # keys of two pieces in one number
 
 
 class PieceCoder:
@@ -34,6 +37,8 @@ class PieceCoder:
         self.bytes = [b"" if p is None else p.replace("▁", " ").encode() for p in pieces]
         for value, k in enumerate(byte_ids):
             self.bytes[k] = bytes([value])
+        self.names = [None if p is None else p.replace("▁", " ") for p in pieces]
+        self.start = len(pieces)  # stands for the beginning of a text; higher numbers are characters without a piece
         self.longest = max(map(len, self.ids))
         self.pattern = self._pattern()
         self._forms, self._pairs, self._segments = {}, {}, {}
@@ -42,14 +47,18 @@ class PieceCoder:
         return {**self.__dict__, "_forms": {}, "_pairs": {}, "_segments": {}}
 
     def _pattern(self):
-        """Splits text where no piece of the vocabulary can cross: before spaces, and between letters and signs."""
+        """Splits text where no piece of the vocabulary can cross: before spaces, and around signs that never join letters."""
         several = [p for p in self.ids if len(p) > 1]
         if any(re.search("[^ ] ", p) for p in several):
             return re.compile("(?s).+")
-        if any(re.search(r"[^\W_][^\w ]|[^\w ][^\W_]", p) for p in several):
+        signs = set(map(chr, range(128))) - set(" " + string.ascii_letters + string.digits)
+        neighbours = {pair for p in several for pair in zip(p, p[1:]) if " " not in pair}
+        while crossing := {c for pair in neighbours for c in pair if c in signs and not signs.issuperset(pair)}:
+            signs -= crossing
+        if not signs:
             return re.compile(" *[^ ]+| +")
-        run = r"(?:[^\W_]+|[^\w ]+)"  # underscores may join letters and signs
-        return re.compile(f" *(?:{run}|(?=_))(?:_+{run}?)*| +")
+        own = re.escape("".join(sorted(signs)))
+        return re.compile(f" *[{own}]+| *[^ {own}]+| +")
 
     def _merged(self, text: str):
         """The pieces that merging the best pair first leaves of a short text."""
@@ -70,69 +79,77 @@ class PieceCoder:
             self._forms[text] = form = len(form), form[0]
         return form
 
-    def _follows(self, before, piece: str) -> bool:
-        """Whether piece can stand after `before` (None at the start) in a merged text."""
-        key = before, piece
-        known = self._pairs.get(key)
-        if known is None:
-            if len(self._pairs) > CACHE_ENTRIES:
-                self._pairs.clear()
-            count, first = self._merged(piece if before is None else before + piece)
-            known = self._pairs[key] = count == 1 if before is None else count == 2 and first == before
-        return known
-
-    def segment(self, text: str):
-        """The pieces of a text. Memory follows the longest piece, whatever the text's length."""
-        done, base, ends = [], 0, [None]  # ends[k]: the piece that ends at boundary base + k
-        ids, longest = self.ids, self.longest
+    def _follows(self, before: int, piece: int) -> bool:
+        """Whether piece can stand after `before` (or at the start) in a merged text."""
+        if len(self._pairs) > CACHE_ENTRIES:
+            self._pairs.clear()
+        if before == self.start:
+            fits = self._merged(self._name(piece))[0] == 1
+        else:
+            fits = self._merged(self._name(before) + self._name(piece)) == (2, self._name(before))
+        self._pairs[before * _PAIR + piece] = fits
+        return fits
+
+    def _name(self, piece: int) -> str:
+        return self.names[piece] if piece < self.start else chr(piece - self.start - 1)
+
+    def segment(self, text: str) -> list:
+        """The pieces of a text; a character without a piece is self.start + 1 + its code point.
+
+        Memory follows the longest piece, whatever the text's length.
+        """
+        find, known, longest, follows = self.ids.get, self._pairs.get, self.longest, self._follows
+        done, base, last, sizes = [], 0, [self.start], [0]  # last[k]: the piece that ends at boundary base + k
         for end in range(1, len(text) + 1):
-            found = text[end - 1]
-            for size in range(min(longest, end - base), 0, -1):
-                piece = text[end - size: end]
-                if size > 1 and piece not in ids:
-                    continue
-                start = end - size - base
-                before = ends[start] if start else (done[-1] if done else None)
-                if self._follows(before, piece):
-                    found = piece
+            # One piece only can end here, so the order is free; short ones are the most frequent.
+            for begin in range(end - 1, max(base, end - longest) - 1, -1):
+                piece = find(text[begin:end])
+                if piece is None:
+                    if end - begin > 1:
+                        continue
+                    piece = self.start + 1 + ord(text[begin])
+                before = last[begin - base]
+                fits = known(before * _PAIR + piece)
+                if fits or fits is None and follows(before, piece):
                     break
-            ends.append(found)
-            if len(ends) > 4 * longest:
-                shared = self._converged(ends, longest)
+            last.append(piece)
+            sizes.append(end - begin)
+            if len(last) > 4 * longest:
+                shared = self._converged(sizes, longest)
                 if shared:
-                    done += self._path(ends, shared)
-                    ends = ends[shared:]
-                    base += shared
-        return done + self._path(ends, len(ends) - 1)
+                    done += self._path(last, sizes, shared)
+                    last, sizes, base = last[shared:], sizes[shared:], base + shared
+        return done + self._path(last, sizes, len(last) - 1)
 
     @staticmethod
-    def _path(ends, end: int):
+    def _path(last, sizes, end: int):
         path = []
         while end > 0:
-            path.append(ends[end])
-            end -= len(ends[end])
+            path.append(last[end])
+            end -= sizes[end]
         return path[::-1]
 
     @staticmethod
-    def _converged(ends, longest: int) -> int:
+    def _converged(sizes, longest: int) -> int:
         """The last boundary that lies on the paths of all boundaries where a next piece can start."""
-        alive = set(range(len(ends) - longest, len(ends)))
+        alive = set(range(len(sizes) - longest, len(sizes)))
         while len(alive) > 1:
-            last = max(alive)
-            alive.discard(last)
-            alive.add(max(0, last - len(ends[last])))
+            end = max(alive)
+            alive.discard(end)
+            alive.add(max(0, end - sizes[end]))
         return alive.pop()
 
     def _segment_ids(self, text: str) -> bytes:
-        out = []
-        for piece in self.segment(text):
-            k = self.ids.get(piece)
-            out += [k] if k is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
-        if len(self._segments) > CACHE_ENTRIES:
-            self._segments.clear()
+        out = self.segment(text)
+        if max(out) > self.start:
+            out = [k for piece in out for k in ([piece] if piece < self.start else
+                                                [self.byte_ids[b] for b in self._name(piece).encode("utf-8", "surrogatepass")])]
+        out = array("i", out).tobytes()
         if len(text) <= 64:
-            self._segments[text] = np.array(out, np.int32).tobytes()
-        return np.array(out, np.int32).tobytes()
+            if len(self._segments) > CACHE_ENTRIES:
+                self._segments.clear()
+            self._segments[text] = out
+        return out
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; unknown characters become their UTF-8 bytes."""
