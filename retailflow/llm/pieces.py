@@ -99,10 +99,11 @@ class PieceCoder:
         Memory follows the longest piece, whatever the text's length.
         """
         find, known, longest, follows = self.ids.get, self._pairs.get, self.longest, self._follows
+        window = 4 * longest
         done, base, last, sizes = [], 0, [self.start], [0]  # last[k]: the piece that ends at boundary base + k
         for end in range(1, len(text) + 1):
             # One piece only can end here, so the order is free; short ones are the most frequent.
-            for begin in range(end - 1, max(base, end - longest) - 1, -1):
+            for begin in range(end - 1, (base if end - base <= longest else end - longest) - 1, -1):
                 piece = find(text[begin:end])
                 if piece is None:
                     if end - begin > 1:
@@ -114,7 +115,7 @@ class PieceCoder:
                     break
             last.append(piece)
             sizes.append(end - begin)
-            if len(last) > 4 * longest:
+            if end - base > window:
                 shared = self._converged(sizes, longest)
                 if shared:
                     done += self._path(last, sizes, shared)
