@@ -34,7 +34,7 @@ NULL_TOKENS = [
 DATE_FORMATS = ["yyyy-M-d", "d/M/yyyy", "d-M-yyyy", "M/d/yyyy", "yyyy-M-d H:m:s"]
 
 # Signed decimal text with an optional exponent; nothing else is a number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The Unicode White_Space characters: tab to carriage return, space, next line,
 # no-break space, ogham space mark, en quad to hair space, line and paragraph
@@ -45,7 +45,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_DATETIME_PATTERN = r"^(\S+) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DATETIME_PATTERN = r"^(\S+) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 
 
 def as_column(c) -> Column:

@@ -112,14 +112,6 @@ def fit_boosting(train: DataFrame, features) -> PipelineModel:
 FITTERS = {LINEAR: fit_linear, FOREST: fit_forest, BOOSTING: fit_boosting}
 
 
-def fit_all(train: DataFrame, features, models=CANDIDATES) -> dict:
-    """The naive forecaster plus each requested fitted candidate, by name."""
-    out = {NAIVE: naive_pipeline()}
-    for name in models:
-        out[name] = FITTERS[name](train, features)
-    return out
-
-
 def predict(model: PipelineModel, rows: DataFrame, keep=("date", TARGET)) -> DataFrame:
     """(kept columns, prediction) for each row."""
     return model.transform(rows).select(*keep, F.col("prediction").cast("double").alias("prediction"))

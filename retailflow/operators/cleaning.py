@@ -22,7 +22,8 @@ from retailflow.functions.parsing import (
     parse_event_time,
     strip_whitespace,
 )
-from retailflow.schema import BUSINESS_COLUMNS, MISSING_FLAGS, SILVER_COLUMNS, STRIPPED_TEXT_COLUMNS
+from retailflow.session import written
+from retailflow.schema import MISSING_FLAGS, SILVER_COLUMNS, STRIPPED_TEXT_COLUMNS
 
 # Largest remainder of total / price that still counts as a whole quantity.
 WHOLE_TOLERANCE = 1e-8
@@ -175,9 +176,13 @@ def lookup_source(raw: DataFrame, order_col: str = "transaction_id") -> DataFram
 
 
 def staged_rows(raw: DataFrame, date_formats=None, keep=(), order_col: str = "transaction_id") -> DataFrame:
-    """Every input row with its repaired values, imputed item and audit markers."""
+    """Every input row with its repaired values, imputed item and audit markers.
+
+    The lookup is written first, so that its size is known when the join is planned:
+    a small one is broadcast and no input row is shuffled.
+    """
     repaired = repaired_rows(raw, date_formats, keep)
-    return impute_item(repaired, item_lookup(lookup_source(raw, order_col), order_col))
+    return impute_item(repaired, written(item_lookup(lookup_source(raw, order_col), order_col), "item-lookup"))
 
 
 def _final(staged: DataFrame, extra=()) -> DataFrame:
@@ -230,7 +235,3 @@ def rejection_reason() -> Column:
         F.col("price_per_unit").isNull() | F.col("quantity").isNull() | F.col("total_spent").isNull(),
         F.lit("missing_measure"),
     )
-
-
-def raw_business_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BUSINESS_COLUMNS)

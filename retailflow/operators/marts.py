@@ -38,9 +38,9 @@ def _day(c: str = "transaction_date") -> Column:
     return F.to_date(F.col(c))
 
 
-def daily_sales_summary(silver: DataFrame) -> DataFrame:
-    """Revenue, orders, average ticket, units and customers per calendar day with rows."""
-    return silver.groupBy(_day().alias("date")).agg(
+def daily_sales_summary(silver: DataFrame, keys=()) -> DataFrame:
+    """Revenue, orders, average ticket, units and customers per calendar day with rows (per series in keys)."""
+    return silver.groupBy(*keys, _day().alias("date")).agg(
         _revenue().alias("total_revenue"),
         _orders().alias("total_orders"),
         _aov().alias("avg_order_value"),

@@ -4,6 +4,8 @@ Per-column statistics are computed in a single aggregation pass over the input
 and then unpivoted, so a check costs one scan however many columns it covers.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,9 +117,10 @@ def key_uniqueness(df: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Distinct non-null values per column."""
-    prof = _unpivot_struct(df, {c: [F.count_distinct(F.col(c))] for c in df.columns}, ["distinct_values"])
-    return prof.select("column_name", F.col("distinct_values").cast("bigint"))
+    """Distinct non-null values per column, each counted from a scan of its own column."""
+    counts = [df.select(c).where(F.col(c).isNotNull()).distinct().agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("distinct_values"))
+              for c in df.columns]
+    return reduce(DataFrame.union, counts)
 
 
 def value_counts(df: DataFrame, cols) -> DataFrame:
@@ -209,9 +212,3 @@ def first_distinct_values(df: DataFrame, cols, order_col: str = "transaction_id"
         .where(F.col("position") <= n)
         .select("column_name", "position", "value")
     )
-
-
-def required_columns(df: DataFrame, required) -> DataFrame:
-    """Whether each required column is present."""
-    present = set(df.columns)
-    return df.sparkSession.createDataFrame([(c, c in present) for c in required], "column_name string, present boolean")

@@ -1,107 +1,42 @@
 """Exact interpolated quantiles of large columns without gathering a column in one task.
 
 The p-quantile sits at position h = p x (n - 1) of the sorted values (from 0)
-and interpolates between ranks floor(h) and floor(h) + 1. Spark's exact
-percentile keeps every distinct value of a group in one buffer; here:
+and interpolates between ranks floor(h) and floor(h) + 1.
 
-1. the measured columns are projected and checkpointed once, so the passes
-   below reread a narrow table instead of re-deriving it;
-2. one pass of quantile sketches gives, per column, cut points that split its
-   value range into buckets (only these few numbers reach the driver);
-3. values are counted per (column, bucket, value) with a map-side combine;
-4. a running count inside each bucket plus the bucket offsets (a window over
-   one row per bucket) gives every distinct value its global rank range;
-5. only the values covering the target ranks survive, and interpolation uses them.
-
-Spark's own exact percentile gives the same interpolated values from one map of
-value -> count per column, merged in a single task, so its memory grows with the
-number of distinct values, not rows. exact_quantiles measures that number first
-with a distinct-count sketch and uses the built-in aggregate when every column
-has at most small_distinct values (money amounts and quantities usually do);
-otherwise it runs the distributed selection above.
+1. Values are counted per (column, value), combined map-side.
+2. The distinct values are range-partitioned by column and value and written once.
+3. A running count inside each partition plus the count of all earlier partitions
+   gives every distinct value its range of ranks.
+4. Only the values that cover a wanted rank survive, and interpolation uses them.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.session import checkpoint_root
-
+from retailflow.session import written
 
-# Distinct values per column up to which the single-map exact percentile is used.
-SMALL_DISTINCT = 200_000
 
-
-def exact_quantiles(df: DataFrame, cols, probs, buckets: int = None, small_distinct: int = SMALL_DISTINCT) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols, probs) -> DataFrame:
     """(column_name, p, value) for each column and p over the column's non-null values.
 
     A column without values has no rows.
     """
-    cols, probs = list(cols), [float(p) for p in probs]
-    sizes = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(f"d{i}") for i, c in enumerate(cols)]).first()
-    if all(sizes[f"d{i}"] <= small_distinct for i in range(len(cols))):
-        return _percentile_by_map(df, cols, probs)
-    return _percentile_by_selection(df, cols, probs, buckets)
-
-
-def _percentile_by_map(df: DataFrame, cols, probs) -> DataFrame:
-    """Spark's exact interpolated percentile, all columns in one aggregation."""
-    one = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(f"v{i}") for i, c in enumerate(cols)])
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(f"v{i}")[j].alias("value"))
-        for i, c in enumerate(cols)
-        for j, p in enumerate(probs)
-    ]
-    return one.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
-
-
-def _percentile_by_selection(df: DataFrame, cols, probs, buckets: int = None) -> DataFrame:
-    """Exact quantiles by distributed rank selection (see the module notes)."""
-    spark = df.sparkSession
-    buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions", "64")))
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    checkpoint_root(spark)
-    narrow = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
-    head = narrow.agg(
-        *[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
-        *[F.percentile_approx(F.col(c), cut_probs, 10000).alias(f"cuts_{i}") for i, c in enumerate(cols)],
-    ).first()
-    counts_n = {c: head[f"n_{i}"] for i, c in enumerate(cols)}
-    cuts = {c: sorted(set(head[f"cuts_{i}"] or [])) for i, c in enumerate(cols)}
-
-    long = narrow.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("x")) for c in cols])).alias("kv")
-    ).select("kv.*").where(F.col("x").isNotNull())
-    cut_map = F.create_map(
-        *[e for c in cols for e in (F.lit(c), F.array(*[F.lit(v) for v in cuts[c]]).cast("array<double>"))]
-    )
-    bucket = F.aggregate(cut_map[F.col("column_name")], F.lit(0), lambda acc, v: acc + (F.col("x") > v).cast("int"))
-    counts = long.groupBy("column_name", bucket.alias("b"), "x").agg(F.count(F.lit(1)).alias("c"))
-    within = Window.partitionBy("column_name", "b").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("cum_in", F.sum("c").over(within))
-    sizes = counts.groupBy("column_name", "b").agg(F.sum("c").alias("size"))
-    before = Window.partitionBy("column_name").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0))).select("column_name", "b", "offset")
-    # One row per (column, bucket): a bounded broadcast.
-    placed = ranked.join(F.broadcast(offsets), ["column_name", "b"]).select(
-        "column_name",
-        "x",
-        (F.col("offset") + F.col("cum_in") - F.col("c")).alias("first_rank"),
-        (F.col("offset") + F.col("cum_in")).alias("end_rank"),
-    )
-    targets = []
-    for c in cols:
-        n = counts_n[c]
-        if not n:
-            continue
-        for p in probs:
-            h = p * (n - 1)
-            lo = int(h)
-            targets.append((c, p, lo, min(lo + 1, n - 1), h - lo))
-    t = spark.createDataFrame(targets, "t_column string, p double, r_lo long, r_hi long, frac double")
-    at_rank = lambda r: (F.col("first_rank") <= F.col(r)) & (F.col(r) < F.col("end_rank"))
-    needed = placed.join(F.broadcast(t), (F.col("column_name") == F.col("t_column")) & (at_rank("r_lo") | at_rank("r_hi")))
-    values = needed.groupBy("column_name", "p", "frac").agg(
-        F.max(F.when(at_rank("r_lo"), F.col("x"))).alias("v_lo"),
-        F.max(F.when(at_rank("r_hi"), F.col("x"))).alias("v_hi"),
-    )
-    return values.select("column_name", "p", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("value"))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])).alias("v")
+    counts = df.select(values).select("v.*").where(F.col("x").isNotNull()).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
+    counts = written(counts.repartitionByRange("column_name", "x").withColumn("part", F.spark_partition_id()), "value-counts")
+    # One row per column and partition.
+    sizes = counts.groupBy("column_name", "part").agg(F.sum("c").alias("size"))
+    column = Window.partitionBy("column_name")
+    earlier = column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("column_name", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(column).alias("n"))
+    up_to = Window.partitionBy("column_name", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("up_to", F.sum("c").over(up_to)).join(sizes, ["column_name", "part"])
+    end = F.col("before") + F.col("up_to")
+    p = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    placed = ranked.select("column_name", "x", "n", (end - F.col("c")).alias("first"), end.alias("end"), p).withColumn("h", F.col("p") * (F.col("n") - 1))
+    low, high = F.floor("h"), F.least(F.floor("h") + 1, F.col("n") - 1)
+    holds = lambda rank: (F.col("first") <= rank) & (rank < F.col("end"))
+    found = placed.where(holds(low) | holds(high)).groupBy("column_name", "p").agg(
+        F.max(F.when(holds(low), F.col("x"))).alias("low"), F.max(F.when(holds(high), F.col("x"))).alias("high"),
+        F.first(F.col("h") - low).alias("share"))
+    return found.select("column_name", "p", (F.col("low") + (F.col("high") - F.col("low")) * F.col("share")).alias("value"))

@@ -1,23 +1,26 @@
 """Delivery jobs: franchise CSV landing, combined silver, manifests, lateness and forecasts on record."""
 
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators import cleaning, deliveries
+from retailflow.operators import cleaning, deliveries, marts
 from retailflow.plans.silver import landed_transactions, silver
 from retailflow.schema import BUSINESS_COLUMNS, SILVER_COLUMNS
 from retailflow.session import work_dir
 from retailflow.sources.franchise_csv import bronze_csv_rows, land_bronze
 from retailflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str = None) -> DataFrame:
     """Lands the franchise CSV lines as the bronze table (quarantining malformed lines) and
-    returns the table as read back."""
+    returns the table as read back. The row counts of both tables are logged."""
     out = output_dir or work_dir(spark, "bronze")
-    land_bronze(spark, read_table(spark, data_dir, "pos_csv_lines"), out)
+    counts = land_bronze(spark, read_table(spark, data_dir, "pos_csv_lines"), out)
+    log.info("rows read back: %s", counts)
     return spark.table("bronze.bronze_transactions")
 
 
@@ -28,6 +31,12 @@ def combined_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.silver_transactions(pos.unionByName(csv), keep=("source",))
 
 
+def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary of every store and franchise; sales that no store is credited with form one group."""
+    stores = read_table(spark, data_dir, "txn_stores").select("transaction_id", "store_id")
+    return marts.daily_sales_summary(combined_silver(spark, data_dir).join(stores, "transaction_id", "left"), keys=["store_id"])
+
+
 def load_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's declared row count against the rows that arrived, and whether its file was sent before."""
     return deliveries.load_manifest_check(

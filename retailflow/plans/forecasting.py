@@ -25,10 +25,10 @@ from retailflow.models import forecast as fc
 from retailflow.models import training as tr
 from retailflow.operators import marts
 from retailflow.operators.reports import attach_global
-from retailflow.plans.silver import silver
+from retailflow.plans.silver import landed_stamp, silver
 from retailflow.schema import FEATURE_TABLE_COLUMNS
-from retailflow.session import checkpoint_root, work_dir
-from retailflow.sources.tables import ensure_namespace, verify_load, write_table
+from retailflow.session import checkpoint_root, state_dir, work_dir
+from retailflow.sources.tables import csv_sink, ensure_namespace, verify_load, write_table
 
 log = logging.getLogger(__name__)
 
@@ -97,11 +97,6 @@ class TrainingRun:
 _RUNS: dict = {}
 
 
-def _source_stamp(data_dir: str):
-    path = os.path.join(data_dir, "pos_transactions.parquet")
-    return os.path.getmtime(path) if os.path.exists(path) else None
-
-
 def split_cases(feature_table: DataFrame, keys=()) -> DataFrame:
     """Complete cases with their chronological split, written once to cut the lineage."""
     checkpoint_root(feature_table.sparkSession)
@@ -124,7 +119,7 @@ def feature_table(spark: SparkSession, data_dir: str, preset: str = "full", keys
 
 def training_run(spark: SparkSession, data_dir: str, preset: str = "full") -> TrainingRun:
     """The session's training run for a data folder, created on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), preset, _source_stamp(data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), preset, landed_stamp(spark, data_dir))
     if key not in _RUNS:
         _RUNS[key] = run_from_features(feature_table(spark, data_dir, preset).checkpoint(eager=True), preset)
     return _RUNS[key]
@@ -135,13 +130,6 @@ REQUIRED_COLUMNS = ["date", "daily_revenue", "daily_order_count", "avg_order_val
                     "day_of_week", "weekend_flag", "month", "lag_1", "lag_7", "rolling_avg_7"]
 
 
-def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the feature table carries each column the forecasters need."""
-    from retailflow.operators.quality import required_columns as check
-
-    return check(feature_table(spark, data_dir), REQUIRED_COLUMNS)
-
-
 # ---- split, scaling and single-model forecasts ------------------------------------------
 
 
@@ -397,15 +385,19 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.history_with_forecast(run.features, forecast_of(spark, run))
 
 
-def publish(spark: SparkSession, run: TrainingRun, output_dir: str, created_at: str = None,
+def start_time() -> str:
+    """The current time as published forecasts carry it."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def publish(spark: SparkSession, run: TrainingRun, output_dir: str, created_at: str,
             namespace: str = "gold", table: str = "sales_predictions") -> DataFrame:
     """Replaces the published predictions table with the next 30 days and checks its size."""
-    created = created_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     rows = forecast_of(spark, run).select(
         F.col("date").alias("transaction_date"),
         round_half_even("prediction", 2).alias("predicted_daily_revenue"),
         F.lit(saved_model_name(run)).alias("model_used"),
-        F.lit(created).alias("prediction_created_at"),
+        F.lit(created_at).alias("prediction_created_at"),
     )
     ensure_namespace(spark, namespace)
     full = f"{namespace}.{table}"
@@ -418,14 +410,23 @@ def publish(spark: SparkSession, run: TrainingRun, output_dir: str, created_at:
 
 def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the next 30 days of forecast, replacing the predictions table."""
+    started = start_time()
     run = training_run(spark, data_dir)
     ensure_saved(spark, run)
-    return publish(spark, run, work_dir(spark, "publish"))
+    return publish(spark, run, work_dir(spark, "publish"), started)
 
 
 # ---- the leak-free comparison and the per-category forecast ---------------------------------
 
 
+def model_comparison_export(spark: SparkSession, data_dir: str, output_dir: str = None) -> DataFrame:
+    """Writes the comparison of the forecasters as one CSV file, replacing the earlier one, and reads it back."""
+    out = output_dir or state_dir(spark, "model-comparison", data_dir)
+    comparison = model_comparison(spark, data_dir)
+    csv_sink(comparison.coalesce(1), out)
+    return spark.read.schema(comparison.schema).option("header", True).csv(out)
+
+
 def causal_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four forecasters retrained on leak-free features only, compared."""
     return comparison_of(training_run(spark, data_dir, "causal"))
@@ -433,7 +434,10 @@ def causal_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pooled boosted model over every category series, then each series forecast
-    30 days past its own last date from its own history and means."""
+    30 days past its own last date from its own history and means.
+
+    Series with too few complete days are not forecast; the table gold.short_series lists all of them.
+    """
     keys = ["category"]
     table = feature_table(spark, data_dir, "full", keys).where(F.col("category").isNotNull()).checkpoint(eager=True)
     cases = split_cases(table, keys)
@@ -441,9 +445,8 @@ def category_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     if not train.limit(1).count():
         raise ValueError("no category series has a complete training day to fit on")
     model = tr.fit_boosting(train, feat.FEATURES)
-    short = fc.short_series(cases, keys)
-    if short.limit(1).count():
-        names = [r["category"] for r in short.limit(20).collect()]
-        log.warning("series too short to forecast (up to 20 shown): %s", names)
+    ensure_namespace(spark, "gold")
+    write_table(fc.short_series(table, cases, keys), "gold.short_series", work_dir(spark, "short-series"))
+    log.info("%d series are too short to forecast", verify_load(spark, "gold.short_series"))
     state = fc.forecast_state(cases, table, keys)
     return fc.recursive_forecast(model, state, keys)

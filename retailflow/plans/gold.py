@@ -2,8 +2,9 @@
 
 import os
 from functools import reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators import marts
@@ -100,16 +101,30 @@ def mart_keys() -> dict:
 
 
 def gold_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(table_name, row_count) for the nine marts in one pass over silver.
+    """(table_name, row_count) for the nine marts.
 
-    A mart's row count is its number of distinct grouping keys; a key wrapped in
-    a struct is never null, so a null key counts as its own group, as in the mart.
+    A mart's row count is its number of distinct grouping keys, a null key included. Each is
+    counted from a scan of its own key columns.
     """
     s = silver(spark, data_dir)
-    keys = mart_keys()
-    counts = s.agg(*[F.count_distinct(F.struct(*k)).alias(name) for name, k in keys.items()])
-    stacked = F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(n).cast("bigint").alias("row_count")) for n in keys])
-    return counts.select(F.inline(stacked))
+    counts = [s.select(*key).distinct().agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+              for name, key in mart_keys().items()]
+    return reduce(DataFrame.union, counts)
+
+
+#: How a finished mart is read from the top; the others start with their largest revenue.
+PREVIEW_ORDER = {"daily_sales_summary": ["date"], "ml_features": ["date"], "monthly_trends": ["year", "month_number"]}
+
+
+def mart_previews(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first rows of each gold mart in its own order, each row as one JSON object."""
+    previews = []
+    for name, mart in build_marts(silver(spark, data_dir)).items():
+        order = PREVIEW_ORDER.get(name) or [F.col("total_revenue").desc()]
+        top = mart.orderBy(*order).limit(rows)
+        previews.append(top.select(F.lit(name).alias("table_name"), F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_number"),
+                                   F.to_json(F.struct(*mart.columns)).alias("row_json")))
+    return reduce(DataFrame.union, previews)
 
 
 def refresh_gold(spark: SparkSession, silver_table: str, namespace: str = "gold", output_dir: str = None) -> DataFrame:

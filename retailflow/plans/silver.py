@@ -4,19 +4,18 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailflow.operators import cleaning, quality
 from retailflow.session import work_dir
-from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, spread, verify_load, write_table
+from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, verify_load, write_table
 
 
 log = logging.getLogger(__name__)
 
 
 def landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed point-of-sale rows, spread over the cores when the file has few splits."""
-    return spread(read_table(spark, data_dir, "pos_transactions"))
+    """The landed point-of-sale rows."""
+    return read_table(spark, data_dir, "pos_transactions")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,23 +27,16 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 _SNAPSHOTS: dict = {}
 
 
-def _landed_stamp(data_dir: str, name: str = "pos_transactions"):
-    """Modification time and size of a local landed table (file or folder of files).
-
-    Remote folders give None: a session then keeps the first snapshot it read.
-    """
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if not os.path.exists(path):
-        return None
-    if os.path.isfile(path):
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    stamps = []
-    for root, _, files in os.walk(path):
-        for f in files:
-            st = os.stat(os.path.join(root, f))
-            stamps.append((st.st_mtime_ns, st.st_size))
-    return (max(stamps, default=(0, 0))[0], sum(s for _, s in stamps), len(stamps))
+def landed_stamp(spark: SparkSession, data_dir: str, name: str = "pos_transactions") -> tuple:
+    """Latest modification time, total size and number of files of a landed table, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(path, True)
+    latest = size = n = 0
+    while files.hasNext():
+        status = files.next()
+        latest, size, n = max(latest, status.getModificationTime()), size + status.getLen(), n + 1
+    return latest, size, n
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +49,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     text and re-joining the item lookup. A written table also survives the
     loss of the executors that built it, unlike a cache.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _landed_stamp(data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), landed_stamp(spark, data_dir))
     path = _SNAPSHOTS.get(key)
     if path is None:
         path = os.path.join(work_dir(spark, "silver-snapshot"), "rows")
@@ -88,14 +80,6 @@ def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silve
     return spark.table(full)
 
 
-def repair_report(spark: SparkSession, data_dir: str) -> dict:
-    """Repair counts and total mismatches of one cleaning run, as plain numbers."""
-    raw = landed_transactions(spark, data_dir)
-    audit = cleaning.repair_audit(raw).first().asDict()
-    mismatch = quality.total_mismatches(cleaning.silver_transactions(raw)).first().asDict()
-    return {**audit, **{f"mismatch_{k}": v for k, v in mismatch.items()}}
-
-
 def flagged_clean_export(spark: SparkSession, data_dir: str, output_dir: str = None) -> DataFrame:
     """Cleans with the five missing-value flags kept, exports CSV, and returns the rows."""
     rows = cleaning.clean_with_flags(landed_transactions(spark, data_dir))
@@ -112,9 +96,3 @@ def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass counts of missing values, repairs and dropped rows."""
     return cleaning.repair_audit(landed_transactions(spark, data_dir))
-
-
-def flags_match_silver(flagged: DataFrame, silver_rows: DataFrame) -> DataFrame:
-    """Rows of one side missing from the other (multiset difference); empty when they agree."""
-    bare = flagged.drop(*[c for c in flagged.columns if c.endswith("_missing_flag")])
-    return bare.exceptAll(silver_rows).union(silver_rows.exceptAll(bare)).select(F.count(F.lit(1)).alias("differences"))

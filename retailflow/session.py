@@ -1,10 +1,11 @@
 """Session helpers: a local session for development and the shared work folder."""
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "retailflow") -> SparkSession:
@@ -50,3 +51,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df written as Parquet to the shared checkpoint folder and read back, so later plans know its size."""
+    path = os.path.join(work_dir(df.sparkSession, name), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def state_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a resumable job keeps its log, progress and results for a data folder.
+
+    The setting spark.retailflow.state.dir names a lasting shared folder, in which a later session finds
+    the same state again. Without it the state lives as long as the session's checkpoint folder.
+    """
+    lasting = spark.conf.get("spark.retailflow.state.dir", None)
+    if not lasting:
+        return work_dir(spark, name)
+    return os.path.join(lasting, f"{name}-{hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:12]}")

@@ -8,7 +8,6 @@ overwrites a table that the same plan is reading.
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LANDED_TABLES = ("pos_transactions", "pos_csv_lines", "txn_loads", "forecast_history")
 
@@ -18,17 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins an input that has fewer splits than the cluster has cores.
-
-    Parquet splits follow row groups, so a small file can arrive as two or three
-    tasks while parsing is CPU-bound. Large inputs already have many more splits
-    than cores and pass through unchanged, so this never shuffles big data.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     """Creates a catalog namespace (a layer such as silver or gold) if it is missing."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
@@ -59,12 +47,3 @@ def catalog_check(spark: SparkSession, namespace: str, tables) -> DataFrame:
 def csv_sink(df: DataFrame, path: str) -> None:
     """Exports rows as a CSV folder with a header line and no index column."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-
-
-def row_count_frame(spark: SparkSession, counts) -> DataFrame:
-    """A (table_name, row_count) frame from (name, count) pairs."""
-    return spark.createDataFrame(list(counts), "table_name string, row_count bigint")
-
-
-def with_literal_counts(df: DataFrame) -> DataFrame:
-    return df.select(F.col("table_name"), F.col("row_count").cast("bigint"))

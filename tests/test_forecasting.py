@@ -143,7 +143,7 @@ def test_recursion_per_series(spark):
     state = fc.forecast_state(base, base, keys=["category"])
     out = fc.recursive_forecast(_echo_model("lag_1"), state, keys=["category"]).toPandas()
     assert set(out["category"]) == {"a"} and np.allclose(out["prediction"], 9.0)
-    assert [r["category"] for r in fc.short_series(base, ["category"]).collect()] == ["b"]
+    assert [r["category"] for r in fc.short_series(base, base, ["category"]).collect()] == ["b"]
 
 
 def test_forecast_summary_laws(spark, sf001):

@@ -82,3 +82,11 @@ def test_pearson_null_for_constant(spark):
     r = df.agg(numeric.pearson("a", "b").alias("ab"), numeric.pearson("a", "c").alias("ac")).first()
     assert r["ab"] is None
     assert abs(r["ac"] - 1.0) < 1e-12
+
+
+def test_no_sixtieth_second_and_no_trailing_newline(spark):
+    from retailflow.functions.parsing import parse_decimal, parse_event_time
+
+    rows = spark.createDataFrame([("2024-01-02 10:59:60", "12\n"), ("2024-01-02 10:59:59", "12")], "d string, n string")
+    got = [(str(r.d), r.n) for r in rows.select(parse_event_time("d").alias("d"), parse_decimal("n").alias("n")).collect()]
+    assert got == [("None", None), ("2024-01-02 10:59:59", 12.0)]

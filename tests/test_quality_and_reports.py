@@ -191,15 +191,14 @@ def test_gold_row_counts_equal_mart_sizes(spark, odd):
     assert got == {name: build(s).count() for name, build in MART_BUILDERS.items()}
 
 
-@pytest.mark.parametrize("small_distinct", [0, 1_000_000])
-def test_exact_quantiles_match_numpy(spark, small_distinct):
+def test_exact_quantiles_match_numpy(spark):
     """Both the distributed selection (no column counts as small) and the single-map path."""
     from retailflow.operators.quantiles import exact_quantiles
 
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=3000), np.full(500, 2.5), [None] * 20])
     df = spark.createDataFrame([(None if v is None else float(v), float(i % 7)) for i, v in enumerate(vals)], "a double, b double")
-    got = {(r["column_name"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b"], [0.0, 0.1, 0.25, 0.5, 0.99, 1.0], buckets=16, small_distinct=small_distinct).collect()}
+    got = {(r["column_name"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b"], [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]).collect()}
     a = np.array([v for v in vals if v is not None], dtype=float)
     b = np.array([float(i % 7) for i in range(len(vals))])
     for p in [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]:

@@ -13,7 +13,7 @@ TABLES = ("pos_transactions", "pos_csv_lines", "txn_loads", "forecast_history")
 
 def test_silver_copy_equals_cleaning_and_is_rebuilt_after_a_new_landing(spark, sf001, scratch):
     for t in TABLES:
-        shutil.copy(os.path.join(sf001, f"{t}.parquet"), os.path.join(scratch, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(sf001, f"{t}.parquet"), os.path.join(scratch, f"{t}.parquet"))
     first = silver(spark, scratch)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, cleaned(spark, scratch).collect()))
     assert silver(spark, scratch).inputFiles() == first.inputFiles()
