@@ -162,3 +162,24 @@ def purchase_frequency(customer_mart: DataFrame) -> DataFrame:
         .groupBy("total_orders")
         .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
     )
+
+
+def customer_retention(silver: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: how many of those customers bought, and for how much.
+
+    Rows are first summed per customer and month, so a customer with very many rows costs no more than
+    another; every customer is active in the first month, which gives the cohort's size.
+    """
+    monthly = (
+        silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"))
+        .agg(F.sum("total_spent").alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    since = F.months_between("month", "cohort_month").cast("bigint")
+    cells = monthly.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")

@@ -432,21 +432,61 @@ def causal_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison_of(training_run(spark, data_dir, "causal"))
 
 
-def category_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pooled boosted model over every category series, then each series forecast
-    30 days past its own last date from its own history and means.
+def _category_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of every named category, written once."""
+    return feature_table(spark, data_dir, "full", ["category"]).where(F.col("category").isNotNull()).checkpoint(eager=True)
 
-    Series with too few complete days are not forecast; the table gold.short_series lists all of them.
+
+def pooled_forecast(table: DataFrame, keys, last_dates: DataFrame = None, short_table: str = "short_series") -> DataFrame:
+    """One boosted model over all series of a feature table, then each series forecast 30 days ahead.
+
+    A series continues after its own last date, or after its entry in last_dates (keys, last_date). Series with too
+    few complete days are not forecast; the table short_table of the gold namespace lists all of them, including
+    those that only last_dates names.
     """
-    keys = ["category"]
-    table = feature_table(spark, data_dir, "full", keys).where(F.col("category").isNotNull()).checkpoint(eager=True)
+    spark = table.sparkSession
     cases = split_cases(table, keys)
     train = cases.where(F.col("split") == feat.TRAIN)
     if not train.limit(1).count():
-        raise ValueError("no category series has a complete training day to fit on")
+        raise ValueError("no series has a complete training day to fit on")
     model = tr.fit_boosting(train, feat.FEATURES)
     ensure_namespace(spark, "gold")
-    write_table(fc.short_series(table, cases, keys), "gold.short_series", work_dir(spark, "short-series"))
-    log.info("%d series are too short to forecast", verify_load(spark, "gold.short_series"))
+    series = table if last_dates is None else last_dates
+    write_table(fc.short_series(series, cases, keys), f"gold.{short_table}", work_dir(spark, "short-series"))
+    log.info("%d series are too short to forecast", verify_load(spark, f"gold.{short_table}"))
     state = fc.forecast_state(cases, table, keys)
+    if last_dates is not None:
+        state = state.drop("last_date").join(last_dates, keys)
     return fc.recursive_forecast(model, state, keys)
+
+
+def category_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pooled boosted model over every category series, then each series forecast
+    30 days past its own last date from its own history and means.
+
+    Series with too few complete days are not forecast; the table gold.short_series lists all of them.
+    """
+    return pooled_forecast(_category_table(spark, data_dir), ["category"])
+
+
+def series_backtest(table: DataFrame, keys) -> DataFrame:
+    """Scores the pooled forecast of each series on its last 30 calendar days, which the model never sees.
+
+    A forecast that repeats the last revenue before those days is scored beside it. The table
+    gold.short_backtest_series lists the series whose history is too short to forecast.
+    """
+    cut = table.groupBy(*keys).agg(F.date_sub(F.max("date"), fc.HORIZON).alias("last_date"))
+    dated = table.join(cut, keys)
+    history = dated.where(F.col("date") <= F.col("last_date")).drop("last_date")
+    held_out = dated.where(F.col("date") > F.col("last_date")).select(*keys, "date", F.col(feat.TARGET).cast("double").alias("actual"))
+    last_known = history.groupBy(*keys).agg(F.max_by(F.col(feat.TARGET).cast("double"), "date").alias("repeated"))
+    forecast = pooled_forecast(history, keys, cut, "short_backtest_series")
+    error, naive = F.col("prediction") - F.col("actual"), F.col("repeated") - F.col("actual")
+    return forecast.join(held_out, [*keys, "date"]).join(last_known, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("days_compared"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(naive)).alias("naive_mae"), F.sqrt(F.avg(naive * naive)).alias("naive_rmse"))
+
+
+def category_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the per-category forecast on the last 30 days of each category, against repeating the last revenue."""
+    return series_backtest(_category_table(spark, data_dir), ["category"])

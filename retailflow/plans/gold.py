@@ -2,16 +2,15 @@
 
 import os
 from functools import reduce
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators import marts
-from retailflow.plans.silver import silver
+from retailflow.plans.silver import silver, silver_transform
 from retailflow.schema import FEATURE_TABLE_COLUMNS
 from retailflow.session import work_dir
-from retailflow.sources.tables import ensure_namespace, list_tables, write_table
+from retailflow.sources.tables import catalog_check, ensure_namespace, list_tables, write_table
 
 MART_NAMES = list(marts.MART_BUILDERS)
 
@@ -127,12 +126,12 @@ def mart_previews(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFra
     return reduce(DataFrame.union, previews)
 
 
-def refresh_gold(spark: SparkSession, silver_table: str, namespace: str = "gold", output_dir: str = None) -> DataFrame:
+def write_marts(spark: SparkSession, silver_table: str, namespace: str = "gold", output_dir: str = None) -> list:
     """Rebuilds the nine marts from a written silver table into fresh locations.
 
     Reading a stored silver table (rather than re-deriving it nine times) is the
     scan reuse; each mart goes to a new folder, so no table is overwritten while
-    the same plan reads it. Returns (table_name, row_count) as read back.
+    the same plan reads it. Returns the name and row count of each as read back.
     """
     out = output_dir or work_dir(spark, "gold")
     ensure_namespace(spark, namespace)
@@ -142,6 +141,12 @@ def refresh_gold(spark: SparkSession, silver_table: str, namespace: str = "gold"
         full = f"{namespace}.{name}"
         write_table(df, full, os.path.join(out, name))
         counts.append((name, spark.table(full).count()))
+    return counts
+
+
+def refresh_gold(spark: SparkSession, silver_table: str, namespace: str = "gold", output_dir: str = None) -> DataFrame:
+    """Rebuilds the nine marts, fails if the namespace then lacks one, and returns (table_name, row_count)."""
+    counts = write_marts(spark, silver_table, namespace, output_dir)
     listed = set(list_tables(spark, namespace))
     missing = [n for n in MART_NAMES if n not in listed]
     if missing:
@@ -151,16 +156,12 @@ def refresh_gold(spark: SparkSession, silver_table: str, namespace: str = "gold"
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes silver, then the nine marts from it; reports each mart's row count."""
-    from retailflow.plans.silver import silver_transform
-
-    run = work_dir(spark, "gold-refresh")
-    silver_transform(spark, data_dir, output_dir=os.path.join(run, "silver"))
-    return refresh_gold(spark, "silver.silver_transactions", output_dir=os.path.join(run, "gold"))
+    silver_transform(spark, data_dir)
+    return refresh_gold(spark, "silver.silver_transactions")
 
 
 def gold_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refreshes gold, then reports for each mart whether the gold namespace lists it."""
-    from retailflow.sources.tables import catalog_check
-
-    gold_refresh(spark, data_dir)
+    """Writes silver and the marts, then reports for each mart whether the gold namespace lists it."""
+    silver_transform(spark, data_dir)
+    write_marts(spark, "silver.silver_transactions")
     return catalog_check(spark, "gold", MART_NAMES)

@@ -136,3 +136,8 @@ def category_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose category revenue lies more than 1.5 interquartile ranges outside that
     category's own quartiles."""
     return explore.iqr_outliers(_category_features(spark, data_dir), "daily_revenue", 1.5, keys=["category"])
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back in later months, and what they spend."""
+    return reports.customer_retention(silver(spark, data_dir))

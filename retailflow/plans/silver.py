@@ -2,11 +2,13 @@
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow import __version__
 from retailflow.operators import cleaning, quality
-from retailflow.session import work_dir
+from retailflow.session import STATE_SETTING, state_dir, work_dir
 from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, verify_load, write_table
 
 
@@ -23,8 +25,8 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.silver_transactions(landed_transactions(spark, data_dir))
 
 
-# Materialized silver rows per (application, data folder, landed snapshot).
-_SNAPSHOTS: dict = {}
+# Folder of the silver copies per (application, lasting folder, data folder).
+_COPIES: dict = {}
 
 
 def landed_stamp(spark: SparkSession, data_dir: str, name: str = "pos_transactions") -> tuple:
@@ -39,22 +41,32 @@ def landed_stamp(spark: SparkSession, data_dir: str, name: str = "pos_transactio
     return latest, size, n
 
 
+def _complete_copy(spark: SparkSession, root: str, stamp: str) -> str:
+    """The path of a finished copy of this landed snapshot below root, or None."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{stamp}-*", "rows", "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows of a data folder, cleaned once per session and landed snapshot.
-
-    The first call cleans the landed rows and writes them as Parquet under the
-    shared checkpoint folder; later calls read that typed table, so the marts,
-    reports and checks that all start from silver scan only the columns they
-    use (with filters pushed to the reader) instead of each re-parsing the raw
-    text and re-joining the item lookup. A written table also survives the
-    loss of the executors that built it, unlike a cache.
+    """Silver rows of a data folder, cleaned once per landed snapshot.
+
+    The first call cleans the landed rows and writes them as Parquet; later calls
+    read that typed table, so the marts, reports and checks that all start from
+    silver scan only the columns they use (with filters pushed to the reader)
+    instead of each re-parsing the raw text and re-joining the item lookup. The copy
+    lies in the folder that spark.retailflow.state.dir names, where later sessions
+    find it too, else under the checkpoint folder of the session. A new landing or
+    another version of this package is cleaned anew.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), landed_stamp(spark, data_dir))
-    path = _SNAPSHOTS.get(key)
+    key = (spark.sparkContext.applicationId, spark.conf.get(STATE_SETTING, None), os.path.abspath(data_dir))
+    root = _COPIES.setdefault(key, state_dir(spark, "silver-copy", data_dir))
+    stamp = "-".join(map(str, (__version__, *landed_stamp(spark, data_dir))))
+    path = _complete_copy(spark, root, stamp)
     if path is None:
-        path = os.path.join(work_dir(spark, "silver-snapshot"), "rows")
+        # Sessions that clean the same landing at once write a copy each, and either serves.
+        path = os.path.join(root, f"{stamp}-{uuid.uuid4().hex[:8]}", "rows")
         cleaned(spark, data_dir).write.parquet(path)
-        _SNAPSHOTS[key] = path
     return spark.read.parquet(path)
 
 

@@ -45,17 +45,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+#: The setting that names a lasting shared folder for published tables, models, logs and progress.
+STATE_SETTING = "spark.retailflow.state.dir"
+
+
+def _new_folder(root: str, name: str) -> str:
+    return os.path.join(root.removeprefix("file:"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for intermediate tables, under the shared checkpoint folder."""
+    return _new_folder(checkpoint_root(spark), name)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a writing job, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new folder for what one run of a writing job publishes.
+
+    It lies in the lasting folder that spark.retailflow.state.dir names, so that later sessions can read
+    the tables and models, else under the shared checkpoint folder.
+    """
+    return _new_folder(spark.conf.get(STATE_SETTING, None) or checkpoint_root(spark), name)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """df written as Parquet to the shared checkpoint folder and read back, so later plans know its size."""
-    path = os.path.join(work_dir(df.sparkSession, name), "rows")
+    path = os.path.join(scratch_dir(df.sparkSession, name), "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -66,7 +80,7 @@ def state_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     The setting spark.retailflow.state.dir names a lasting shared folder, in which a later session finds
     the same state again. Without it the state lives as long as the session's checkpoint folder.
     """
-    lasting = spark.conf.get("spark.retailflow.state.dir", None)
+    lasting = spark.conf.get(STATE_SETTING, None)
     if not lasting:
-        return work_dir(spark, name)
+        return scratch_dir(spark, name)
     return os.path.join(lasting, f"{name}-{hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:12]}")

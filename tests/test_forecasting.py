@@ -177,3 +177,59 @@ def test_future_calendar_encodings(spark):
     assert sunday["2024-06-03"]["day_of_week"] == 1 and monday["2024-06-03"]["day_of_week"] == 0
     assert all(sunday[d]["weekend_flag"] == monday[d]["weekend_flag"] for d in sunday)
     assert sunday["2024-06-08"]["weekend_flag"] == 1 and sunday["2024-06-07"]["weekend_flag"] == 0
+
+
+def test_error_reports_follow_from_the_predictions(spark, sf001, run):
+    test = cases_pd(run).query("split == 'test'").set_index("date")
+    residuals = forecasting.prediction_residuals(spark, sf001).toPandas()
+    assert len(residuals) == len(tr.MODEL_ORDER) * len(test)
+    assert np.allclose(residuals["residual"], residuals["predicted"] - residuals["actual"], atol=0.0051)
+    naive = residuals[residuals["model"] == tr.NAIVE].set_index("date")
+    assert np.allclose(naive["actual"], test["daily_revenue"].reindex(naive.index))
+    assert np.allclose(naive["predicted"], test["lag_1"].reindex(naive.index), atol=0.0051)
+
+    comparison = forecasting.model_comparison(spark, sf001).toPandas().set_index("model")
+    error = forecasting.relative_error(spark, sf001).first()
+    assert error["mean_daily_revenue"] == pytest.approx(cases_pd(run)["daily_revenue"].mean())
+    assert error["best_mae"] == comparison.loc[error["model"], "mae"]
+    assert error["error_pct"] == pytest.approx(100 * error["best_mae"] / error["mean_daily_revenue"])
+    assert error["band"] == ("production_ready" if error["error_pct"] < 10 else "useful" if error["error_pct"] < 20 else "needs_improvement")
+
+    fit = forecasting.overfit_check(spark, sf001).first()
+    chosen = residuals[residuals["model"] == fit["model"]]
+    spread = ((chosen["actual"] - chosen["actual"].mean()) ** 2).sum()
+    assert fit["test_r2"] == pytest.approx(1 - (chosen["residual"] ** 2).sum() / spread, abs=1e-3)
+    assert fit["gap"] == pytest.approx(fit["train_r2"] - fit["test_r2"])
+    assert fit["verdict"] == ("small" if fit["gap"] < 0.1 else "moderate" if fit["gap"] < 0.2 else "large")
+
+
+def test_forecast_reports_show_the_same_forecast(spark, sf001, run):
+    ahead = forecasting.recursive_forecast(spark, sf001).toPandas().set_index("date")["prediction"]
+    table = forecasting.forecast_table(spark, sf001).toPandas().set_index("date")
+    assert np.allclose(table["predicted_revenue"], ahead.reindex(table.index), atol=0.0051)
+    assert all(date.strftime("%A") == name for date, name in table["day_name"].items())
+    chart = forecasting.history_with_forecast(spark, sf001).toPandas()
+    actual = run.features.orderBy(F.col("date").desc()).limit(60).toPandas().set_index("date")["daily_revenue"]
+    for kind, expected in (("actual", actual), ("forecast", ahead)):
+        part = chart[chart["kind"] == kind].set_index("date")["value"]
+        assert len(part) == len(expected) and np.allclose(part, expected.reindex(part.index))
+    published = forecasting.forecast_publish(spark, sf001).toPandas().set_index("transaction_date")
+    assert np.allclose(published["predicted_daily_revenue"], ahead.reindex(published.index), atol=0.0051)
+    assert published["prediction_created_at"].nunique() == 1
+
+
+def test_backtest_scores_unseen_days_and_reports_short_series(spark, monkeypatch):
+    # Made-up series: a has 40 days of history, b too few, c only held-out days.
+    import datetime as dt
+
+    rows = [(name, dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i % 9)) for name, n in (("a", 70), ("b", 34), ("c", 3)) for i in range(n)]
+    table = spark.createDataFrame(rows, "category string, date date, daily_revenue double")
+    table = table.withColumns({f: F.lit(1.0) for f in feat.UNKNOWN_FUTURE_FEATURES})
+    monkeypatch.setattr(tr, "fit_boosting", lambda train, features: _echo_model("lag_1"))
+    got = forecasting.series_backtest(table, ["category"]).collect()
+    error = np.array([i % 9 for i in range(40, 70)]) - 39 % 9
+    assert [(r["category"], r["days_compared"]) for r in got] == [("a", 30)]
+    assert got[0]["mae"] == got[0]["naive_mae"] == pytest.approx(np.abs(error).mean())
+    assert got[0]["rmse"] == got[0]["naive_rmse"] == pytest.approx(np.sqrt((error ** 2).mean()))
+    short = {r["category"]: r["complete_cases"] for r in spark.table("gold.short_backtest_series").collect()}
+    assert short == {"b": 4, "c": 0}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailflow.models import forecast as fc
 from retailflow.operators import cleaning, marts
 from retailflow.plans import deliveries, gold, incremental, streams
+from retailflow.plans.silver import silver
 from retailflow.sources.franchise_csv import parse_franchise_lines
 from tests.oracle import assert_same_rows
 
@@ -87,3 +88,18 @@ def test_item_lookup_join_shuffles_no_input_rows(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "pos_transactions.parquet"))
     plan = cleaning.silver_transactions(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_later_session_reads_the_same_silver_copy(spark, sf001, scratch):
+    files = []
+    for session in (spark.newSession(), spark.newSession()):
+        session.conf.set("spark.retailflow.state.dir", scratch)
+        files.append(sorted(silver(session, sf001).inputFiles()))
+    assert files[0] == files[1] and all(scratch in f for f in files[0])
+
+
+def test_catalog_check_reports_a_mart_that_was_not_written(spark, sf001, monkeypatch):
+    spark.sql("DROP TABLE IF EXISTS gold.customer_analysis")
+    monkeypatch.delitem(marts.MART_BUILDERS, "customer_analysis")
+    present = {r["table_name"]: r["present"] for r in gold.gold_catalog_check(spark, sf001).collect()}
+    assert len(present) == 9 and [name for name, there in present.items() if not there] == ["customer_analysis"]
