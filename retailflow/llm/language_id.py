@@ -1,9 +1,8 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from retailflow.llm.storage import input_table
 BUCKETS = 1 << 16
 ORDERS = 3
 UNKNOWN = "und"
-_letter = re.compile(r"[^\W\d_]")
+_letter = regex.compile(r"\p{L}")
 
 
 def _ngram_buckets(texts):

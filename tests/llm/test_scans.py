@@ -121,3 +121,9 @@ def test_baseline_equals_plain_counts_and_the_model_beats_it(spark, monkeypatch,
 def test_scores_without_training_texts(spark):
     got = language_model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).first()
     assert (got.held_out, got.n_tokens, got.n_known, got.train_tokens, got.base_score) == (True, 3, 0, 0, 0.0)
+
+
+def test_numerals_and_fractions_are_no_letters():
+    model = language_id.LanguageModel([{"lang": "en", "bucket": -1, "n": 1}, {"lang": "en", "bucket": 7, "n": 3}])
+    texts = ["\u00bd \u00b2 \u2167 12_3", "\u4f60", "x", "", None]
+    assert [lang for lang, _ in model.predict(texts)] == ["und", "en", "en", "und", "und"]
