@@ -126,4 +126,4 @@ def test_scores_without_training_texts(spark):
 def test_numerals_and_fractions_are_no_letters():
     model = language_id.LanguageModel([{"lang": "en", "bucket": -1, "n": 1}, {"lang": "en", "bucket": 7, "n": 3}])
     texts = ["\u00bd \u00b2 \u2167 12_3", "\u4f60", "x", "", None]
-    assert [lang for lang, _ in model.predict(texts)] == ["und", "en", "en", "und", "und"]
+    assert model.predict(texts)[0] == ["und", "en", "en", "und", "und"]
