@@ -135,6 +135,25 @@ def _scorer(shared):
     return score
 
 
+def _frequent(counts: DataFrame, most: int) -> list:
+    """(word, count) of all words above a frequency that at most `most` words reach, the most frequent first.
+
+    The frequency comes from a count of words per level, so the driver never gets more than these words.
+    """
+    levels = (counts.groupBy(F.floor(F.log2("n") * 16).alias("level"))
+              .agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("kinds")).orderBy(F.desc("level")).collect())
+    held, least = 0, None
+    for level in levels:
+        held += level["kinds"]
+        if held > most:
+            break
+        least = level["least"]
+    if least is None:
+        return []
+    found = counts.filter(F.col("n") >= least).toPandas()
+    return sorted(zip(map(bytes, found["token"]), found["n"].tolist()), key=lambda word: (-word[1], word[0]))
+
+
 def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10-probability of every text under a unigram and a log-bilinear model learned from the rows where `training` holds.
 
@@ -142,7 +161,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     score. Tokens are words between ASCII white space, letters A-Z in lower case, and one end per text. The
     baseline gives a token that occurs c times among the N training tokens of V kinds (c + 1) / (N + V + 1).
 
-    Words are counted over all training texts. The counts of the most frequent words, a fixed number, are
+    Words are counted over all training texts. The counts of the most frequent words, KNOWN_WORDS at most, are
     broadcast; rarer words are joined with theirs. A null text is empty and has its end only. Rows are told apart by
     position, so null and repeated ids keep a row each; a null `training` means held out. Without any training
     text all counts are 0. Other columns are ignored, and no rows give no rows.
@@ -156,8 +175,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("kinds")).first()
     n, kinds = total["tokens"] or 0, total["kinds"]
 
-    top = counts.orderBy(F.desc("n"), "token").limit(KNOWN_WORDS).toPandas()
-    top = [(bytes(t), c) for t, c in zip(top["token"], top["n"]) if bytes(t) != END]
+    top = _frequent(counts.filter(F.length("token") > 0), KNOWN_WORDS)
     ends = counts.filter(F.length("token") == 0).agg(F.sum("n")).first()[0] or 0
     classes = {END: STOP, **{t: k + 2 for k, (t, _) in enumerate(top[:MODEL_WORDS])}}
     size = len(classes) + 1

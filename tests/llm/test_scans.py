@@ -118,6 +118,13 @@ def test_baseline_equals_plain_counts_and_the_model_beats_it(spark, monkeypatch,
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_frequent_words_stop_before_a_frequency_that_too_many_reach(spark):
+    counts = spark.createDataFrame([(b"a", 90), (b"c", 7), (b"b", 7), *((b"r%d" % k, 1) for k in range(20))], "token binary, n long")
+    assert language_model._frequent(counts, 22) == [(b"a", 90), (b"b", 7), (b"c", 7)]
+    assert len(language_model._frequent(counts, 23)) == 23
+    assert language_model._frequent(counts, 0) == language_model._frequent(counts.limit(0), 5) == []
+
+
 def test_scores_without_training_texts(spark):
     got = language_model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).first()
     assert (got.held_out, got.n_tokens, got.n_known, got.train_tokens, got.base_score) == (True, 3, 0, 0, 0.0)
