@@ -1,11 +1,9 @@
-"""Near-duplicate vectors by nearest-neighbour descent.
-
-Random hyperplanes give every vector a first list of neighbours. Each round then
-compares the neighbours of every vector with each other, as neighbours of
-neighbours are likely neighbours, and keeps the nearest. A list whose last
-entry is still similar enough to be a link is saturated and may grow. An audit
-compares a few vectors with all others; rounds go on until enough of their links are
-found. Vectors joined by links are finally compared exactly, all with all.
+"""Near-duplicate vectors by random hyperplanes.
+
+Each round of hyperplanes deals the vectors of a label into buckets, and all vectors of
+a bucket are compared with each other. Similar vectors are seldom parted, so after
+enough rounds a pair at the threshold has shared a bucket almost surely. Vectors joined
+by links are finally compared exactly, all with all.
 """
 
 import numpy as np
@@ -17,9 +15,9 @@ from retailflow.llm import blocks
 from retailflow.llm.components import connected_components, linked_classes
 from retailflow.llm.storage import Workspace, input_table
 
-#: Vectors compared at once, hyperplane rounds to begin with, length of a neighbour list, vectors audited.
-CHUNK, PROJECTIONS, NEIGHBOURS, AUDITED = 256, 8, 8, 256
-#: Vectors that one part of a group may hold in the exact comparison.
+#: Hyperplanes of a round at most, and rounds.
+MOST_BITS, ROUNDS = 24, 8
+#: Vectors that one part of a bucket or group may hold.
 PART_VECTORS = 1024
 #: Searches compare in single precision; links within this margin are left to the exact comparison.
 MARGIN = 1e-4
@@ -46,88 +44,84 @@ def _matrix(column, kind=np.float64) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
 
-def _projector(first: int, rounds: int, bits: int):
-    """Copies each vector into one bucket per round, by the sides of `bits` random hyperplanes it lies on."""
+def _projector(carry_units: bool):
+    """Deals each vector into one bucket per round, by the sides of its first `bits` hyperplanes it lies on."""
     def project(batches):
         for batch in batches:
             lengths = np.array([len(u) for u in batch.column("unit").to_pylist()])
             for length in np.unique(lengths).tolist():
                 part = batch.filter(pa.array(lengths == length))
                 x = _matrix(part.column("unit")).astype(np.float32)
-                unit = pa.array([row.tobytes() for row in x], pa.binary())
-                for r in range(first, first + rounds):
-                    planes = np.random.default_rng(r).standard_normal((x.shape[1], bits)).astype(np.float32)
-                    side = (x @ planes > 0) @ (np.int64(1) << np.arange(bits, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), r, np.int64)), pa.array(side), part.column("group"), part.column("node"), unit],
-                        ["round", "side", "group", "node", "unit"])
+                bits, rounds = part.column("bits").to_numpy(), part.column("rounds").to_numpy()
+                part = part.select(["group", "node"])
+                if carry_units:
+                    part = part.append_column("unit", pa.array([row.tobytes() for row in x], pa.binary()))
+                for r in range(int(rounds.max())):
+                    own = np.flatnonzero(rounds > r)
+                    planes = np.random.default_rng(r).standard_normal((MOST_BITS, x.shape[1])).astype(np.float32)
+                    side = (x[own] @ planes.T > 0) @ (np.int64(1) << np.arange(MOST_BITS, dtype=np.int64))
+                    side &= (np.int64(1) << bits[own].astype(np.int64)) - 1
+                    dealt = part.take(pa.array(own))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), r, np.int64)), pa.array(side), *dealt.columns],
+                                                     ["round", "side", *dealt.schema.names])
     return project
 
 
-def _nearest(keys, limit: int, threshold: float):
-    """Compares the vectors of each run of equal keys, CHUNK at a time, and lists the nearest of each."""
-    def nearest(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            change = np.zeros(batch.num_rows, bool)
-            for k in keys:
-                values = batch.column(k).to_numpy()
-                change[1:] |= values[1:] != values[:-1]
-            starts = np.concatenate([[0], np.flatnonzero(change), [batch.num_rows]])
-            node = batch.column("node").to_numpy()
-            units = batch.column("unit")
-            out = [], [], []
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                for c in range(a, b, CHUNK):
-                    own, at = np.unique(node[c: min(b, c + CHUNK)], return_index=True)
-                    if len(own) < 2:
-                        continue
-                    x = _matrix(units.slice(c, min(b, c + CHUNK) - c).take(pa.array(at)), np.float32)
-                    near = x @ x.T
-                    np.fill_diagonal(near, -2)
-                    k = min(limit, len(own) - 1)
-                    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                    out[0].append(np.repeat(own, k))
-                    out[1].append(own[best].ravel())
-                    out[2].append(np.take_along_axis(near, best, axis=1).ravel())
-            if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(o)) for o in out], ["node", "other", "near"])
-    return nearest
-
-
-def _best(found: DataFrame, limit: int, threshold: float) -> DataFrame:
-    """Each node's nearest others. A list that is all links may be four times as long."""
-    lists = found.groupBy("node", "other").agg(F.max("near").alias("near")).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("near", "other")), asc=False).alias("best"))
-    saturated = F.coalesce(F.get("best", F.lit(limit - 1))["near"] >= threshold, F.lit(False))
-    return lists.select("node", F.explode(F.slice("best", 1, F.when(saturated, 4 * limit).otherwise(limit))).alias("b")).select(
-        "node", "b.other", "b.near")
-
-
-def _auditor(sample, threshold: float):
-    """Counts the true links of the sampled vectors, and those whose ends were joined."""
-    def audit(batches):
-        nodes, groups, components, units = sample.value
-        true = found = 0
-        for batch in batches:
-            if not batch.num_rows:
+def _dealt(nodes: DataFrame, carry_units: bool) -> DataFrame:
+    schema = "round long, side long, group long, node long" + ", unit binary" * carry_units
+    return nodes.select("group", "node", "unit", "bits", "rounds").mapInArrow(_projector(carry_units), schema).withColumn(
+        "bucket", F.xxhash64("round", "group", "side"))
+
+
+def _search_plan(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """(group, bits, rounds): hyperplanes per round and rounds, by the mean size of a group."""
+    size = nodes.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("group").alias("groups")).first()
+    bits = int(np.clip(np.log2(max(size["n"], 1) / max(size["groups"], 1) / 64 + 1e-9), 1, MOST_BITS))
+    return nodes.select("group").distinct().select("group", F.lit(bits).alias("bits"), F.lit(ROUNDS).alias("rounds"))
+
+
+def _stars(linked: np.ndarray):
+    """Everything that links reach from each other, each joined with the first of its kind."""
+    waiting = linked.any(axis=1)
+    firsts, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in np.flatnonzero(waiting).tolist():
+        if not waiting[k]:
+            continue
+        reached, edge = np.zeros(len(linked), bool), np.array([k])
+        while len(edge):
+            reached[edge] = True
+            edge = np.flatnonzero(linked[edge].any(axis=0) & ~reached)
+        waiting &= ~reached
+        reached[k] = False
+        others.append(np.flatnonzero(reached))
+        firsts.append(np.full(len(others[-1]), k))
+    return np.concatenate(firsts), np.concatenate(others)
+
+
+def _searcher(threshold: float):
+    """Arrow function over the block pairs of buckets: enough pairs to join all vectors that links connect there."""
+    def search(batches):
+        for run in blocks.runs(batches, ["bucket", "i", "j"]):
+            if run.num_rows < 2:
                 continue
-            node, group = batch.column("node").to_numpy(), batch.column("group").to_numpy()
-            component = batch.column("component").to_numpy()
-            vectors = batch.column("unit").to_pylist()
-            for size in {len(u) for u in units}:
-                rows = np.array([k for k, v in enumerate(vectors) if len(v) == size], np.int64)
-                cols = np.array([k for k, u in enumerate(units) if len(u) == size], np.int64)
-                if not len(rows):
-                    continue
-                x = np.frombuffer(b"".join(vectors[k] for k in rows), np.float64).reshape(len(rows), -1)
-                y = np.frombuffer(b"".join(units[k] for k in cols), np.float64).reshape(len(cols), -1)
-                linked = (x @ y.T >= threshold) & (group[rows][:, None] == groups[cols]) & (node[rows][:, None] != nodes[cols])
-                true += int(linked.sum())
-                found += int((linked & (component[rows][:, None] == components[cols])).sum())
-        yield pa.RecordBatch.from_pydict({"true": [true], "found": [found]})
-    return audit
+            node, x = run.column("node").to_numpy(), _matrix(run.column("unit"), np.float32)
+            linked = x @ x.T >= threshold
+            np.fill_diagonal(linked, False)
+            firsts, others = _stars(linked)
+            if len(firsts):
+                yield pa.RecordBatch.from_arrays([pa.array(node[firsts]), pa.array(node[others])], ["a", "b"])
+    return search
+
+
+def _bucket_links(nodes: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): pairs that join all vectors linked within a bucket. Large buckets are cut into parts that meet pair by pair."""
+    large = (_dealt(nodes, False).groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / F.lit(PART_VECTORS)).cast("int").alias("parts"))
+             .filter("parts > 1"))
+    members = (_dealt(nodes, True).join(F.broadcast(large), "bucket", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+               .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
+    order = ["bucket", "i", "j"]
+    return (blocks.meet(members.select("bucket", "node", "unit", "parts", "part")).repartition(*order).sortWithinPartitions(*order)
+            .mapInArrow(_searcher(threshold), "a long, b long"))
 
 
 def _comparer(threshold: float):
@@ -156,13 +150,12 @@ def _comparer(threshold: float):
 
 
 def cosine_join(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                threshold: float = 0.93, target_recall: float = 0.99, max_rounds: int = 12) -> DataFrame:
+                threshold: float = 0.93, target_recall: float = 0.99) -> DataFrame:
     """Links vectors of equal label whose cosine, in double precision, is at least `threshold`.
 
     Returns one row per row of vectors: `id_col`, class_id (smallest id reachable by links),
     n_links (other vectors linked directly) and kept (whether it is its class's representative).
-    No pair below the threshold is linked; of the pairs above it, at least `target_recall` of those
-    of the audited vectors are joined when the rounds end, `max_rounds` at the latest.
+    No pair below the threshold is linked; vectors that share a bucket in any round are all compared, however large it is.
 
     A vector that is null, zero or holds a null or non-finite component, and one whose label or
     id is null, links with nothing. Vectors of different length never link. Equal vectors count
@@ -178,44 +171,10 @@ def cosine_join(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     nodes = work.save(rows.filter("node is not null and id is not null").groupBy("node").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first(F.xxhash64("label", F.length("unit"))).alias("group"),
         F.first("unit").alias("unit")), "nodes")
-    size = nodes.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("group").alias("groups")).first()
-    bits = int(np.clip(np.log2(max(size["n"], 1) / max(size["groups"], 1) / (CHUNK / 4) + 1e-9), 1, 40))
-    single = nodes.select("node", "unit").mapInArrow(
-        lambda batches: (pa.RecordBatch.from_arrays(
-            [b.column(0), pa.array([np.frombuffer(u, np.float64).astype(np.float32).tobytes() for u in b.column(1).to_pylist()], pa.binary())],
-            ["node", "unit"]) for b in batches), "node long, unit binary")
-    found_schema, near = "node long, other long, near float", threshold - MARGIN
-    audited = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node")
-    lists = None
-    for turn in range(max_rounds):
-        # Fresh hyperplanes each round; ties within a bucket are broken anew, so a large bucket is cut differently.
-        start = 0 if turn == 0 else PROJECTIONS + turn - 1
-        keys = ["round", "group", "side"]
-        buckets = (nodes.mapInArrow(_projector(start, PROJECTIONS if turn == 0 else 1, bits),
-                                    "round long, side long, group long, node long, unit binary")
-                   .withColumn("shuffled", F.xxhash64("node", "round")))
-        order = [*keys, "shuffled"]
-        found = (buckets.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .mapInArrow(_nearest(keys, NEIGHBOURS, near), found_schema))
-        if lists is not None:
-            found = found.union(lists)
-        lists = work.save(_best(found, NEIGHBOURS, near), "lists")
-        around = (lists.select(F.col("node").alias("centre"), F.col("other").alias("node"))
-                  .union(lists.select(F.col("other").alias("centre"), "node"))
-                  .union(nodes.select(F.col("node").alias("centre"), "node"))).distinct()
-        order = ["centre", "shuffled"]
-        neighbours = (around.join(single, "node").withColumn("shuffled", F.xxhash64("node", F.lit(turn)))
-                      .repartitionByRange(*order).sortWithinPartitions(*order)
-                      .mapInArrow(_nearest(["centre"], NEIGHBOURS, near), found_schema))
-        previous, lists = lists, work.save(_best(neighbours.union(lists), NEIGHBOURS, near), "lists")
-        work.drop(previous)
-        groups = connected_components(lists.filter(F.col("near") >= near), "node", "other")
-        joined = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sample = joined.join(audited, "node", "left_semi").select("node", "group", "component", "unit").collect()
-        sample = spark.sparkContext.broadcast((*(np.array([r[k] for r in sample], np.int64) for k in range(3)), [bytes(r[3]) for r in sample]))
-        audit = joined.mapInArrow(_auditor(sample, threshold), "true long, found long").agg(F.sum("true"), F.sum("found")).first()
-        if (audit[1] or 0) >= target_recall * (audit[0] or 0):
-            break
+    plan = _search_plan(nodes, threshold, target_recall)
+    searched = nodes.join(F.broadcast(plan), "group", "left").withColumns(
+        {"bits": F.coalesce("bits", F.lit(0)), "rounds": F.coalesce("rounds", F.lit(1))})
+    groups = connected_components(_bucket_links(searched, threshold - MARGIN))
     members = blocks.with_parts(groups.join(nodes, "node"), "component", "node", F.lit(1), PART_VECTORS)
     pairs = ["component", "i", "j"]
     compared = work.save(blocks.meet(members).repartition(*pairs).sortWithinPartitions(*pairs)

@@ -38,3 +38,20 @@ def test_links_equal_brute_force(spark, monkeypatch, part):
 
 def test_no_rows(spark):
     assert cosine_join(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).collect() == []
+
+
+def close_to(centre, cosine, rng):
+    """A unit vector at the given cosine to a unit vector."""
+    side = rng.standard_normal(len(centre))
+    side -= side @ centre * centre
+    return cosine * centre + np.sqrt(1 - cosine ** 2) * side / np.linalg.norm(side)
+
+
+def test_large_bunches_that_are_linked_are_one_class(spark):
+    rng = np.random.default_rng(3)
+    first = rng.standard_normal(32)
+    first /= np.linalg.norm(first)
+    centres = [first, close_to(first, 0.945, rng)]
+    rows = [[k, 0, close_to(centres[k % 2], 0.9995, rng).tolist()] for k in range(800)]
+    got = cosine_join(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
+    assert {r.vec_id: (r.class_id, r.n_links) for r in got} == brute(rows)
