@@ -15,8 +15,8 @@ from retailflow.llm import blocks
 from retailflow.llm.components import connected_components, linked_classes
 from retailflow.llm.storage import Workspace, input_table
 
-#: Hyperplanes of a round at most, and rounds.
-MOST_BITS, ROUNDS = 24, 8
+#: Hyperplanes of a round at most.
+MOST_BITS = 24
 #: Vectors that one part of a bucket or group may hold.
 PART_VECTORS = 1024
 #: Searches compare in single precision; links within this margin are left to the exact comparison.
@@ -73,11 +73,17 @@ def _dealt(nodes: DataFrame, carry_units: bool) -> DataFrame:
         "bucket", F.xxhash64("round", "group", "side"))
 
 
+def _rounds(bits: int, threshold: float, recall: float) -> int:
+    """Rounds after which two vectors at the threshold have shared a bucket with a chance of `recall`."""
+    shared = (1 - np.arccos(threshold) / np.pi) ** bits
+    return 1 if shared >= recall else int(np.ceil(np.log(1 - recall) / np.log(1 - shared)))
+
+
 def _search_plan(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
     """(group, bits, rounds): hyperplanes per round and rounds, by the mean size of a group."""
     size = nodes.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("group").alias("groups")).first()
     bits = int(np.clip(np.log2(max(size["n"], 1) / max(size["groups"], 1) / 64 + 1e-9), 1, MOST_BITS))
-    return nodes.select("group").distinct().select("group", F.lit(bits).alias("bits"), F.lit(ROUNDS).alias("rounds"))
+    return nodes.select("group").distinct().select("group", F.lit(bits).alias("bits"), F.lit(_rounds(bits, threshold, recall)).alias("rounds"))
 
 
 def _stars(linked: np.ndarray):
@@ -155,7 +161,8 @@ def cosine_join(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     Returns one row per row of vectors: `id_col`, class_id (smallest id reachable by links),
     n_links (other vectors linked directly) and kept (whether it is its class's representative).
-    No pair below the threshold is linked; vectors that share a bucket in any round are all compared, however large it is.
+    No pair below the threshold is linked; of the pairs above it, each is found with a chance of at least
+    `target_recall`, whatever the number of vectors or the size of their class.
 
     A vector that is null, zero or holds a null or non-finite component, and one whose label or
     id is null, links with nothing. Vectors of different length never link. Equal vectors count

@@ -55,3 +55,18 @@ def test_large_bunches_that_are_linked_are_one_class(spark):
     rows = [[k, 0, close_to(centres[k % 2], 0.9995, rng).tolist()] for k in range(800)]
     got = cosine_join(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
     assert {r.vec_id: (r.class_id, r.n_links) for r in got} == brute(rows)
+
+
+def found_pairs(spark, rng, n, others):
+    """The share of 300 lone pairs just above the threshold that is found among n vectors of one label."""
+    x = rng.standard_normal((n, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for k in range(300):
+        x[2 * k + 1] = close_to(x[2 * k], 0.932, rng)
+    rows = [(k, 0, v) for k, v in enumerate(x.tolist())] + [(n + k, k + 1, x[k].tolist()) for k in range(others)]
+    got = cosine_join(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).filter("n_links > 0").collect()
+    return sum(r.vec_id < 600 for r in got) / 600
+
+
+def test_lone_pairs_are_found_among_many_vectors(spark):
+    assert found_pairs(spark, np.random.default_rng(5), 40_000, 0) >= 0.97
