@@ -80,10 +80,21 @@ def _rounds(bits: int, threshold: float, recall: float) -> int:
 
 
 def _search_plan(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """(group, bits, rounds): hyperplanes per round and rounds, by the mean size of a group."""
-    size = nodes.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("group").alias("groups")).first()
-    bits = int(np.clip(np.log2(max(size["n"], 1) / max(size["groups"], 1) / 64 + 1e-9), 1, MOST_BITS))
-    return nodes.select("group").distinct().select("group", F.lit(bits).alias("bits"), F.lit(_rounds(bits, threshold, recall)).alias("rounds"))
+    """(group, bits, rounds) of the groups too large to compare all with all: the cheapest search that reaches `recall`.
+
+    More hyperplanes make smaller buckets but need more rounds. One round's hyperplanes tell how crowded
+    each group's buckets are, so a group of close vectors gets a plan by its own buckets, not by its size alone.
+    """
+    choices = [(bits, _rounds(bits, threshold, recall)) for bits in range(0, MOST_BITS + 1 if recall < 1 else 1, 2)]
+    choice = F.explode(F.array(*[F.struct(F.lit(b).alias("bits"), F.lit(r).alias("rounds")) for b, r in choices])).alias("choice")
+    sides = (_dealt(nodes.withColumns({"bits": F.lit(MOST_BITS), "rounds": F.lit(1)}), False)
+             .groupBy("group", "side").agg(F.count(F.lit(1)).alias("n")))
+    buckets = (sides.select("group", "side", "n", choice)
+               .groupBy("group", "choice", F.expr("side & (shiftleft(1L, choice.bits) - 1)").alias("side")).agg(F.sum("n").alias("n")))
+    # Dealing a vector out costs about as much as comparing it with half a part.
+    cost = F.col("choice.rounds") * F.sum(F.col("n") * (F.col("n") + F.lit(PART_VECTORS / 2)))
+    return (buckets.groupBy("group", "choice").agg(cost.alias("cost")).groupBy("group").agg(F.min_by("choice", "cost").alias("choice"))
+            .select("group", "choice.bits", "choice.rounds").filter("bits > 0"))
 
 
 def _stars(linked: np.ndarray):
@@ -162,7 +173,7 @@ def cosine_join(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     Returns one row per row of vectors: `id_col`, class_id (smallest id reachable by links),
     n_links (other vectors linked directly) and kept (whether it is its class's representative).
     No pair below the threshold is linked; of the pairs above it, each is found with a chance of at least
-    `target_recall`, whatever the number of vectors or the size of their class.
+    `target_recall`, whatever the number of vectors, the size of their label or of their class.
 
     A vector that is null, zero or holds a null or non-finite component, and one whose label or
     id is null, links with nothing. Vectors of different length never link. Equal vectors count

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from retailflow.llm.vector_join import cosine_join
+from retailflow.llm.vector_join import _search_plan, cosine_join
 
 
 def brute(rows, threshold=0.93):
@@ -70,3 +70,14 @@ def found_pairs(spark, rng, n, others):
 
 def test_lone_pairs_are_found_among_many_vectors(spark):
     assert found_pairs(spark, np.random.default_rng(5), 40_000, 0) >= 0.97
+
+
+def test_lone_pairs_are_found_in_a_label_far_larger_than_the_others(spark):
+    assert found_pairs(spark, np.random.default_rng(6), 20_000, 2000) >= 0.97
+
+
+def test_each_label_gets_a_search_by_its_own_size(spark):
+    rng = np.random.default_rng(7)
+    rows = [(k, 0 if k < 20_000 else k, rng.standard_normal(16).tobytes()) for k in range(20_500)]
+    plan = _search_plan(spark.createDataFrame(rows, "node long, group long, unit binary"), 0.93, 0.99).collect()
+    assert [r.group for r in plan] == [0] and plan[0].bits >= 4
