@@ -2,8 +2,8 @@
 
 Two consecutive words of a document that also stand in a template vote for the
 diagonal on which the template would begin. A diagonal with all votes of a phrase
-is an exact place of it. Strong diagonals close to each other are one passage with
-words added or left out; it counts as a notice if it covers most of the template.
+is an exact place of it. Diagonals close to each other are one passage with words
+added or left out, however short its pieces are; it counts as a notice if it covers most of the template.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,14 +83,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .withColumn("start", at - F.col("at"))
              .groupBy("row", "id", "n_words", "label", "exact", "pairs", "start")
              .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found")))
-    # A weak diagonal of a notice is chance: common word pairs stand anywhere.
-    strong = votes.filter(F.when(F.col("exact"), F.bit_count("found") == F.col("pairs"))
-                          .otherwise(F.bit_count("found") * 4 >= F.col("pairs")))
+    pieces = votes.filter(~F.col("exact") | (F.bit_count("found") == F.col("pairs")))
     template = Window.partitionBy("row", "label", "exact").orderBy("start")
     apart = F.col("exact") | F.lag("start").over(template).isNull() | (F.col("start") - F.lag("start").over(template) > max_shift)
-    passages = (strong.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(template))
+    passages = (pieces.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(template))
                 .groupBy("row", "id", "n_words", "label", "exact", "pairs", "passage")
-                .agg((F.bit_count(F.bit_or("found")) / F.first("pairs")).alias("share"), F.min("start").alias("start")))
+                .agg(F.bit_count(F.bit_or("found")).alias("votes"), F.min("start").alias("start"))
+                .withColumn("share", F.col("votes") / F.col("pairs"))
+                # A single vote far from all others is chance: common word pairs stand anywhere.
+                .filter((F.col("votes") > 1) | (F.col("share") >= coverage)))
     base = F.col("exact")
     named = F.when(F.col("share") >= coverage, F.col("label"))
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")

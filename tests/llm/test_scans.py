@@ -91,6 +91,15 @@ def test_notices_with_changed_words(spark):
     assert got[1].score == 1 and 0.8 <= got[2].score < 1 and got[1].base_labels == ""
 
 
+def test_notice_in_short_pieces(spark):
+    notice = dict((label, text) for text, label in licenses.NOTICES)["mit"].split()
+    for at in (21, 14, 7):
+        notice.insert(at, "dnl")
+    texts = [(1, "some words before " + " ".join(notice)), (2, "persons use the software and the list of this software")]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert (got[1].labels, got[2].labels) == ("mit", "") and got[1].score == 25 / 28
+
+
 @pytest.mark.parametrize("known", [200_000, 20])
 def test_baseline_equals_plain_counts_and_the_model_beats_it(spark, monkeypatch, known):
     monkeypatch.setattr(language_model, "KNOWN_WORDS", known)
