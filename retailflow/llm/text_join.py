@@ -4,9 +4,8 @@ Every document's shingle set gets a MinHash signature, cut into one key per tree
 All keys are sorted, as in a prefix trie: neighbours in that order share the
 longest prefixes. Neighbours that agree on a prefix of the working depth tie
 their documents into a candidate group, and all members of a group are compared
-exactly. The similarities found tell how many links the trees should have missed
-at this depth; while that estimate is below the target recall, the matched
-prefix gets shorter.
+exactly. The working depth is short enough that two documents at the threshold
+itself agree in some tree with the target chance.
 """
 
 import numpy as np
@@ -110,8 +109,8 @@ def _shingler(shingle_words: int):
     return cut
 
 
-def _comparer(threshold: float, depth: int, trees: int):
-    """Arrow function over the block pairs of candidate groups: link counts, joining links, and expected misses."""
+def _comparer(threshold: float):
+    """Arrow function over the block pairs of candidate groups: link counts and joining links."""
     def compare(batches):
         for run in blocks.runs(batches, ["component", "i", "j"]):
             nodes, at = np.unique(run.column("node").to_numpy(), return_index=True)
@@ -126,7 +125,7 @@ def _comparer(threshold: float, depth: int, trees: int):
             vocabulary, ids = np.unique(np.concatenate(sets), return_inverse=True)
             starts = np.concatenate([[0], np.cumsum(sizes)])
             marked = np.zeros(len(vocabulary), np.int32)
-            links, missed, found, rows, cols = np.zeros(len(nodes), np.int64), 0.0, 0, [], []
+            links, rows, cols = np.zeros(len(nodes), np.int64), [], []
             for r in range(len(nodes) - 1):
                 last = int(np.searchsorted(sizes, sizes[r] / threshold + 1e-9, side="right"))
                 if last <= r + 1:
@@ -140,27 +139,20 @@ def _comparer(threshold: float, depth: int, trees: int):
                     linked &= part[r + 1: last] != part[r]
                 hit = np.flatnonzero(linked)
                 if len(hit):
-                    chance = 1 - (1 - same[hit] ** depth) ** trees
-                    found += len(hit)
-                    missed += float(np.sum(1 / chance - 1))
                     links[r] += copies[hit + r + 1].sum()
                     links[hit + r + 1] += copies[r]
                     rows.append(np.full(len(hit), r))
                     cols.append(hit + r + 1)
-            if not found:
+            if not rows:
                 continue
             rows, cols = np.concatenate(rows), np.concatenate(cols)
             joined = blocks.join_forest(rows, cols, len(nodes))
             some = np.flatnonzero(links)
             n, m = len(some), len(joined)
-            blank = np.zeros(m, bool)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([nodes[some], nodes[rows[joined]], [0]])),
-                 pa.array(np.concatenate([np.zeros(n, np.int64), nodes[cols[joined]], [0]]),
-                          mask=np.concatenate([np.ones(n, bool), blank, [True]])),
-                 pa.array(np.concatenate([links[some], np.zeros(m, np.int64), [found]])),
-                 pa.array(np.concatenate([np.zeros(n + m), [missed]]), mask=np.concatenate([np.ones(n, bool), ~blank, [False]]))],
-                ["a", "b", "links", "missed"])
+                [pa.array(np.concatenate([nodes[some], nodes[rows[joined]]])),
+                 pa.array(np.concatenate([np.zeros(n, np.int64), nodes[cols[joined]]]), mask=np.arange(n + m) < n),
+                 pa.array(np.concatenate([links[some], np.zeros(m, np.int64)]))], ["a", "b", "links"])
     return compare
 
 
@@ -191,24 +183,20 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                              F.max("shingles").alias("shingles"), F.first("trie").alias("trie")), "classes")
     forest = work.save(_forest_links(classes, trees, depth, work), "forest-links")
     used = depth - 1
-    while True:
-        groups = connected_components(forest.filter(F.col("shared") >= used))
-        members = blocks.with_parts(
-            groups.join(classes.select("node", "first_id", "copies", "shingles"), "node"), "component", "node",
-            F.col("shingles") + DOCUMENT_COST, PART_SHINGLES).drop("shingles")
-        sets = members.join(source, members.first_id == source.id).select(
-            "component", "node", "copies", "parts", "part", "text").mapInArrow(
-            _shingler(shingle_words), "component long, node long, copies long, parts int, part int, set binary")
-        pairs = ["component", "i", "j"]
-        compared = work.save(
-            blocks.meet(sets).repartition(*pairs).sortWithinPartitions(*pairs)
-            .mapInArrow(_comparer(threshold, used, trees), "a long, b long, links long, missed double"), "compared")
-        audit = compared.filter("missed is not null").agg(F.sum("links").alias("found"), F.sum("missed").alias("missed")).first()
-        found, missed = audit["found"] or 0, audit["missed"] or 0.0
-        if used == 1 or found >= target_recall * (found + missed):
-            break
+    while used > 1 and 1 - (1 - threshold ** used) ** trees < target_recall:
         used -= 1
-    return linked_classes(signed, classes, compared.filter("missed is null")).withColumnRenamed("id", id_col)
+    groups = connected_components(forest.filter(F.col("shared") >= used))
+    members = blocks.with_parts(
+        groups.join(classes.select("node", "first_id", "copies", "shingles"), "node"), "component", "node",
+        F.col("shingles") + DOCUMENT_COST, PART_SHINGLES).drop("shingles")
+    sets = members.join(source, members.first_id == source.id).select(
+        "component", "node", "copies", "parts", "part", "text").mapInArrow(
+        _shingler(shingle_words), "component long, node long, copies long, parts int, part int, set binary")
+    pairs = ["component", "i", "j"]
+    compared = work.save(
+        blocks.meet(sets).repartition(*pairs).sortWithinPartitions(*pairs)
+        .mapInArrow(_comparer(threshold), "a long, b long, links long"), "compared")
+    return linked_classes(signed, classes, compared).withColumnRenamed("id", id_col)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,18 @@ def test_odd_rows(spark):
     got = sorted((tuple(r) for r in jaccard_join(docs).collect()), key=str)
     assert got == sorted([(None, None, 0, True), (1, 1, 1, True), (1, 1, 1, True), (2, 2, 0, True)], key=str)
     assert jaccard_join(docs.limit(0)).collect() == []
+
+
+def test_lone_pairs_at_the_threshold_are_found_beside_a_large_group(spark):
+    rng = random.Random(9)
+    word = lambda: "%08x" % rng.getrandbits(32)
+    texts = []
+    for _ in range(3000):
+        base = [word() for _ in range(49)]
+        texts += [base, base[:44] + [word() for _ in range(5)]]
+    base = [word() for _ in range(300)]
+    for _ in range(700):
+        at = rng.randrange(300)
+        texts.append(base[:at] + [word()] + base[at + 1:])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert jaccard_join(docs).filter("doc_id < 6000 and n_links = 1").count() >= 0.985 * 6000
