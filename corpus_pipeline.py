@@ -18,10 +18,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate class, the one with the smallest id."""
+    """Keeps one document of each near-duplicate class, the one with the smallest id.
+
+    Rows are told apart by a written number, as ids may be null or repeated.
+    """
     share_package(spark)
-    repeated = text_join.jaccard_join(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    rows = Workspace(spark, "repeats").save(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    classes = text_join.jaccard_join(rows, id_col="row").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    return rows.join(classes.groupBy("class_id").agg(first).select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
