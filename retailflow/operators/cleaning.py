@@ -93,28 +93,42 @@ def price_key(c) -> Column:
     return round_half_even(c)
 
 
-def item_lookup(repaired: DataFrame, order_col: str = "transaction_id") -> DataFrame:
-    """Item names keyed by (category, price_key).
+def first_items(repaired: DataFrame, order_col: str = "transaction_id") -> DataFrame:
+    """Per (category, exact price), the item of the row with the smallest order_col (ties: smallest item).
 
-    Per (category, exact price) the item of the row with the smallest order_col
-    wins (ties: smallest item). Exact prices that share a cent key are then
-    resolved in favour of the entry whose smallest order_col is largest (ties:
-    largest item). Both steps are min/max aggregates, so they combine map-side
-    and a hot (category, price) pair never gathers in one task.
+    A minimum combines map-side, so a hot (category, price) pair never gathers in one task.
     """
     rows = repaired.where(
         F.col("category").isNotNull() & F.col("price_per_unit").isNotNull() & F.col("item").isNotNull()
     )
-    per_price = rows.groupBy("category", "price_per_unit").agg(
+    return rows.groupBy("category", "price_per_unit").agg(
         F.min(F.struct(F.col(order_col).alias("o"), F.col("item").alias("i"))).alias("first")
     )
+
+
+def merged_first_items(parts: DataFrame) -> DataFrame:
+    """The first items of several tables together, from the first items of each."""
+    return parts.groupBy("category", "price_per_unit").agg(F.min("first").alias("first"))
+
+
+def lookup_entries(per_price: DataFrame) -> DataFrame:
+    """Item names keyed by (category, price_key), from the first item of each exact price.
+
+    Exact prices that share a cent key are resolved in favour of the entry whose smallest order column is largest
+    (ties: largest item).
+    """
     return (
         per_price.groupBy(F.col("category"), price_key("price_per_unit").alias("price_key"))
-        .agg(F.max(F.struct(F.col("first.o").alias("o"), F.col("first.i").alias("i"))).alias("entry"))
+        .agg(F.max("first").alias("entry"))
         .select("category", "price_key", F.col("entry.i").alias("item"))
     )
 
 
+def item_lookup(repaired: DataFrame, order_col: str = "transaction_id") -> DataFrame:
+    """Item names keyed by (category, price_key), from all repaired rows."""
+    return lookup_entries(first_items(repaired, order_col))
+
+
 def impute_item(repaired: DataFrame, lookup: DataFrame) -> DataFrame:
     """Fills null items from the lookup; a miss or a null key leaves null. Row count is unchanged."""
     right = lookup.select(

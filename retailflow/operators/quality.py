@@ -162,8 +162,10 @@ def total_mismatches_cents(silver: DataFrame) -> DataFrame:
 
 
 def shortest_decimal(c) -> Column:
-    """A double as its shortest round-trip decimal text (4.5, 12.0, 1.0E-5 style as Spark writes it)."""
-    return as_column(c).cast("string")
+    """A double as the shortest decimal text that reads back as the same value, such as 4.5 or 12000000.0, without exponent."""
+    text = as_column(c).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
 
 
 def dependency_violations(parsed: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from retailflow.session import written
 
 
-def exact_quantiles(df: DataFrame, cols, probs) -> DataFrame:
-    """(column_name, p, value) for each column and p over the column's non-null values.
+def value_ranks(df: DataFrame, cols) -> DataFrame:
+    """(column_name, x, first, end, n) for each distinct non-null value x of the columns, as doubles.
 
-    A column without values has no rows.
+    In the sorted column of n values, x takes the ranks from first (from 0) to end, exclusive: first values are
+    smaller, and n - end are larger.
     """
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])).alias("v")
     counts = df.select(values).select("v.*").where(F.col("x").isNotNull()).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
@@ -30,10 +31,18 @@ def exact_quantiles(df: DataFrame, cols, probs) -> DataFrame:
     earlier = column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("column_name", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(column).alias("n"))
     up_to = Window.partitionBy("column_name", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("up_to", F.sum("c").over(up_to)).join(sizes, ["column_name", "part"])
     end = F.col("before") + F.col("up_to")
+    ranked = counts.withColumn("up_to", F.sum("c").over(up_to)).join(sizes, ["column_name", "part"])
+    return ranked.select("column_name", "x", (end - F.col("c")).alias("first"), end.alias("end"), "n")
+
+
+def exact_quantiles(df: DataFrame, cols, probs) -> DataFrame:
+    """(column_name, p, value) for each column and p over the column's non-null values.
+
+    A column without values has no rows.
+    """
     p = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    placed = ranked.select("column_name", "x", "n", (end - F.col("c")).alias("first"), end.alias("end"), p).withColumn("h", F.col("p") * (F.col("n") - 1))
+    placed = value_ranks(df, cols).select("*", p).withColumn("h", F.col("p") * (F.col("n") - 1))
     low, high = F.floor("h"), F.least(F.floor("h") + 1, F.col("n") - 1)
     holds = lambda rank: (F.col("first") <= rank) & (rank < F.col("end"))
     found = placed.where(holds(low) | holds(high)).groupBy("column_name", "p").agg(

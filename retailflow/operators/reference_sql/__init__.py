@@ -47,7 +47,8 @@ def swaps(name: str) -> dict:
 def _body(name: str, subs: dict) -> str:
     text = "\n".join(line for line in load(name).splitlines() if not line.lstrip().startswith("--")).strip()
     for old, new in subs.items():
-        text = re.sub(rf"\b{re.escape(old)}\b", new, text)
+        # Tables only, as a column may have the same name.
+        text = re.sub(rf"(?i)(?<=from |join ){re.escape(old)}\b", new, text)
     return text
 
 

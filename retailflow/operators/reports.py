@@ -5,6 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.numeric import round_half_even
+from retailflow.operators.quantiles import value_ranks
+from retailflow.session import written
+
 
 def attach_global(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Appends the columns of a one-row global aggregate to every row.
@@ -183,3 +187,51 @@ def customer_retention(silver: DataFrame) -> DataFrame:
     return cells.withColumn("cohort_size", size).select(
         "cohort_month", "months_since", "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def item_copurchases(silver: DataFrame) -> DataFrame:
+    """Pairs of items that some customer bought both of, with their confidence and lift.
+
+    Rows are first reduced to one per customer and item, so a customer with very many rows has no more pairs than the
+    catalog allows; pairs are counted map-side, and adaptive execution splits the join of such a customer.
+    """
+    bought = written(
+        silver.where(F.col("customer_id").isNotNull() & F.col("item").isNotNull()).select("customer_id", "item").distinct(), "bought-items")
+    pairs = (
+        bought.withColumnRenamed("item", "item_a").join(bought.withColumnRenamed("item", "item_b"), "customer_id")
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("customers_both")))
+    buyers = bought.groupBy("item").agg(F.count(F.lit(1)).alias("customers"))
+    sized = pairs
+    for side in ("a", "b"):
+        sized = sized.join(buyers.toDF(f"item_{side}", f"customers_{side}"), f"item_{side}")
+    both, a, b, n = map(F.col, ("customers_both", "customers_a", "customers_b", "n"))
+    everyone = bought.agg(F.count_distinct("customer_id").alias("n"))
+    return attach_global(sized, everyone).select(
+        "item_a", "item_b", "customers_a", "customers_b", "customers_both", (both / a).alias("confidence_a_to_b"),
+        (both / b).alias("confidence_b_to_a"), (both * n / (a.cast("double") * b)).alias("lift"))
+
+
+def fifths(df: DataFrame, cols) -> DataFrame:
+    """Adds <column>_score for each column: 1 + floor(5 x share of the values that are strictly smaller), from 1 to 5.
+
+    A score rises with the value, so the smallest value of each score is all that the rows are compared with.
+    """
+    score = F.expr("1 + (5 * first) div n")
+    cuts = value_ranks(df, cols).select("column_name", "x", score.alias("score")).agg(*[
+        F.min(F.when((F.col("column_name") == c) & (F.col("score") >= s), F.col("x"))).alias(f"_{c}_{s}") for c in cols for s in range(2, 6)])
+    reached = lambda c: sum((F.coalesce(F.col(c) >= F.col(f"_{c}_{s}"), F.lit(False)).cast("bigint") for s in range(2, 6)), F.lit(1).cast("bigint"))
+    return attach_global(df, cuts).select(*df.columns, *[reached(c).alias(f"{c}_score") for c in cols])
+
+
+def customer_rfm_scores(customers: DataFrame) -> DataFrame:
+    """Every named customer of the customer mart rated from 1 to 5 by recency, frequency and spend."""
+    named = customers.where(F.col("customer_id").isNotNull())
+    latest = named.agg(F.max("last_purchase_date").alias("latest"))
+    # Fewer days since the last purchase are better.
+    measured = attach_global(named, latest).select(
+        "customer_id", F.datediff("last_purchase_date", "latest").cast("bigint").alias("recency"),
+        F.col("total_orders").alias("frequency"), round_half_even("total_revenue", 2).alias("monetary"))
+    return fifths(written(measured, "customer-measures"), ["recency", "frequency", "monetary"]).select(
+        "customer_id", (-F.col("recency")).alias("recency_days"), F.col("frequency").alias("total_orders"),
+        F.col("monetary").alias("total_revenue"), "recency_score", "frequency_score", "monetary_score")

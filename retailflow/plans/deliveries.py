@@ -9,7 +9,8 @@ from retailflow.operators import cleaning, deliveries, marts
 from retailflow.plans.silver import landed_transactions, silver
 from retailflow.schema import BUSINESS_COLUMNS, SILVER_COLUMNS
 from retailflow.session import work_dir
-from retailflow.sources.franchise_csv import bronze_csv_rows, land_bronze
+from retailflow.sources.csv_files import delivered_lines
+from retailflow.sources.franchise_csv import bronze_csv_rows, land_bronze, publish_bronze
 from retailflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,17 @@ def bronze_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str = None
     return spark.table("bronze.bronze_transactions")
 
 
+def csv_file_ingest(spark: SparkSession, folder: str, output_dir: str = None) -> DataFrame:
+    """Lands a folder of delivered CSV files as a bronze table of text and returns the table as read back.
+
+    Malformed lines go to a quarantine table; the row counts of both are logged. Loading the folder again replaces them.
+    """
+    out = output_dir or work_dir(spark, "bronze-files")
+    counts = publish_bronze(spark, delivered_lines(spark, folder), out, "bronze_file_transactions", "bronze_file_quarantine")
+    log.info("rows read back: %s", counts)
+    return spark.table("bronze.bronze_file_transactions")
+
+
 def combined_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-of-sale rows and franchise CSV rows cleaned together, with their source."""
     pos = landed_transactions(spark, data_dir).select(*BUSINESS_COLUMNS, F.lit("pos").alias("source"))
@@ -64,3 +76,13 @@ def forecast_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published forecast run scored against the revenue that happened."""
     return deliveries.forecast_backtest(read_table(spark, data_dir, "forecast_history"), silver(spark, data_dir))
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published forecast of each series with a low and a high estimate, from how far earlier ones were off."""
+    return deliveries.forecast_ranges(read_table(spark, data_dir, "forecast_history"), silver(spark, data_dir))
+
+
+def landed_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivery, how many of its rows are live in silver, and what became of the others."""
+    return deliveries.landed_row_audit(landed_transactions(spark, data_dir), read_table(spark, data_dir, "txn_loads"))

@@ -422,7 +422,7 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison_export(spark: SparkSession, data_dir: str, output_dir: str = None) -> DataFrame:
     """Writes the comparison of the forecasters as one CSV file, replacing the earlier one, and reads it back."""
     out = output_dir or state_dir(spark, "model-comparison", data_dir)
-    comparison = model_comparison(spark, data_dir)
+    comparison = model_comparison(spark, data_dir).select("model", "mae", "rmse", "r2")
     csv_sink(comparison.coalesce(1), out)
     return spark.read.schema(comparison.schema).option("header", True).csv(out)
 

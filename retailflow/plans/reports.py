@@ -51,6 +51,16 @@ def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_frequency(marts.customer_analysis(silver(spark, data_dir)))
 
 
+def item_copurchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items the same customers buy, and how much more often than by chance."""
+    return reports.item_copurchases(silver(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored by recency, frequency and spend, to tell loyal, lapsed and high-value customers apart."""
+    return reports.customer_rfm_scores(marts.customer_analysis(silver(spark, data_dir)))
+
+
 def duplicate_feature_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows whose date occurs more than once (empty for a valid table)."""
     return quality.duplicate_keys(ml_features(spark, data_dir), "date").select("date", "daily_revenue", "occurrences")

@@ -2,13 +2,13 @@
 
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow import __version__
 from retailflow.operators import cleaning, quality
-from retailflow.session import STATE_SETTING, state_dir, work_dir
+from retailflow.session import STATE_SETTING, state_dir, work_dir, written
+from retailflow.sources.files import file_stamps
+from retailflow.sources.silver_copy import current_snapshot, silver_rows
 from retailflow.sources.tables import csv_sink, ensure_namespace, read_table, verify_load, write_table
 
 
@@ -25,49 +25,27 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.silver_transactions(landed_transactions(spark, data_dir))
 
 
-# Folder of the silver copies per (application, lasting folder, data folder).
+# Folder of the silver copy per (application, lasting folder, data folder).
 _COPIES: dict = {}
 
 
 def landed_stamp(spark: SparkSession, data_dir: str, name: str = "pos_transactions") -> tuple:
-    """Latest modification time, total size and number of files of a landed table, on any file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(path, True)
-    latest = size = n = 0
-    while files.hasNext():
-        status = files.next()
-        latest, size, n = max(latest, status.getModificationTime()), size + status.getLen(), n + 1
-    return latest, size, n
-
-
-def _complete_copy(spark: SparkSession, root: str, stamp: str) -> str:
-    """The path of a finished copy of this landed snapshot below root, or None."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{stamp}-*", "rows", "_SUCCESS"))
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return found[0].getPath().getParent().toString() if found else None
+    """The files of a landed table with their sizes and modification times, which tell one landing from the next."""
+    return tuple(sorted(file_stamps(spark, os.path.join(data_dir, f"{name}.parquet")).items()))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows of a data folder, cleaned once per landed snapshot.
-
-    The first call cleans the landed rows and writes them as Parquet; later calls
-    read that typed table, so the marts, reports and checks that all start from
-    silver scan only the columns they use (with filters pushed to the reader)
-    instead of each re-parsing the raw text and re-joining the item lookup. The copy
-    lies in the folder that spark.retailflow.state.dir names, where later sessions
-    find it too, else under the checkpoint folder of the session. A new landing or
-    another version of this package is cleaned anew.
+    """Silver rows of a data folder, cleaned once per landed file.
+
+    The first call cleans the landed rows and writes them as Parquet; later calls read that typed table, so the marts,
+    reports and checks that all start from silver scan only the columns they use instead of parsing raw text again. After
+    a new landing only its files are cleaned, and missing items are filled again only where the item lookup changed. The
+    copy lies in the folder that spark.retailflow.state.dir names, where later sessions find it too, else under the
+    checkpoint folder of the session.
     """
     key = (spark.sparkContext.applicationId, spark.conf.get(STATE_SETTING, None), os.path.abspath(data_dir))
     root = _COPIES.setdefault(key, state_dir(spark, "silver-copy", data_dir))
-    stamp = "-".join(map(str, (__version__, *landed_stamp(spark, data_dir))))
-    path = _complete_copy(spark, root, stamp)
-    if path is None:
-        # Sessions that clean the same landing at once write a copy each, and either serves.
-        path = os.path.join(root, f"{stamp}-{uuid.uuid4().hex[:8]}", "rows")
-        cleaned(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return silver_rows(spark, current_snapshot(spark, root, os.path.join(data_dir, "pos_transactions.parquet")))
 
 
 def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silver",
@@ -80,7 +58,7 @@ def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silve
     out = output_dir or work_dir(spark, "silver")
     ensure_namespace(spark, namespace)
     full = f"{namespace}.{table}"
-    write_table(cleaned(spark, data_dir), full, os.path.join(out, table))
+    write_table(silver(spark, data_dir), full, os.path.join(out, table))
     rows = verify_load(spark, full)
     log.info("%s holds %d rows", full, rows)
     if report:
@@ -94,9 +72,8 @@ def silver_transform(spark: SparkSession, data_dir: str, namespace: str = "silve
 
 def flagged_clean_export(spark: SparkSession, data_dir: str, output_dir: str = None) -> DataFrame:
     """Cleans with the five missing-value flags kept, exports CSV, and returns the rows."""
-    rows = cleaning.clean_with_flags(landed_transactions(spark, data_dir))
-    out = output_dir or work_dir(spark, "flagged-export")
-    csv_sink(rows, out)
+    rows = written(cleaning.clean_with_flags(landed_transactions(spark, data_dir)), "flagged-rows")
+    csv_sink(rows, output_dir or work_dir(spark, "flagged-export"))
     return rows
 
 

@@ -1,60 +1,38 @@
-"""Reading delivered transaction CSV files with Spark's CSV reader.
-
-A delivery folder holds files whose first line is the eleven-field header
-(possibly after a byte-order mark) and whose lines may end with a carriage
-return. Fields are read as text with an explicit schema, so nothing is
-inferred or converted; a field equal to a standard null token becomes null
-afterwards. The reader splits files across tasks, so folders of any size load
-in parallel. A line that does not hold exactly eleven fields is not loaded: it
-goes to the quarantine with its file name and text.
-
-The reader marks such lines by keeping their text in a malformed-line column.
-Spark reads that column only together with data fields, so the parsed lines
-are written once to the shared checkpoint folder and both the rows and the
-quarantine are read from that copy: the files are parsed a single time and
-any later query (a plain count included) works on either part.
+"""Reading delivered transaction CSV files.
+
+A delivery folder holds files whose first line is the eleven-field header (possibly after a byte-order mark) and whose
+lines may end with a carriage return. Spark's CSV reader drops each file's header and splits large files across tasks,
+but hands every line over whole: lines are taken apart by the same rules as the franchise lines that arrive as a table,
+so a quoted field never runs into the next line. A line without exactly eleven fields is quarantined with its file name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from retailflow.functions.parsing import null_if_token
-from retailflow.schema import BUSINESS_COLUMNS
-from retailflow.session import checkpoint_root
 
-LINE_COLUMN = "_malformed_line"
+from retailflow.sources.franchise_csv import clean_line, loaded_and_quarantined, split_fields
 
-CSV_TEXT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in BUSINESS_COLUMNS]
-    + [T.StructField(LINE_COLUMN, T.StringType(), True)]
-)
+#: A code point that no text may hold, so that the reader finds one field in every line.
+NO_SEPARATOR = "\uffff"
 
 
-def parsed_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every data line of the CSV files under path: fields as read, the text of a line
-    with a wrong field count, and the file name. Written once to the checkpoint folder."""
-    checkpoint_root(spark)
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line) of every line below path but the headers. Lines of white space only count as empty."""
     lines = (
-        spark.read.schema(CSV_TEXT_SCHEMA)
+        spark.read.schema("line string")
         .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", LINE_COLUMN)
+        .option("sep", NO_SEPARATOR)
+        .option("quote", "")
+        .option("lineSep", "\n")
         .csv(path)
-        .select(*CSV_TEXT_SCHEMA.fieldNames(), F.col("_metadata.file_name").alias("source_file"))
+        .select(F.col("_metadata.file_name").alias("file_name"), "line")
     )
-    return lines.checkpoint(eager=True)
+    return split_fields(lines.withColumn("line", clean_line()))
 
 
 def read_csv_deliveries(spark: SparkSession, path: str):
     """(rows, quarantined lines) of every CSV file under path.
 
     rows: the eleven business columns as text plus source_file, the file name.
-    quarantined lines: file_name and line_text of lines with a wrong field count.
+    quarantined lines: file_name, line_text and field_count of lines with a wrong field count.
     """
-    lines = parsed_csv_lines(spark, path)
-    malformed = F.col(LINE_COLUMN).isNotNull()
-    rows = lines.where(~malformed).select(*[null_if_token(c).alias(c) for c in BUSINESS_COLUMNS], "source_file")
-    bad = lines.where(malformed).select(F.col("source_file").alias("file_name"), F.col(LINE_COLUMN).alias("line_text"))
-    return rows, bad
+    return loaded_and_quarantined(delivered_lines(spark, path))
