@@ -60,24 +60,27 @@ def product_performance(silver: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trends(silver: DataFrame, keys=()) -> DataFrame:
-    """Monthly revenue, orders, units and customers with the previous present month's
-    revenue and the growth percentage, per series in keys."""
-    keys = list(keys)
+def monthly_totals(silver: DataFrame, keys=()) -> DataFrame:
+    """Monthly revenue, orders, units and customers, per series in keys."""
     month = F.date_trunc("month", F.col("transaction_date"))
-    monthly = silver.groupBy(*keys, month.alias("_month")).agg(
+    return silver.groupBy(*keys, month.alias("_month")).agg(
         _revenue().alias("revenue"),
         _orders().alias("order_count"),
         _quantity().alias("quantity_sold"),
         _customers().alias("unique_customers"),
-    )
-    monthly = monthly.withColumns(
+    ).withColumns(
         {
             "year": F.year("_month").cast("bigint"),
             "month_number": F.month("_month").cast("bigint"),
         }
-    ).withColumn("month_name", month_abbrev("month_number"))
-    with_prev = previous_period(monthly, "revenue", ["_month"], keys, "prev_month_revenue")
+    ).drop("_month")
+
+
+def monthly_growth(totals: DataFrame, keys=()) -> DataFrame:
+    """Monthly totals with the previous present month's revenue and the growth percentage, per series in keys."""
+    keys = list(keys)
+    named = totals.withColumn("month_name", month_abbrev("month_number"))
+    with_prev = previous_period(named, "revenue", ["year", "month_number"], keys, "prev_month_revenue")
     with_growth = with_prev.withColumn("growth_pct", period_growth("revenue", "prev_month_revenue"))
     return with_growth.select(
         *keys,
@@ -93,6 +96,12 @@ def monthly_trends(silver: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def monthly_trends(silver: DataFrame, keys=()) -> DataFrame:
+    """Monthly revenue, orders, units and customers with the previous present month's
+    revenue and the growth percentage, per series in keys."""
+    return monthly_growth(monthly_totals(silver, keys), keys)
+
+
 def payment_analysis(silver: DataFrame) -> DataFrame:
     """Orders, revenue, mean transaction value and units per payment method."""
     return silver.groupBy("payment_method").agg(
@@ -167,16 +176,8 @@ def daily_mix_ratios(silver: DataFrame, keys=()) -> DataFrame:
     return silver.groupBy(*keys, _day().alias("date")).agg(*_mix_ratio_aggs())
 
 
-def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0), rolling_places=2) -> DataFrame:
-    """The daily feature table, one row per present day (per series in keys).
-
-    One grouped aggregation gives the daily measures and mix ratios; calendar
-    parts are projections; lags and the rolling mean count present rows, not
-    calendar days. rolling_frame (-6, 0) includes the current day and is rounded
-    to rolling_places; (-7, -1) with rolling_places None gives the leak-free
-    variant, the plain mean of up to seven earlier days.
-    """
-    keys = list(keys)
+def daily_measures(silver: DataFrame, keys=()) -> DataFrame:
+    """Each day's measures, mix ratios and calendar parts, per series in keys: the features that need no other day."""
     daily = silver.groupBy(*keys, _day().alias("date")).agg(
         _revenue().alias("daily_revenue"),
         _orders().alias("daily_order_count"),
@@ -189,7 +190,7 @@ def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0), rolling_place
         *_mix_ratio_aggs(),
     )
     d = F.col("date")
-    daily = daily.withColumns(
+    return daily.withColumns(
         {
             "year": F.year(d).cast("bigint"),
             "month": F.month(d).cast("bigint"),
@@ -198,8 +199,21 @@ def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0), rolling_place
             "weekend_flag": weekend_flag(d),
         }
     )
-    lagged = lag_features(daily, "daily_revenue", (1, 7), ["date"], keys)
-    return rolling_average(lagged, "daily_revenue", ["date"], keys, "rolling_avg_7", rolling_frame, rolling_places)
+
+
+def earlier_days(daily: DataFrame, keys=(), rolling_frame=(-6, 0), rolling_places=2) -> DataFrame:
+    """Adds lags and the rolling mean of revenue, which count present rows, not calendar days."""
+    lagged = lag_features(daily, "daily_revenue", (1, 7), ["date"], list(keys))
+    return rolling_average(lagged, "daily_revenue", ["date"], list(keys), "rolling_avg_7", rolling_frame, rolling_places)
+
+
+def ml_features(silver: DataFrame, keys=(), rolling_frame=(-6, 0), rolling_places=2) -> DataFrame:
+    """The daily feature table, one row per present day (per series in keys).
+
+    rolling_frame (-6, 0) includes the current day and is rounded to rolling_places; (-7, -1) with rolling_places
+    None gives the leak-free variant, the plain mean of up to seven earlier days.
+    """
+    return earlier_days(daily_measures(silver, keys), keys, rolling_frame, rolling_places)
 
 
 MART_BUILDERS = {

@@ -62,13 +62,12 @@ def add_landing(spark: SparkSession, root: str, landed: DataFrame, files: dict,
     landing = f"landing-{uuid.uuid4().hex[:12]}"
     _written.add(landing)
     path = f"{root}/{landing}"
-    repaired = cleaning.repaired_rows(landed)
+    # Landed files may have few row groups. Dealing their rows out before they are parsed spreads the parsing and what is written.
+    repaired = cleaning.repaired_rows(landed.repartition("transaction_id"))
     part = (F.when(~cleaning.usable(repaired), "dropped").when(F.col("item").isNull() & F.col("category").isNotNull(), "fillable")
             .otherwise("settled"))
     typed = repaired.withColumn("part", part).transform(cleaning.finalize_quantity).select(*SILVER_COLUMNS, "part")
-    # Rows of a day lie in few files, so daily totals are nearly complete before they are shuffled.
-    day = [F.to_date("transaction_date"), F.pmod(F.hash("transaction_id"), F.lit(16))]
-    rows = _write(typed.repartition(*day), f"{path}/rows", "part")
+    rows = _write(typed, f"{path}/rows", "part")
 
     prices, lookup = f"{path}/prices", f"{path}/lookup"
     cleaning.first_items(_read(spark, list(rows.values()))).write.parquet(prices)
