@@ -5,7 +5,9 @@ For the partition of size u, a document is seen as overlapping windows of 2u
 shingles, so every passage as long as such an item lies whole in one window, and
 an item contained there has a Jaccard similarity with the window that is bounded
 from below. A window and an item that agree in any of their minimum hashes are
-then verified by exact containment of the item's shingles in the document.
+then verified by exact containment of the item's shingles in the document. Items
+too short to miss a shingle are looked up by one of them, and items shorter than a
+shingle as a whole.
 """
 
 import numpy as np
@@ -29,13 +31,20 @@ class ItemIndex:
         self.minhash = words.MinHash(HASHES, seed=11)
         hashes, bounds = words.word_hashes(pa.array(texts, pa.string()), words.PLAIN)
         shingles, ends = words.shingle_hashes(hashes, bounds, shingle_words)
+        self.phrases = self._short_items(ids, hashes, bounds)
         long_enough = np.flatnonzero(np.diff(bounds) >= shingle_words)
         self.ids = [ids[k] for k in long_enough]
         self.sets = [np.unique(shingles[ends[k]: ends[k + 1]]) for k in long_enough]
-        sizes = np.array([ends[k + 1] - ends[k] for k in long_enough], np.int64)
-        levels = np.maximum(3, np.ceil(np.log2(np.maximum(sizes, 1)))).astype(int)
+        sizes = np.array([len(s) for s in self.sets], np.int64)
+        # An item of which no shingle may be missing is looked up by one of them, exactly.
+        whole = np.flatnonzero(np.ceil(threshold * sizes) == sizes)
+        firsts = np.array([self.sets[k][0] for k in whole], np.uint64)
+        order = np.argsort(firsts, kind="stable")
+        self.exact = firsts[order], whole[order]
+        levels = np.maximum(3, np.ceil(np.log2(np.maximum([ends[k + 1] - ends[k] for k in long_enough], 1)))).astype(int)
+        levels[whole] = 0
         self.levels = {}
-        for level in np.unique(levels).tolist():
+        for level in np.unique(levels[levels > 0]).tolist():
             at = np.flatnonzero(levels == level)
             sets = [self.sets[k] for k in at]
             starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])[:-1]
@@ -48,6 +57,36 @@ class ItemIndex:
                 bands.append((seen, signs[order, j], at[order]))
             self.levels[1 << level] = bands
 
+    def _short_items(self, ids, hashes, bounds):
+        """Items with fewer words than a shingle, by their number of words: sorted phrase hashes and ids."""
+        sizes, phrases = np.diff(bounds), {}
+        for size in range(1, self.shingle_words):
+            own = np.flatnonzero(sizes == size)
+            if len(own):
+                runs, ends = words.shingle_hashes(hashes, bounds, size)
+                found = runs[ends[own]]
+                order = np.argsort(found, kind="stable")
+                phrases[size] = found[order], [ids[k] for k in own[order]]
+        return phrases
+
+    @staticmethod
+    def _matches(wanted, values):
+        """(position in values, position in wanted) of all equal pairs; wanted is sorted."""
+        low, high = np.searchsorted(wanted, values), np.searchsorted(wanted, values, side="right")
+        return [(at, k) for at in np.flatnonzero(high > low).tolist() for k in range(low[at], high[at])]
+
+    def _contained_phrases(self, hashes, bounds):
+        """(text row, item, 1.0, first word) for every short item that stands in a text word for word."""
+        sizes = np.diff(bounds)
+        for size, (wanted, ids) in self.phrases.items():
+            runs, ends = words.shingle_hashes(hashes, bounds, size)
+            first = {}
+            for at, k in self._matches(wanted, runs):
+                row = int(np.searchsorted(ends, at, side="right")) - 1
+                if sizes[row] >= size:
+                    first.setdefault((row, k), at - int(ends[row]))
+            yield from ((row, ids[k], 1.0, word) for (row, k), word in first.items())
+
     def search(self, texts: pa.Array):
         """(text row, item, share of its shingles found, first word) for every item contained in a text."""
         hashes, bounds = words.word_hashes(texts, words.PLAIN)
@@ -61,7 +100,8 @@ class ItemIndex:
             row = np.repeat(np.arange(len(counts)), blocks)
             starts = ends[row] + (np.arange(first[-1]) - first[row]) * span
             layout[span] = starts, row
-        pairs = set()
+        firsts, whole = self.exact
+        pairs = {(int(np.searchsorted(ends, at, side="right")) - 1, int(whole[k])) for at, k in self._matches(firsts, shingles)}
         for j in range(HASHES if len(shingles) else 0):
             values = short * self.minhash.factors[j] + self.minhash.shifts[j]
             for span, bands in self.levels.items():
@@ -74,7 +114,7 @@ class ItemIndex:
                 for w in np.flatnonzero(seen[windows & 0xFFFF]).tolist():
                     a, b = np.searchsorted(sorted_values, windows[w]), np.searchsorted(sorted_values, windows[w], "right")
                     pairs.update((int(row[w]), int(k)) for k in items[a:b])
-        found = []
+        found = list(self._contained_phrases(hashes, bounds))
         for row, item in sorted(pairs):
             own = shingles[ends[row]: ends[row + 1]]
             at = np.flatnonzero(np.isin(own, self.sets[item]))
@@ -115,7 +155,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     Returns `id_col`, `item_id`, containment (share found) and first_word (position
     of the first shared shingle). Words are runs of ASCII letters, digits and any
     non-ASCII characters, A-Z in lower case. Items of fewer than `shingle_words` words have
-    no shingle and are not searched for. Null or empty texts contain nothing and
+    no shingle and must stand in the document word for word. Null or empty texts contain nothing and
     match nothing, documents without an id are reported with a null id, and
     repeated rows are reported once each; other columns are ignored.
 

@@ -57,17 +57,19 @@ def _counter(batches):
 
 
 class LanguageModel:
-    """Log-probabilities of n-gram buckets (languages x BUCKETS) and the languages' log-priors."""
+    """Log-probabilities of n-gram buckets (languages x BUCKETS) and the languages' log-priors.
+
+    Each entry of counts has a language, one or many buckets and their counts; bucket -1 counts documents.
+    """
 
     def __init__(self, counts, smoothing: float = 0.5):
         self.languages = sorted({row["lang"] for row in counts})
         code = {name: k for k, name in enumerate(self.languages)}
         ngrams, docs = np.full((BUCKETS, len(code)), smoothing), np.ones(len(code))
         for row in counts:
-            if row["bucket"] < 0:
-                docs[code[row["lang"]]] = row["n"]
-            else:
-                ngrams[row["bucket"], code[row["lang"]]] += row["n"]
+            bucket, n = np.atleast_1d(row["bucket"]), np.atleast_1d(row["n"])
+            docs[code[row["lang"]]] = n[bucket < 0].sum() or 1
+            ngrams[bucket[bucket >= 0], code[row["lang"]]] += n[bucket >= 0]
         self.weights = np.log(ngrams / ngrams.sum(axis=0)).astype(np.float32).T.copy()
         self.priors = np.log(docs / docs.sum())
 
@@ -92,11 +94,14 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     """Learns from every row of docs that has a text and a language.
 
     Tasks count n-grams into a fixed number of buckets and Spark adds the counts up, so the model's
-    size depends on the number of languages only.
+    size depends on the number of languages only. The driver gets one packed row per language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = labelled.mapInArrow(_counter, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    return LanguageModel(counts.collect())
+    packed = counts.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).toArrow()
+    entries = (column.values for chunk in packed.column("counts").chunks for column in chunk)
+    return LanguageModel([{"lang": lang, "bucket": own.field("bucket").to_numpy(), "n": own.field("n").to_numpy()}
+                          for lang, own in zip(packed.column("lang").to_pylist(), entries)])
 
 
 def _predictor(model):

@@ -3,9 +3,12 @@
 Two consecutive words of a document that also stand in a template vote for the
 diagonal on which the template would begin. A diagonal with all votes of a phrase
 is an exact place of it. Diagonals close to each other are one passage with words
-added or left out, however short its pieces are; it counts as a notice if it covers most of the template.
+added or left out, however short its pieces are; it counts as a notice if it covers
+most of the template in the template's order.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ PHRASES = (
     ("all rights reserved", "reserved"),
 )
 
-#: Openings of common license notices, of at most 64 words each: text and label.
+#: Openings of common license notices: text and label.
 NOTICES = (
     ("Licensed under the Apache License, Version 2.0", "apache-2.0"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -33,6 +36,7 @@ NOTICES = (
 )
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x80-\U0010FFFF]+"
 
 
 def words_of(text: Column) -> Column:
@@ -44,16 +48,24 @@ def _pair(words: Column, at: Column) -> Column:
     return F.xxhash64(F.lower(F.get(words, at)), F.lower(F.get(words, at + 1)))
 
 
+def _single(words: Column, at: Column) -> Column:
+    return F.xxhash64(F.lower(F.get(words, at)))
+
+
 def templates(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """(pair, label, exact, pairs, at): every word pair of the templates, and one entry that each document matches."""
+    """(pair, label, exact, pairs, at): every word pair of the templates, and one entry that each document matches.
+
+    A template of one word has that word in place of a pair.
+    """
     texts = F.explode(F.array(*[F.struct(F.lit(t).alias("text"), F.lit(label).alias("label"), F.lit(exact).alias("exact"))
                                 for group, exact in ((phrases, True), (notices, False)) for t, label in group])).alias("t")
-    rows = (spark.range(1).select(texts).select("t.*").withColumn("words", words_of(F.col("text")))
-            .withColumn("pairs", F.size("words") - 1)
+    rows = (spark.range(1).select(texts).select("t.*").withColumn("words", words_of(F.col("text"))).filter("size(words) > 0")
+            .withColumn("pairs", F.greatest(F.size("words") - 1, F.lit(1)))
             .select("label", "exact", "pairs", "words", F.explode(F.sequence(F.lit(0), F.col("pairs") - 1)).alias("at")))
+    unit = F.when(F.size("words") == 1, _single(F.col("words"), F.col("at"))).otherwise(_pair(F.col("words"), F.col("at")))
     everyone = spark.range(1).select(F.lit(0).cast("long").alias("pair"), F.lit(None).cast("string").alias("label"),
                                      F.lit(False).alias("exact"), F.lit(1).alias("pairs"), F.lit(0).alias("at"))
-    return rows.select(_pair(F.col("words"), F.col("at")).alias("pair"), "label", "exact", "pairs", "at").union(everyone)
+    return rows.select(unit.alias("pair"), "label", "exact", "pairs", "at").union(everyone)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases=PHRASES, notices=NOTICES,
@@ -64,34 +76,41 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first_word and last_word (smallest and largest start of such a place, words
     counted from 0), base_labels and labels (distinct, sorted, comma-joined; labels also
     names notices) and score (largest share of a template found). A notice counts from
-    `coverage` of its word pairs on, with at most `max_shift` words added or left out
-    between its parts.
+    `coverage` of its word pairs on, in order, with at most `max_shift` words added or
+    left out between its parts. Templates may have any length.
 
     Letters A-Z match in either case. A null, empty or wordless text has no words and
     no labels. Rows are told apart by position, so null and repeated ids keep a row each;
-    other columns are ignored. Votes are summed before their shuffle, and only votes are
-    shuffled, never texts; the templates are broadcast, as their size is fixed.
+    other columns are ignored. Only votes are shuffled, never texts; the templates are broadcast, as
+    their size is fixed.
     """
     spark = docs.sparkSession
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
             .withColumn("n_words", F.size("words")))
     at = F.col("position")
-    pairs = rows.select("row", "id", "n_words", "words", F.explode(F.sequence(F.lit(0), F.col("n_words"))).alias("position")).select(
-        "row", "id", "n_words", "position",
-        F.when(at == F.col("n_words"), F.lit(0).cast("long")).otherwise(_pair(F.col("words"), at)).alias("pair"))
-    votes = (pairs.join(F.broadcast(templates(spark, phrases, notices)), "pair")
-             .withColumn("start", at - F.col("at"))
-             .groupBy("row", "id", "n_words", "label", "exact", "pairs", "start")
-             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("found")))
-    pieces = votes.filter(~F.col("exact") | (F.bit_count("found") == F.col("pairs")))
-    template = Window.partitionBy("row", "label", "exact").orderBy("start")
-    apart = F.col("exact") | F.lag("start").over(template).isNull() | (F.col("start") - F.lag("start").over(template) > max_shift)
-    passages = (pieces.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(template))
-                .groupBy("row", "id", "n_words", "label", "exact", "pairs", "passage")
-                .agg(F.bit_count(F.bit_or("found")).alias("votes"), F.min("start").alias("start"))
+    unit = _pair(F.col("words"), at)
+    if any(len(re.findall(WORD, text)) == 1 for text, _ in (*phrases, *notices)):
+        # Single words vote as well, but only if a template has no pair.
+        unit = F.explode(F.array(unit, _single(F.col("words"), at)))
+    else:
+        unit = F.explode(F.array(unit))
+    positions = rows.select("row", "id", "n_words", "words", F.explode(F.sequence(F.lit(0), F.col("n_words") - 1)).alias("position"))
+    pairs = (positions.filter("n_words > 0").select("row", "id", "n_words", "position", unit.alias("pair"))
+             .union(rows.select("row", "id", "n_words", F.lit(0), F.lit(0).cast("long"))))
+    group = ["row", "id", "n_words", "label", "exact", "pairs"]
+    votes = pairs.join(F.broadcast(templates(spark, phrases, notices)), "pair").select(*group, "at", (at - F.col("at")).alias("start"))
+    template = Window.partitionBy("row", "label", "exact", "pairs").orderBy("start", "at")
+    shift = F.col("start") - F.lag("start").over(template)
+    apart = shift.isNull() | (shift > F.when(F.col("exact"), 0).otherwise(max_shift))
+    # The template positions of a passage in the order of the document; each counts if it lies behind all before it.
+    places = F.transform(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("at")).alias("word"), "at"))), lambda v: v["at"])
+    in_order = F.aggregate(places, F.struct(F.lit(-1).alias("last"), F.lit(0).alias("n")), lambda held, own: F.struct(
+        F.greatest(held["last"], own).alias("last"), (held["n"] + (own > held["last"]).cast("int")).alias("n")), lambda held: held["n"])
+    passages = (votes.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(template))
+                .groupBy(*group, "passage").agg(in_order.alias("votes"), F.min("start").alias("start"))
                 .withColumn("share", F.col("votes") / F.col("pairs"))
-                # A single vote far from all others is chance: common word pairs stand anywhere.
-                .filter((F.col("votes") > 1) | (F.col("share") >= coverage)))
+                # A phrase counts whole only. A single vote far from all others is chance: common word pairs stand anywhere.
+                .filter(F.when(F.col("exact"), F.col("share") == 1).otherwise((F.col("votes") > 1) | (F.col("share") >= coverage))))
     base = F.col("exact")
     named = F.when(F.col("share") >= coverage, F.col("label"))
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")

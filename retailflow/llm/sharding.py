@@ -40,10 +40,11 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     no bytes. No rows give no rows.
     """
     work = Workspace(docs.sparkSession, "shards")
-    rows = docs.drop("shard", "slot").withColumn("_size", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1)
-    order = [F.col(id_col), F.xxhash64(text_col)]
+    # Documents travel as one column, so their own columns may have any names.
+    rows = docs.select(F.struct("*").alias("doc"), (F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1).alias("_size"))
+    order = [F.col("doc")[id_col], F.xxhash64(F.col("doc")[text_col])]
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
     ordered = work.save(rows.mapInArrow(_running, types + ", _part int, _row long, _before long"), "ordered")
 
     parts = ordered.groupBy("_part").agg(F.sum("_size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
@@ -59,7 +60,7 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("_place", F.col("_rows_before") + F.col("_row")))
     firsts = work.save(placed.groupBy("shard").agg(F.min("_place").alias("_first")), "firsts")
     return (placed.join(firsts, "shard").withColumn("slot", F.col("_place") - F.col("_first"))
-            .select(*[c for c in rows.columns if c != "_size"], "shard", "slot"))
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -21,6 +21,8 @@ from retailflow.llm.storage import Workspace, input_table
 MAGIC = b"\x1f\x8b\x08"
 _READ = 1 << 20
 FILE_BYTES = 64 << 20
+#: Ranges are read by one task each, or by this many tasks a core if there are more.
+TASKS_PER_CORE = 16
 
 
 def _open_folder(folder: str):
@@ -177,7 +179,10 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = 8 << 20)
     starts = F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))
     spans = archives.select("name", F.explode(starts).alias("start"), "bytes")
     spans = spans.select("name", "start", F.least(F.col("start") + split_bytes, F.col("bytes")).alias("end"))
-    return spans.repartition("name", "start").mapInArrow(
+    # The list of ranges is tiny, so adaptive execution would read them all in one task, were their number of tasks not set.
+    ranges = archives.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    tasks = min(int(ranges), TASKS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism)
+    return spans.repartition(tasks).mapInArrow(
         _reader(folder), "page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -8,6 +8,8 @@ import zlib
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from retailflow.llm import pieces, sharding, token_counts, warc
 
 TEXTS = ["", " ", "Hello  world", "x\ny\té ▁ñ 😀", "snake_case_(x)_{1}", "The 'quick' brown's fox", "ab" * 30000, None]
@@ -36,6 +38,27 @@ def test_shards_are_contiguous_and_balanced(spark):
         assert own == list(range(len(own)))
 
 
+def test_shards_equal_plain_sums_whatever_the_columns_are_called(spark):
+    rng = random.Random(4)
+    rows = [(k, "t" * rng.choice([0, 3, 50, 900]), k, "a", "b", "c") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _part long, _size string, _row string, Slot string")
+    placed = sharding.balanced_shards(docs, shards=5)
+    assert placed.columns == ["doc_id", "text", "_part", "_size", "_row", "shard", "slot"]
+    total, before, want = sum(len(r[1]) + 1 for r in rows), 0, []
+    for r in rows:
+        want.append((*r[:5], min(4, int((before + (len(r[1]) + 1) / 2) * 5 // total))))
+        before += len(r[1]) + 1
+    assert sorted(tuple(r)[:6] for r in placed.collect()) == want
+
+
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    rows = [(k, f"page {k} " * 500) for k in range(400)]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, html string"), f"{scratch}/warc-many")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    read = warc.read_archives(archives, f"{scratch}/warc-many", 1000).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in read) == list(range(400)) and len({r.task for r in read}) > 4
+
+
 def test_written_shards_hold_all_rows(spark, scratch):
     docs = spark.createDataFrame([(k, "t" * k) for k in range(50)], "doc_id long, text string")
     sharding.write_shards(sharding.balanced_shards(docs, shards=3), f"{scratch}/shards")

@@ -91,6 +91,46 @@ def test_notices_with_changed_words(spark):
     assert got[1].score == 1 and 0.8 <= got[2].score < 1 and got[1].base_labels == ""
 
 
+def test_long_notices_and_single_words(spark):
+    rng = random.Random(9)
+    notice = [f"n{k}" for k in range(150)]
+    shuffled = [w for k in rng.sample(range(50), 50) for w in notice[3 * k: 3 * k + 3]]
+    texts = [(1, " ".join(["x"] * 5 + notice)), (2, " ".join(notice[:60] + ["new"] + notice[60:])), (3, " ".join(notice[:100])),
+             (4, "WTFPL, really"), (5, " ".join(shuffled)), (6, "the wtfpl or wtfpl")]
+    got = {r.doc_id: r for r in licenses.scan_licenses(
+        spark.createDataFrame(texts, "doc_id long, text string"), phrases=[("wtfpl", "wtfpl")], notices=[(" ".join(notice), "long")]).collect()}
+    assert [got[k].labels for k in range(1, 7)] == ["long", "long", "", "wtfpl", "", "wtfpl"]
+    assert (got[1].score, got[6].n_base, got[6].first_word, got[6].last_word) == (1.0, 2, 1, 3)
+
+
+def test_short_items_are_always_found(spark):
+    rng = random.Random(12)
+    items = [(k, " ".join(words(rng, k % 6 + 1, "abcdefghijklmnop"))) for k in range(1500)]
+    docs = [(k, " ".join([*words(rng, rng.choice([0, 40, 400]), "qrstuvwxyz"), text, *words(rng, 30, "qrstuvwxyz")])) for k, text in items]
+    found = decontamination.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): r for r in found.collect()}
+    assert all((k, k) in found for k, _ in items)
+    texts = dict(docs)
+    assert all(f" {dict(items)[i]} " in f" {texts[d]} " for d, i in found)
+    assert all(texts[d].split()[r.first_word] == dict(items)[i].split()[0] for (d, i), r in found.items())
+
+
+def test_language_scores_equal_plain_bayes(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "ORDERS", 1)
+    rows = [(1, "aab", "x"), (2, "bbbc", "y"), (3, "", "y"), (4, "b", None)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    counts, docs = {"x": Counter("aab"), "y": Counter("bbbc")}, {"x": 1, "y": 2}
+    for text in ["abc", "bb", "a"]:
+        weight = {}
+        for lang, own in counts.items():
+            total = sum(own.values()) + 0.5 * language_id.BUCKETS
+            weight[lang] = docs[lang] / 3 * math.prod((own[c] + 0.5) / total for c in text)
+        best = max(weight, key=weight.get)
+        names, scores = model.predict([text])
+        assert names == [best] and scores[0] == pytest.approx(weight[best] / sum(weight.values()), rel=1e-4)
+
+
 def test_notice_in_short_pieces(spark):
     notice = dict((label, text) for text, label in licenses.NOTICES)["mit"].split()
     for at in (21, 14, 7):
