@@ -23,19 +23,20 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by a written number, as ids may be null or repeated.
     """
     share_package(spark)
-    rows = Workspace(spark, "repeats").save(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    classes = text_join.jaccard_join(rows, id_col="row").join(rows.select("row", "doc_id"), "row")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows = Workspace(spark, "repeats").save(numbered, "rows")
+    classes = text_join.jaccard_join(rows.select("row", "doc.text"), id_col="row").join(rows.select("row", "doc.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    return rows.join(classes.groupBy("class_id").agg(first).select("first.row"), "row", "left_semi").select(*docs.columns)
+    return rows.join(classes.groupBy("class_id").agg(first).select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
+    """Drops documents that contain a benchmark item; null and empty texts contain none."""
     return decontamination.without_contained_items(docs, input_table(spark, data_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' SentencePiece ids, each decoded again and compared with its text."""
+    """The documents' SentencePiece ids, each decoded again and compared with its text; null and empty texts have none."""
     share_package(spark)
     return pieces.encode_documents(docs, pieces.load_pieces(pieces.default_model()))
 
