@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from retailflow.llm.vector_join import _search_plan, cosine_join
+from retailflow.llm.vector_join import _search_plan, audited_recall, cosine_join
 
 
 def brute(rows, threshold=0.93):
@@ -81,3 +81,23 @@ def test_each_label_gets_a_search_by_its_own_size(spark):
     rows = [(k, 0 if k < 20_000 else k, rng.standard_normal(16).tobytes()) for k in range(20_500)]
     plan = _search_plan(spark.createDataFrame(rows, "node long, group long, unit binary"), 0.93, 0.99).collect()
     assert [r.group for r in plan] == [0] and plan[0].bits >= 4
+
+
+def test_audit_weighs_each_vector_alike(spark):
+    # A bunch of 50 whose links are all joined, and ten lone pairs of which none is.
+    rng = np.random.default_rng(8)
+    centre = np.eye(24)[0]
+    x = [close_to(centre, 0.9999, rng) for _ in range(50)]
+    for k in range(1, 11):
+        x += [np.eye(24)[k], close_to(np.eye(24)[k], 0.95, rng)]
+    rows = [(0, k, 0 if k < 50 else k, v.tobytes()) for k, v in enumerate(x)]
+    placed = spark.createDataFrame(rows, "group long, node long, component long, unit binary")
+    assert audited_recall(placed, 0.93) == pytest.approx(50 / 70)
+    assert audited_recall(placed.filter("node % 2 = 0 and node >= 50"), 0.93) == 1
+
+
+def test_a_search_that_misses_its_target_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("retailflow.llm.vector_join.MOST_STARTS", 1)
+    monkeypatch.setattr("retailflow.llm.vector_join.audited_recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="0.500 of the links"):
+        cosine_join(spark.createDataFrame([(1, 0, [1.0, 0.0]), (2, 0, [1.0, 0.1])], "vec_id long, label int, embedding array<double>"))
