@@ -1,12 +1,13 @@
 """Scoring texts with a log-bilinear language model and a unigram baseline.
 
-Spark counts every word and every pair of frequent words over all training texts.
-From the pair counts, a log-bilinear model learns by noise-contrastive estimation:
-the next word's log-probability is the product of a vector of the word before and one of
-the word itself, plus a bias. The model covers the most frequent words, the end of a text,
-and all rarer words as one class, inside which a word counts by its frequency.
+Spark counts every word over all training texts. A log-bilinear model learns from their word pairs by noise-contrastive
+estimation: the next word's log-probability is the product of a vector of the word before and one of the word itself, plus
+a bias. Every task trains on its own texts and Spark averages the vectors between rounds. The model covers the most
+frequent words, more of them the larger the corpus, the end of a text, and all rarer words as one class, inside which a
+word counts by its frequency.
 """
 
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -18,8 +19,16 @@ from retailflow.llm import words
 from retailflow.llm.language_id import fold
 from retailflow.llm.storage import Workspace, input_table
 
-#: Words with vectors of their own, and words whose counts every task knows; counts of rarer ones are joined.
-MODEL_WORDS, KNOWN_WORDS = 1000, 200_000
+#: Words whose counts every task knows; counts of rarer ones are joined.
+KNOWN_WORDS = 200_000
+#: The model has vectors for so many words times the square root of the training tokens, of the known words.
+WORDS_PER_ROOT = 4
+#: Numbers in a vector, pairs in a training step, and noise words that a step shares.
+WIDTH, STEP_PAIRS, NOISE = 24, 4096, 128
+#: Squared gradients that every word starts with, so that a word met a few times keeps close to its frequency.
+CAUTION = 10
+#: Rounds, each over a share of the texts, and pairs that are learned from at least, by repeating a small corpus.
+ROUNDS, LEAST_PAIRS = 3, 4_000_000
 #: Distinct words that a task counts before it hands them on.
 HELD_WORDS = 500_000
 END = b""
@@ -55,66 +64,142 @@ def _counter(batches):
     yield rows()
 
 
-def _pair_counter(classes, size: int):
-    """Counts of (class before, class) over all texts; an end stands before the first word."""
-    def count(batches):
-        total = np.zeros(size * size, np.int64)
+@dataclass
+class Bilinear:
+    """Vectors of the word before and of the next word, biases, and (once normalised) the log of each word's total."""
+
+    context: np.ndarray
+    target: np.ndarray
+    bias: np.ndarray
+    #: Squared gradients that each word's vectors and bias have seen; the more, the smaller their next steps.
+    seen: np.ndarray
+    total: np.ndarray = None
+
+    @staticmethod
+    def untrained(frequency: np.ndarray, seed: int = 5):
+        """A model that gives every next word its frequency, but for the noise from which the vectors start."""
+        rng = np.random.default_rng(seed)
+        context, target = (rng.normal(0, 0.1, (len(frequency), WIDTH)).astype(np.float32) for _ in range(2))
+        return Bilinear(context, target, np.log(frequency).astype(np.float32), np.full((3, len(frequency)), CAUTION, np.float32))
+
+    def totals(self, before: np.ndarray) -> np.ndarray:
+        """The log of the summed scores of all next words, for each word before."""
+        out = np.empty(len(before))
+        for k in range(0, len(before), 256):
+            scores = self.context[before[k: k + 256]] @ self.target.T + self.bias
+            most = scores.max(axis=1)
+            out[k: k + 256] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1, dtype=np.float64))
+        return out
+
+    def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Log10-probability of each next word; over all words, the probabilities add up to 1."""
+        products = np.einsum("ij,ij->i", self.context[before], self.target[after])
+        return (products + self.bias[after] - self.total[before]) / np.log(10)
+
+    def learn(self, before, after, noise_log, noisy, rng, rate: float = 0.1) -> None:
+        """One step: tells observed next words from NOISE words drawn by frequency."""
+        other = np.minimum(np.searchsorted(noisy, rng.random(NOISE)), len(noisy) - 1)
+        c, t, o = self.context[before], self.target[after], self.target[other]
+        real = 1 / (1 + np.exp(np.einsum("ij,ij->i", c, t) + self.bias[after] - noise_log[after]))[:, None]
+        false = -1 / (1 + np.exp(-(c @ o.T + self.bias[other] - noise_log[other])))
+        rows = np.concatenate([after, other])
+        changes = [(self.context, before, real * t + false @ o), (self.target, rows, np.concatenate([real * c, false.T @ c])),
+                   (self.bias[:, None], rows, np.concatenate([real, false.sum(axis=0)[:, None]]))]
+        for (values, at, gradient), held in zip(changes, self.seen):
+            order = np.argsort(at, kind="stable")
+            own, firsts = np.unique(at[order], return_index=True)
+            change = np.add.reduceat(gradient[order], firsts, axis=0)
+            held[own] += (change * change).mean(axis=1)
+            values[own] += rate * change / np.sqrt(held[own])[:, None]
+
+
+def _trainer(shared, passes: int):
+    """Arrow function over texts: how far a task has moved the vectors of each word, and how often it met the word."""
+    def train(batches):
+        classes, start, frequency = shared.value
+        model = Bilinear(*(values.copy() for values in (start.context, start.target, start.bias, start.seen)))
+        noise_log, noisy = np.log(NOISE * frequency).astype(np.float32), np.cumsum(frequency)
+        met, rng = np.zeros(len(frequency), np.int64), np.random.default_rng(3)
         for batch in batches:
             for _, texts in words.slices(batch.column(0)):
-                tokens, _ = tokens_of(texts)
-                own = np.fromiter(map(classes.value.get, tokens, repeat(RARE)), np.int64, len(tokens))
+                own = np.fromiter(map(classes.get, tokens_of(texts)[0], repeat(RARE)), np.int64)
                 before = np.concatenate([[STOP], own[:-1]])
-                total += np.bincount(before * size + own, minlength=size * size)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["pair", "n"])
-    return count
+                met += np.bincount(own, minlength=len(met)) + np.bincount(before, minlength=len(met))
+                for _ in range(passes):
+                    order = rng.permutation(len(own))
+                    for k in range(0, len(own), STEP_PAIRS):
+                        step = order[k: k + STEP_PAIRS]
+                        model.learn(before[step], own[step], noise_log, noisy, rng)
+        some = np.flatnonzero(met)
+        values = np.concatenate([model.context - start.context, model.target - start.target, (model.bias - start.bias)[:, None],
+                                 (model.seen - start.seen).T], axis=1)[some]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(met[some]), pa.array([v.tobytes() for v in values], pa.binary())],
+                                         ["word", "met", "vectors"])
+    return train
+
+
+def _averager(size: int):
+    """Arrow function over the moves of some words in all tasks: one move for each word.
+
+    It is the mean, weighed by how often a task met the word, times the root of the number of tasks: moves from one start
+    partly repeat each other and partly add up. What the tasks have seen adds up.
+    """
+    def average(batches):
+        total, met, tasks = np.zeros((size, 2 * WIDTH + 4)), np.zeros(size), np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                at, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+                values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(len(at), -1).copy()
+                values[:, :-3] *= n[:, None]
+                np.add.at(total, at, values)
+                np.add.at(met, at, n)
+                np.add.at(tasks, at, 1)
+        some = np.flatnonzero(met)
+        total[some, :-3] *= (np.sqrt(tasks[some]) / met[some])[:, None]
+        moves = total[some].astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([v.tobytes() for v in moves], pa.binary())], ["word", "vectors"])
+    return average
+
+
+def _totaller(shared):
+    def add_up(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.totals(batch.column(0).to_numpy()))], ["word", "total"])
+    return add_up
 
 
-def train_bilinear(pairs: np.ndarray, counts: np.ndarray, size: int, width: int = 24, noise: int = 128, batch: int = 2048,
-                   steps: int = 800, rate: float = 0.1, seed: int = 5) -> np.ndarray:
-    """Log10-probabilities (size x size) of each class after each other, learned from pair counts.
+def train_bilinear(texts: DataFrame, classes: dict, frequency: np.ndarray, tokens: int, unseen: float = 1.0) -> Bilinear:
+    """The model of a column of texts. Words are numbered by `classes`; frequency has each number's share of the tokens.
 
-    Noise-contrastive estimation tells observed next words from `noise` words drawn by frequency, shared by
-    a batch. Biases begin at the words' log-frequencies, so an untrained model is the unigram one. At the
-    end, products of all vectors are normalised over all classes.
+    New texts hold rare words more often than those that were learned from, as some are seen for the first time: `unseen`
+    says how many times as often.
     """
-    rng = np.random.default_rng(seed)
-    before, after = pairs // size, pairs % size
-    frequency = np.bincount(after, counts, size) + 1.0
-    frequency /= frequency.sum()
-    context = rng.normal(0, 0.1, (size, width)).astype(np.float32)
-    target = rng.normal(0, 0.1, (size, width)).astype(np.float32)
-    bias = np.log(frequency).astype(np.float32)
-    offset = np.log(noise * frequency).astype(np.float32)
-    state = [np.full_like(x, 1e-6) for x in (context, target, bias)]
-    cumulative, noisy = np.cumsum(counts) / max(counts.sum(), 1), np.cumsum(frequency)
-
-    def update(which, values, rows, gradient):
-        total = np.zeros_like(values)
-        np.add.at(total, rows, gradient)
-        state[which] += total * total
-        values += rate * total / np.sqrt(state[which])
-
-    for _ in range(steps if len(pairs) else 0):
-        drawn = np.minimum(np.searchsorted(cumulative, rng.random(batch)), len(pairs) - 1)
-        u, w = before[drawn], after[drawn]
-        other = np.minimum(np.searchsorted(noisy, rng.random(noise)), size - 1)
-        c, t, o = context[u], target[w], target[other]
-        real = 1 / (1 + np.exp((c * t).sum(axis=1) + bias[w] - offset[w]))
-        false = -1 / (1 + np.exp(-(c @ o.T + bias[other] - offset[other])))
-        real, false = real[:, None] / batch, false / batch
-        update(0, context, u, real * t + false @ o)
-        update(1, target, np.concatenate([w, other]), np.concatenate([real * c, false.T @ c]))
-        update(2, bias, np.concatenate([w, other]), np.concatenate([real[:, 0], false.sum(axis=0)]))
-    scores = (context @ target.T + bias).astype(np.float64)
-    scores -= scores.max(axis=1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    spark, model, size = texts.sparkSession, Bilinear.untrained(frequency), len(frequency)
+    passes = -(-LEAST_PAIRS // max(tokens, 1)) if tokens else 0
+    for k in range(ROUNDS if tokens else 0):
+        shared = spark.sparkContext.broadcast((classes, model, frequency))
+        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
+        # The driver holds the model itself: a few numbers for each of at most KNOWN_WORDS words.
+        moves = (part.mapInArrow(_trainer(shared, passes), "word long, met long, vectors binary").repartition("word")
+                 .mapInArrow(_averager(size), "word long, vectors binary").toArrow())
+        if moves.num_rows:
+            at = moves.column("word").to_numpy()
+            values = np.frombuffer(b"".join(moves.column("vectors").to_pylist()), np.float32).reshape(len(at), -1)
+            model.context[at] += values[:, :WIDTH]
+            model.target[at] += values[:, WIDTH: 2 * WIDTH]
+            model.bias[at] += values[:, -4]
+            model.seen[:, at] += values[:, -3:].T
+    model.bias[RARE] += np.log(unseen)
+    totals = spark.range(size).mapInArrow(_totaller(spark.sparkContext.broadcast(model)), "word long, total double").toArrow()
+    model.total = np.empty(size)
+    model.total[totals.column("word").to_numpy()] = totals.column("total").to_numpy()
+    return model
 
 
 def _scorer(shared):
     """Arrow function: (row, id, held_out, text) to sums over known words, and the rare words left to be joined."""
     def score(batches):
-        index, classes, logs, table = shared.value
+        index, classes, logs, bilinear = shared.value
         unknown = len(logs) - 1
         for batch in batches:
             for first, texts in words.slices(batch.column("text")):
@@ -122,7 +207,7 @@ def _scorer(shared):
                 known = np.fromiter(map(index.get, tokens, repeat(unknown)), np.int64, len(tokens))
                 own = classes[known]
                 starts = np.concatenate([[0], np.cumsum(lengths)])
-                model = table[np.concatenate([[STOP], own[:-1]]), own] + np.where(own == RARE, logs[known], 0.0)
+                model = bilinear.log10(np.concatenate([[STOP], own[:-1]]), own) + np.where(own == RARE, logs[known], 0.0)
                 rare = np.flatnonzero(known == unknown)
                 offsets = np.searchsorted(rare, starts).astype(np.int32)
                 part = batch.slice(first, len(texts)).select(["row", "id", "held_out"])
@@ -162,7 +247,8 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     baseline gives a token that occurs c times among the N training tokens of V kinds (c + 1) / (N + V + 1).
 
     Words are counted over all training texts. The counts of the most frequent words, KNOWN_WORDS at most, are
-    broadcast; rarer words are joined with theirs. A null text is empty and has its end only. Rows are told apart by
+    broadcast; rarer words are joined with theirs. The number of words with vectors and of training steps grows with the
+    training texts. A null text is empty and has its end only. Rows are told apart by
     position, so null and repeated ids keep a row each; a null `training` means held out. Without any training
     text all counts are 0. Other columns are ignored, and no rows give no rows.
     """
@@ -177,21 +263,22 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
 
     top = _frequent(counts.filter(F.length("token") > 0), KNOWN_WORDS)
     ends = counts.filter(F.length("token") == 0).agg(F.sum("n")).first()[0] or 0
-    classes = {END: STOP, **{t: k + 2 for k, (t, _) in enumerate(top[:MODEL_WORDS])}}
-    size = len(classes) + 1
-    pairs = (learned.mapInArrow(_pair_counter(spark.sparkContext.broadcast(classes), size), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).orderBy("pair").toPandas())
-    table = train_bilinear(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), size)
+    modelled = top[:int(WORDS_PER_ROOT * n ** 0.5)]
+    classes = {END: STOP, **{t: k + 2 for k, (t, _) in enumerate(modelled)}}
+    covered = ends + sum(c for _, c in modelled)
+    frequency = np.array([n - covered, ends, *(c for _, c in modelled)], np.float64) + 1
+    # The baseline counts every kind of word once more, which is where it has room for new ones.
+    rare_kinds = max(kinds - len(classes), 0)
+    model = train_bilinear(learned, classes, frequency / frequency.sum(), n, 1 + rare_kinds / (n - covered + 1))
 
     # Every known word's log10(c + 1); the last entry, for words that are joined later, adds nothing here.
     index = {END: 0, **{t: k + 1 for k, (t, _) in enumerate(top)}}
     logs = np.log10(np.array([ends, *(c for _, c in top), 0], np.float64) + 1)
     class_of = np.array([STOP, *(classes.get(t, RARE) for t, _ in top), RARE])
-    covered = ends + sum(c for _, c in top[:MODEL_WORDS])
     base_total = np.log10(n + kinds + 1)
-    rare_total = np.log10(n - covered + max(kinds - len(classes), 0) + 1)
+    rare_total = np.log10(n - covered + rare_kinds + 1)
     scored = work.save(rows.mapInArrow(
-        _scorer(spark.sparkContext.broadcast((index, class_of, logs, table))),
+        _scorer(spark.sparkContext.broadcast((index, class_of, logs, model))),
         "row long, id long, held_out boolean, n_tokens long, n_joined long, base double, model double, n_rare long, rare array<binary>"), "scored")
     joined = (scored.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count(F.lit(1)).alias("times"))
               .join(counts, "token").groupBy("row")

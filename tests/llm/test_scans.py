@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,7 +144,8 @@ def test_notice_in_short_pieces(spark):
 @pytest.mark.parametrize("known", [200_000, 20])
 def test_baseline_equals_plain_counts_and_the_model_beats_it(spark, monkeypatch, known):
     monkeypatch.setattr(language_model, "KNOWN_WORDS", known)
-    monkeypatch.setattr(language_model, "MODEL_WORDS", 15)
+    monkeypatch.setattr(language_model, "WORDS_PER_ROOT", 0.15)
+    monkeypatch.setattr(language_model, "LEAST_PAIRS", 400_000)
     rng = random.Random(2)
     follow = {w: [rng.choice("abcdefghij") for _ in range(2)] for w in "abcdefghij"}
     rows = []
@@ -167,6 +169,17 @@ def test_baseline_equals_plain_counts_and_the_model_beats_it(spark, monkeypatch,
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_next_word_probabilities_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_PAIRS", 300_000)
+    texts = spark.createDataFrame([("a b " * 20,), ("b a c",), ("c " * 9,)], "text string")
+    classes = {b"": 1, b"a": 2, b"b": 3, b"c": 4}
+    model = language_model.train_bilinear(texts, classes, np.array([.02, .06, .35, .35, .22]), 55)
+    before, after = np.repeat(np.arange(5), 5), np.tile(np.arange(5), 5)
+    chances = 10 ** model.log10(before, after).reshape(5, 5)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
+    assert chances[2].argmax() == 3 and chances[4].argmax() == 4  # b follows a, and c follows c
+
+
 def test_frequent_words_stop_before_a_frequency_that_too_many_reach(spark):
     counts = spark.createDataFrame([(b"a", 90), (b"c", 7), (b"b", 7), *((b"r%d" % k, 1) for k in range(20))], "token binary, n long")
     assert language_model._frequent(counts, 22) == [(b"a", 90), (b"b", 7), (b"c", 7)]
