@@ -28,7 +28,7 @@ WIDTH, STEP_PAIRS, NOISE = 24, 4096, 128
 #: Squared gradients that every word starts with, so that a word met a few times keeps close to its frequency.
 CAUTION = 10
 #: Rounds, each over a share of the texts, and pairs that are learned from at least, by repeating a small corpus.
-ROUNDS, LEAST_PAIRS = 3, 4_000_000
+ROUNDS, LEAST_PAIRS = 2, 4_000_000
 #: Distinct words that a task counts before it hands them on.
 HELD_WORDS = 500_000
 END = b""
@@ -114,7 +114,10 @@ class Bilinear:
 
 
 def _trainer(shared, passes: int):
-    """Arrow function over texts: how far a task has moved the vectors of each word, and how often it met the word."""
+    """Arrow function over texts: how far a task has moved the vectors of each word, and how often it met the word.
+
+    Moves travel in half precision, and squared gradients as their roots, which fit into it.
+    """
     def train(batches):
         classes, start, frequency = shared.value
         model = Bilinear(*(values.copy() for values in (start.context, start.target, start.bias, start.seen)))
@@ -124,7 +127,7 @@ def _trainer(shared, passes: int):
             for _, texts in words.slices(batch.column(0)):
                 own = np.fromiter(map(classes.get, tokens_of(texts)[0], repeat(RARE)), np.int64)
                 before = np.concatenate([[STOP], own[:-1]])
-                met += np.bincount(own, minlength=len(met)) + np.bincount(before, minlength=len(met))
+                met += passes * (np.bincount(own, minlength=len(met)) + np.bincount(before, minlength=len(met)))
                 for _ in range(passes):
                     order = rng.permutation(len(own))
                     for k in range(0, len(own), STEP_PAIRS):
@@ -132,7 +135,7 @@ def _trainer(shared, passes: int):
                         model.learn(before[step], own[step], noise_log, noisy, rng)
         some = np.flatnonzero(met)
         values = np.concatenate([model.context - start.context, model.target - start.target, (model.bias - start.bias)[:, None],
-                                 (model.seen - start.seen).T], axis=1)[some]
+                                 np.sqrt(model.seen - start.seen).T], axis=1)[some].astype(np.float16)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(met[some]), pa.array([v.tobytes() for v in values], pa.binary())],
                                          ["word", "met", "vectors"])
     return train
@@ -141,22 +144,22 @@ def _trainer(shared, passes: int):
 def _averager(size: int):
     """Arrow function over the moves of some words in all tasks: one move for each word.
 
-    It is the mean, weighed by how often a task met the word, times the root of the number of tasks: moves from one start
-    partly repeat each other and partly add up. What the tasks have seen adds up.
+    It is the mean, weighed by how often each task met the word: moves from one start repeat each other, and their sum would
+    go too far. What the tasks have seen is averaged alike, so that the next round can still move.
     """
     def average(batches):
-        total, met, tasks = np.zeros((size, 2 * WIDTH + 4)), np.zeros(size), np.zeros(size)
+        total, met = np.zeros((size, 2 * WIDTH + 4)), np.zeros(size)
         for batch in batches:
             if batch.num_rows:
                 at, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(len(at), -1).copy()
-                values[:, :-3] *= n[:, None]
-                np.add.at(total, at, values)
+                values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float16).reshape(len(at), -1).astype(np.float64)
+                values[:, -3:] **= 2
+                np.add.at(total, at, values * n[:, None])
                 np.add.at(met, at, n)
-                np.add.at(tasks, at, 1)
         some = np.flatnonzero(met)
-        total[some, :-3] *= (np.sqrt(tasks[some]) / met[some])[:, None]
-        moves = total[some].astype(np.float32)
+        total[some] /= met[some, None]
+        total[some, -3:] **= 0.5
+        moves = total[some].astype(np.float16)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([v.tobytes() for v in moves], pa.binary())], ["word", "vectors"])
     return average
 
@@ -184,11 +187,11 @@ def train_bilinear(texts: DataFrame, classes: dict, frequency: np.ndarray, token
                  .mapInArrow(_averager(size), "word long, vectors binary").toArrow())
         if moves.num_rows:
             at = moves.column("word").to_numpy()
-            values = np.frombuffer(b"".join(moves.column("vectors").to_pylist()), np.float32).reshape(len(at), -1)
+            values = np.frombuffer(b"".join(moves.column("vectors").to_pylist()), np.float16).reshape(len(at), -1).astype(np.float32)
             model.context[at] += values[:, :WIDTH]
             model.target[at] += values[:, WIDTH: 2 * WIDTH]
             model.bias[at] += values[:, -4]
-            model.seen[:, at] += values[:, -3:].T
+            model.seen[:, at] += values[:, -3:].T ** 2
     model.bias[RARE] += np.log(unseen)
     totals = spark.range(size).mapInArrow(_totaller(spark.sparkContext.broadcast(model)), "word long, total double").toArrow()
     model.total = np.empty(size)
