@@ -88,15 +88,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
             .withColumn("n_words", F.size("words")))
     at = F.col("position")
-    unit = _pair(F.col("words"), at)
+    pair, everyone = _pair(F.col("words"), at), F.lit(0).cast("long")
+    # The place behind the last word meets the entry that each document matches.
+    behind = at == F.col("n_words")
+    unit = F.when(behind, everyone).otherwise(pair)
     if any(len(re.findall(WORD, text)) == 1 for text, _ in (*phrases, *notices)):
         # Single words vote as well, but only if a template has no pair.
-        unit = F.explode(F.array(unit, _single(F.col("words"), at)))
-    else:
-        unit = F.explode(F.array(unit))
-    positions = rows.select("row", "id", "n_words", "words", F.explode(F.sequence(F.lit(0), F.col("n_words") - 1)).alias("position"))
-    pairs = (positions.filter("n_words > 0").select("row", "id", "n_words", "position", unit.alias("pair"))
-             .union(rows.select("row", "id", "n_words", F.lit(0), F.lit(0).cast("long"))))
+        unit = F.explode(F.when(behind, F.array(everyone)).otherwise(F.array(pair, _single(F.col("words"), at))))
+    positions = rows.select("row", "id", "n_words", "words", F.explode(F.sequence(F.lit(0), F.col("n_words"))).alias("position"))
+    pairs = positions.select("row", "id", "n_words", "position", unit.alias("pair"))
     group = ["row", "id", "n_words", "label", "exact", "pairs"]
     votes = pairs.join(F.broadcast(templates(spark, phrases, notices)), "pair").select(*group, "at", (at - F.col("at")).alias("start"))
     template = Window.partitionBy("row", "label", "exact", "pairs").orderBy("start", "at")
