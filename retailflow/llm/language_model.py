@@ -99,18 +99,34 @@ class Bilinear:
     def learn(self, before, after, noise_log, noisy, rng, rate: float = 0.1) -> None:
         """One step: tells observed next words from NOISE words drawn by frequency."""
         other = np.minimum(np.searchsorted(noisy, rng.random(NOISE)), len(noisy) - 1)
-        c, t, o = self.context[before], self.target[after], self.target[other]
-        real = 1 / (1 + np.exp(np.einsum("ij,ij->i", c, t) + self.bias[after] - noise_log[after]))[:, None]
-        false = -1 / (1 + np.exp(-(c @ o.T + self.bias[other] - noise_log[other])))
-        rows = np.concatenate([after, other])
-        changes = [(self.context, before, real * t + false @ o), (self.target, rows, np.concatenate([real * c, false.T @ c])),
-                   (self.bias[:, None], rows, np.concatenate([real, false.sum(axis=0)[:, None]]))]
-        for (values, at, gradient), held in zip(changes, self.seen):
-            order = np.argsort(at, kind="stable")
-            own, firsts = np.unique(at[order], return_index=True)
-            change = np.add.reduceat(gradient[order], firsts, axis=0)
-            held[own] += (change * change).mean(axis=1)
-            values[own] += rate * change / np.sqrt(held[own])[:, None]
+        # A last column of ones lets one product carry the bias, and one sum its gradient.
+        c = np.column_stack([self.context[before], np.ones(len(before), np.float32)])
+        t = np.column_stack([self.target[after], self.bias[after] - noise_log[after]])
+        o = np.column_stack([self.target[other], self.bias[other] - noise_log[other]])
+        real = 1 / (1 + np.exp(np.einsum("ij,ij->i", c, t)))[:, None]
+        false = c @ -o.T
+        np.exp(false, out=false)
+        false += 1
+        np.divide(-1, false, out=false)
+        own, change = _sums(before, real * t[:, :-1] + false @ o[:, :-1])
+        _move(self.context, self.seen[0], own, change, rate)
+        own, change = _sums(np.concatenate([after, other]), np.concatenate([real * c, false.T @ c]))
+        _move(self.target, self.seen[1], own, change[:, :-1], rate)
+        _move(self.bias[:, None], self.seen[2], own, change[:, -1:], rate)
+
+
+def _sums(at: np.ndarray, gradient: np.ndarray):
+    """The distinct numbers in `at`, and the sum of the gradient's rows for each."""
+    order = np.argsort(at, kind="stable")
+    ranked = at[order]
+    firsts = np.flatnonzero(np.diff(ranked, prepend=-1))
+    return ranked[firsts], np.add.reduceat(gradient[order], firsts, axis=0)
+
+
+def _move(values: np.ndarray, held: np.ndarray, own: np.ndarray, change: np.ndarray, rate: float) -> None:
+    """Moves the rows `own` of values along their change, the less the more they have moved before."""
+    held[own] += np.einsum("ij,ij->i", change, change) / change.shape[1]
+    values[own] += change * (rate / np.sqrt(held[own]))[:, None]
 
 
 def _trainer(shared, passes: int):
