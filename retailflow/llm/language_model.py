@@ -8,10 +8,10 @@ word counts by its frequency.
 """
 
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,31 +37,39 @@ RARE, STOP = 0, 1
 
 
 def tokens_of(texts: pa.Array):
-    """All tokens of some texts, an end after each, and how many each text has."""
-    tokens, lengths = [], []
-    for text in texts.to_pylist():
-        own = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        tokens += own
-        tokens.append(END)
-        lengths.append(len(own) + 1)
-    return tokens, np.array(lengths, np.int64)
+    """All tokens of some texts as one Arrow array, an end after each text, and how many each text has."""
+    data, bounds = words.flat_bytes(texts)
+    starts, ends = words.word_spans(data, bounds)
+    lengths = np.diff(np.searchsorted(starts, bounds)) + 1
+    sizes = np.zeros(len(starts) + len(texts) + 1, np.int32)
+    is_word = np.ones(len(sizes), bool)
+    is_word[0] = is_word[np.cumsum(lengths)] = False
+    sizes[is_word] = ends - starts
+    letters = words.LOWER[data[words.SPACED[data]]]
+    offsets = np.cumsum(sizes, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)]), lengths
+
+
+def _places(tokens: pa.Array, vocabulary: pa.Array, missing: int) -> np.ndarray:
+    """Where each token stands in the vocabulary."""
+    return pc.fill_null(pc.index_in(tokens, value_set=vocabulary), missing).to_numpy().astype(np.int64)
 
 
 def _counter(batches):
     """Words and their counts, one row per word each time HELD_WORDS are held."""
-    from collections import Counter
-
-    def rows():
-        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["token", "n"])
+    def merged():
+        return pa.Table.from_batches(held, schema).group_by("token").aggregate([("n", "sum")]).rename_columns(["token", "n"]).to_batches()
 
-    held = Counter()
+    schema, held = pa.schema([("token", pa.binary()), ("n", pa.int64())]), []
     for batch in batches:
         for _, texts in words.slices(batch.column(0)):
-            held.update(tokens_of(texts)[0])
-            if len(held) > HELD_WORDS:
-                yield rows()
-                held.clear()
-    yield rows()
+            held.append(pa.RecordBatch.from_arrays(tokens_of(texts)[0].value_counts().flatten(), schema=schema))
+            if sum(part.num_rows for part in held) > 2 * HELD_WORDS:
+                held = merged()
+                if sum(part.num_rows for part in held) > HELD_WORDS:
+                    yield from held
+                    held = []
+    yield from merged()
 
 
 @dataclass
@@ -93,15 +101,15 @@ class Bilinear:
 
     def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Log10-probability of each next word; over all words, the probabilities add up to 1."""
-        products = np.einsum("ij,ij->i", self.context[before], self.target[after])
+        products = np.einsum("ij,ij->i", self.context.take(before, axis=0), self.target.take(after, axis=0))
         return (products + self.bias[after] - self.total[before]) / np.log(10)
 
     def learn(self, before, after, noise_log, noisy, rng, rate: float = 0.1) -> None:
         """One step: tells observed next words from NOISE words drawn by frequency."""
         other = np.minimum(np.searchsorted(noisy, rng.random(NOISE)), len(noisy) - 1)
         # A last column of ones lets one product carry the bias, and one sum its gradient.
-        c = np.column_stack([self.context[before], np.ones(len(before), np.float32)])
-        t = np.column_stack([self.target[after], self.bias[after] - noise_log[after]])
+        c = np.column_stack([self.context.take(before, axis=0), np.ones(len(before), np.float32)])
+        t = np.column_stack([self.target.take(after, axis=0), self.bias[after] - noise_log[after]])
         o = np.column_stack([self.target[other], self.bias[other] - noise_log[other]])
         real = 1 / (1 + np.exp(np.einsum("ij,ij->i", c, t)))[:, None]
         false = c @ -o.T
@@ -120,7 +128,7 @@ def _sums(at: np.ndarray, gradient: np.ndarray):
     order = np.argsort(at, kind="stable")
     ranked = at[order]
     firsts = np.flatnonzero(np.diff(ranked, prepend=-1))
-    return ranked[firsts], np.add.reduceat(gradient[order], firsts, axis=0)
+    return ranked[firsts], np.add.reduceat(gradient.take(order, axis=0), firsts, axis=0)
 
 
 def _move(values: np.ndarray, held: np.ndarray, own: np.ndarray, change: np.ndarray, rate: float) -> None:
@@ -135,13 +143,13 @@ def _trainer(shared, passes: int):
     Moves travel in half precision, and squared gradients as their roots, which fit into it.
     """
     def train(batches):
-        classes, start, frequency = shared.value
+        vocabulary, start, frequency = shared.value
         model = Bilinear(*(values.copy() for values in (start.context, start.target, start.bias, start.seen)))
         noise_log, noisy = np.log(NOISE * frequency).astype(np.float32), np.cumsum(frequency)
         met, rng = np.zeros(len(frequency), np.int64), np.random.default_rng(3)
         for batch in batches:
             for _, texts in words.slices(batch.column(0)):
-                own = np.fromiter(map(classes.get, tokens_of(texts)[0], repeat(RARE)), np.int64)
+                own = _places(tokens_of(texts)[0], vocabulary, RARE - STOP) + STOP
                 before = np.concatenate([[STOP], own[:-1]])
                 met += passes * (np.bincount(own, minlength=len(met)) + np.bincount(before, minlength=len(met)))
                 for _ in range(passes):
@@ -188,7 +196,7 @@ def _totaller(shared):
 
 
 def train_bilinear(texts: DataFrame, classes: dict, frequency: np.ndarray, tokens: int, unseen: float = 1.0) -> Bilinear:
-    """The model of a column of texts. Words are numbered by `classes`; frequency has each number's share of the tokens.
+    """The model of a column of texts. `classes` numbers the words from STOP on, in order; frequency has each number's share of the tokens.
 
     New texts hold rare words more often than those that were learned from, as some are seen for the first time: `unseen`
     says how many times as often.
@@ -196,7 +204,7 @@ def train_bilinear(texts: DataFrame, classes: dict, frequency: np.ndarray, token
     spark, model, size = texts.sparkSession, Bilinear.untrained(frequency), len(frequency)
     passes = -(-LEAST_PAIRS // max(tokens, 1)) if tokens else 0
     for k in range(ROUNDS if tokens else 0):
-        shared = spark.sparkContext.broadcast((classes, model, frequency))
+        shared = spark.sparkContext.broadcast((pa.array(list(classes), pa.binary()), model, frequency))
         part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
         # The driver holds the model itself: a few numbers for each of at most KNOWN_WORDS words.
         moves = (part.mapInArrow(_trainer(shared, passes), "word long, met long, vectors binary").repartition("word")
@@ -218,12 +226,12 @@ def train_bilinear(texts: DataFrame, classes: dict, frequency: np.ndarray, token
 def _scorer(shared):
     """Arrow function: (row, id, held_out, text) to sums over known words, and the rare words left to be joined."""
     def score(batches):
-        index, classes, logs, bilinear = shared.value
+        vocabulary, classes, logs, bilinear = shared.value
         unknown = len(logs) - 1
         for batch in batches:
             for first, texts in words.slices(batch.column("text")):
                 tokens, lengths = tokens_of(texts)
-                known = np.fromiter(map(index.get, tokens, repeat(unknown)), np.int64, len(tokens))
+                known = _places(tokens, vocabulary, unknown)
                 own = classes[known]
                 starts = np.concatenate([[0], np.cumsum(lengths)])
                 model = bilinear.log10(np.concatenate([[STOP], own[:-1]]), own) + np.where(own == RARE, logs[known], 0.0)
@@ -234,7 +242,7 @@ def _scorer(shared):
                     [*part.columns, pa.array(lengths), pa.array(np.diff(offsets).astype(np.int64)),
                      pa.array(np.add.reduceat(logs[known], starts[:-1])), pa.array(np.add.reduceat(model, starts[:-1])),
                      pa.array(np.add.reduceat((own == RARE).astype(np.int64), starts[:-1])),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array([tokens[k] for k in rare.tolist()], pa.binary()))],
+                     pa.ListArray.from_arrays(pa.array(offsets), tokens.take(pa.array(rare)))],
                     ["row", "id", "held_out", "n_tokens", "n_joined", "base", "model", "n_rare", "rare"])
     return score
 
@@ -291,13 +299,13 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     model = train_bilinear(learned, classes, frequency / frequency.sum(), n, 1 + rare_kinds / (n - covered + 1))
 
     # Every known word's log10(c + 1); the last entry, for words that are joined later, adds nothing here.
-    index = {END: 0, **{t: k + 1 for k, (t, _) in enumerate(top)}}
+    vocabulary = pa.array([END, *(t for t, _ in top)], pa.binary())
     logs = np.log10(np.array([ends, *(c for _, c in top), 0], np.float64) + 1)
     class_of = np.array([STOP, *(classes.get(t, RARE) for t, _ in top), RARE])
     base_total = np.log10(n + kinds + 1)
     rare_total = np.log10(n - covered + rare_kinds + 1)
     scored = work.save(rows.mapInArrow(
-        _scorer(spark.sparkContext.broadcast((index, class_of, logs, model))),
+        _scorer(spark.sparkContext.broadcast((vocabulary, class_of, logs, model))),
         "row long, id long, held_out boolean, n_tokens long, n_joined long, base double, model double, n_rare long, rare array<binary>"), "scored")
     joined = (scored.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count(F.lit(1)).alias("times"))
               .join(counts, "token").groupBy("row")

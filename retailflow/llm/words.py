@@ -66,12 +66,9 @@ def flat_bytes(texts: pa.Array):
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray = SPACED):
-    """64-bit hashes of all words, ASCII letters lower-cased, and the word bounds of each text."""
-    data, offsets = flat_bytes(texts)
+def word_spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED):
+    """Where each word starts and ends in the bytes of consecutive texts; no word reaches into the next text."""
     n = len(data)
-    if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = table[data]
     here = inside[1:-1]
@@ -79,7 +76,13 @@ def word_hashes(texts: pa.Array, table: np.ndarray = SPACED):
     edge = offsets[(offsets > 0) & (offsets < n)]
     begins[edge] = here[edge]
     ends[edge - 1] = here[edge - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(texts: pa.Array, table: np.ndarray = SPACED):
+    """64-bit hashes of all words, ASCII letters lower-cased, and the word bounds of each text."""
+    data, offsets = flat_bytes(texts)
+    starts, ends = word_spans(data, offsets, table)
     hashes = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
