@@ -4,8 +4,8 @@ Every document's shingle set gets a MinHash signature, cut into one key per tree
 All keys are sorted, as in a prefix trie: neighbours in that order share the
 longest prefixes. Neighbours that agree on a prefix of the working depth tie
 their documents into a candidate group, and all members of a group are compared
-exactly. The working depth is short enough that two documents at the threshold
-itself agree in some tree with the target chance.
+exactly. The working depth starts at whole keys and shortens until it finds the
+target share of the links of a sample, whose documents are compared with all others.
 """
 
 import numpy as np
@@ -20,6 +20,16 @@ from retailflow.llm.storage import Workspace, input_table
 #: Shingles that one part of a candidate group may hold, and what each document counts on top.
 PART_SHINGLES, DOCUMENT_COST = 1_000_000, 250
 
+#: Documents whose links are all looked up to choose the prefix length, and the most shingles that one of them may have.
+AUDITED, AUDITED_SHINGLES = 500, 2000
+#: With fewer linked documents than this in the sample, the prefix length follows from the threshold alone.
+ENOUGH_LINKED = 30
+
+
+def _trie_values(signatures: np.ndarray) -> np.ndarray:
+    """Two bytes of each minimum hash, in the byte order in which they sort."""
+    return (signatures * np.uint32(0x85EBCA6B) >> np.uint32(16)).astype(">u2")
+
 
 def _signer(trees: int, depth: int, shingle_words: int):
     """Arrow function: (id, text) to (id, node, shingles, trie): the set's fingerprint, size and tree keys."""
@@ -33,9 +43,8 @@ def _signer(trees: int, depth: int, shingle_words: int):
                 counts = np.diff(ends)
                 full = np.flatnonzero(counts)
                 signs = minhash.of_runs(shingles, ends[:-1][full])
-                low = (signs * np.uint32(0x85EBCA6B) >> np.uint32(16)).astype(">u2")
                 tries = np.full(len(texts), None, object)
-                tries[full] = [row.tobytes() for row in low]
+                tries[full] = [row.tobytes() for row in _trie_values(signs)]
                 node = np.zeros(len(texts), np.int64)
                 if len(full):
                     node[full] = np.add.reduceat(shingles, ends[:-1][full]).view(np.int64)
@@ -109,6 +118,78 @@ def _shingler(shingle_words: int):
     return cut
 
 
+def _auditor(shared, trees: int, depth: int, shingle_words: int, threshold: float):
+    """Arrow function over texts: (audited, prefix, links), the links of audited documents by the longest prefix shared in a tree.
+
+    Only the weaker half of the similarities from the threshold up counts, as closer texts are found sooner.
+    """
+    def audit(batches):
+        nodes, tries, sizes, vocabulary, starts, owners = shared.value
+        minhash, found = words.MinHash(trees * depth), np.zeros((len(nodes), depth + 1), np.int64)
+        for batch in batches:
+            for _, texts in words.slices(batch.column(0)):
+                shingles, ends = words.shingle_hashes(*words.word_hashes(texts), shingle_words)
+                at = np.minimum(np.searchsorted(vocabulary, shingles), len(vocabulary) - 1)
+                hits = np.flatnonzero(vocabulary[at] == shingles)
+                for row in np.unique(np.searchsorted(ends, hits, side="right") - 1).tolist():
+                    text = shingles[ends[row]: ends[row + 1]]
+                    met = np.unique(at[hits[slice(*np.searchsorted(hits, ends[row: row + 2]))]])
+                    common = np.bincount(np.concatenate([owners[starts[k]: starts[k + 1]] for k in met.tolist()]), minlength=len(nodes))
+                    same = common / (len(np.unique(text)) + sizes - common)
+                    linked = np.flatnonzero((same >= threshold) & (same < (1 + threshold) / 2) & (nodes != text.sum().view(np.int64)))
+                    if len(linked):
+                        agree = tries[linked] == _trie_values(minhash.of_runs(text, np.zeros(1, np.int64)))
+                        prefix = np.cumprod(agree.reshape(len(linked), trees, depth), axis=2).sum(axis=2).max(axis=1)
+                        np.add.at(found, (linked, prefix), 1)
+        audited, prefix = np.nonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(audited), pa.array(prefix), pa.array(found[audited, prefix])],
+                                         ["audited", "prefix", "links"])
+    return audit
+
+
+def prefix_recall(source: DataFrame, classes: DataFrame, forest: DataFrame, trees: int, depth: int, shingle_words: int,
+                  threshold: float) -> tuple:
+    """How many audited documents have links, and the mean share of their links found by each prefix length from 0 to depth.
+
+    Audited are AUDITED documents that share at least a short prefix with another one, chosen by hash; each weighs
+    the same, however many links it has.
+    """
+    near = forest.filter("shared >= 2").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = (classes.filter(F.col("shingles") <= AUDITED_SHINGLES).join(near, "node", "left_semi")
+              .orderBy(F.xxhash64("node"), "node").limit(AUDITED))
+    sample = (chosen.join(source, chosen.first_id == source.id).select("node", "trie", "text")
+              .mapInArrow(_shingler(shingle_words), "node long, trie binary, set binary").dropDuplicates(["node"]).toArrow())
+    if not sample.num_rows:
+        return 0, np.ones(depth + 1)
+    sets = [np.frombuffer(s, np.uint64) for s in sample.column("set").to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    vocabulary, starts = np.unique(shingles[order], return_index=True)
+    tries = np.frombuffer(b"".join(sample.column("trie").to_pylist()), ">u2").reshape(len(sets), -1)
+    shared = source.sparkSession.sparkContext.broadcast(
+        (sample.column("node").to_numpy(), tries, sizes, vocabulary, np.append(starts, len(shingles)), owners[order]))
+    links = (source.select("text").mapInArrow(_auditor(shared, trees, depth, shingle_words, threshold),
+                                              "audited long, prefix long, links long")
+             .groupBy("audited", "prefix").agg(F.sum("links").alias("links")).toArrow())
+    found = np.zeros((len(sets), depth + 1))
+    found[links.column("audited").to_numpy(), links.column("prefix").to_numpy()] = links.column("links").to_numpy()
+    found = found[found.sum(axis=1) > 0]
+    longer = found[:, ::-1].cumsum(axis=1)[:, ::-1]
+    return len(found), (longer / longer[:, :1]).mean(axis=0) if len(found) else np.ones(depth + 1)
+
+
+def _prefix_length(audit: tuple, trees: int, threshold: float, target_recall: float) -> int:
+    """The longest prefix that finds the target share of links: in the audit or, if that saw few, at the threshold by chance."""
+    linked, recall = audit
+    if linked < ENOUGH_LINKED:
+        recall = 1 - (1 - threshold ** np.arange(len(recall))) ** trees
+    used = len(recall) - 1
+    while used > 1 and recall[used] < target_recall:
+        used -= 1
+    return used
+
+
 def _comparer(threshold: float):
     """Arrow function over the block pairs of candidate groups: link counts and joining links."""
     def compare(batches):
@@ -170,6 +251,9 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     once. Large candidate groups are cut into parts that meet pair by pair; only
     counts and joining links leave a task, never all pairs of a group.
 
+    The trees' prefixes are as long as finds `target_recall` of the links that a
+    sample of documents has among all others; see prefix_recall.
+
     A text that is null or has no word links with nothing. A row without an id has
     a null class and is kept. Rows that repeat an id and text count as copies;
     other columns are ignored, and no rows give no rows.
@@ -182,9 +266,8 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                              F.max("shingles").alias("shingles"), F.first("trie").alias("trie")), "classes")
     forest = work.save(_forest_links(classes, trees, depth, work), "forest-links")
-    used = depth - 1
-    while used > 1 and 1 - (1 - threshold ** used) ** trees < target_recall:
-        used -= 1
+    audit = prefix_recall(source, classes, forest, trees, depth, shingle_words, threshold)
+    used = _prefix_length(audit, trees, threshold, target_recall)
     groups = connected_components(forest.filter(F.col("shared") >= used))
     members = blocks.with_parts(
         groups.join(classes.select("node", "first_id", "copies", "shingles"), "node"), "component", "node",

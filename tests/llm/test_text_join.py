@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from retailflow.llm import text_join
 from retailflow.llm.text_join import jaccard_join
 
 
@@ -73,3 +75,26 @@ def test_lone_pairs_at_the_threshold_are_found_beside_a_large_group(spark):
         texts.append(base[:at] + [word()] + base[at + 1:])
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
     assert jaccard_join(docs).filter("doc_id < 6000 and n_links = 1").count() >= 0.985 * 6000
+
+
+def test_prefixes_follow_the_audited_links():
+    recall = np.array([1, 1, 1, .995, .98, .9])
+    assert [text_join._prefix_length((100, recall), 16, 0.8, target) for target in (0.9, 0.99, 0.999)] == [5, 3, 2]
+    assert text_join._prefix_length((3, np.zeros(9)), 16, 0.8, 0.99) == 6
+
+
+def test_the_audit_counts_links_by_their_longest_common_prefix(spark, monkeypatch):
+    """Pairs just above the threshold: the audit sees each, and its shares match the chance of a common prefix."""
+    rng = random.Random(3)
+    word = lambda: "%08x" % rng.getrandbits(32)
+    texts = []
+    for _ in range(200):
+        base = [word() for _ in range(49)]
+        texts += [base, base[:44] + [word() for _ in range(5)]]
+    audits, plain = [], text_join.prefix_recall
+    monkeypatch.setattr(text_join, "prefix_recall", lambda *a: audits.append(plain(*a)) or audits[-1])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    jaccard_join(docs).count()
+    linked, recall = audits[0]
+    assert linked == 400
+    assert np.allclose(recall, 1 - (1 - 0.8 ** np.arange(9)) ** 16, atol=0.05)
