@@ -181,6 +181,23 @@ def test_unlogged_partition_is_invisible(spark, sf001, scratch):
     assert store.latest_versions(spark, scratch).count() == logged
 
 
+def test_deliveries_found_together_are_written_at_once_and_logged_one_by_one(spark, sf001, scratch):
+    steps = incremental.run_deliveries(spark, sf001, scratch)
+    assert steps > 1 and len(os.listdir(store.versions_path(scratch))) == 1
+    assert steps == store.read_log(spark, scratch).count() == sum(f.endswith(".json") for f in os.listdir(store.steps_path(scratch)))
+
+
+def test_rows_of_a_stopped_run_count_once_only(spark, sf001, scratch):
+    rows, loads = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("pos_transactions", "txn_loads"))
+    todo = store.pending_deliveries(spark, loads, scratch)
+    batch, counts = store.write_batch(spark, rows, todo, scratch)
+    assert store.latest_versions(spark, scratch).count() == 0
+    store.log_step(spark, todo[:1], batch, counts, scratch)
+    assert {r.load_id for r in store.latest_versions(spark, scratch).collect()} == {todo[0][0]}
+    assert incremental.run_deliveries(spark, sf001, scratch) == len(todo) - 1
+    assert store.latest_versions(spark, scratch).count() == rows.join(loads.where("source = 'pos_feed'"), "load_id").select("transaction_id").distinct().count()
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_delivery_diff_matches_the_store_before_and_after_the_last_delivery(spark, request, scratch, folder):
     d = request.getfixturevalue(folder)
