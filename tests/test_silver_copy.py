@@ -84,3 +84,12 @@ def test_no_landed_rows(spark, scratch):
     assert silver(spark, scratch).count() == 0
     land(spark, scratch, [sale(1, "K", "A", "2")])
     assert silver(spark, scratch).count() == 1
+
+
+def test_a_landing_of_many_files_is_cleaned_where_it_is_read(spark, scratch):
+    files = 2 * spark.sparkContext.defaultParallelism
+    rows = raw_frame(spark, [sale(k, "K", "A", "2") for k in range(20 * files)])
+    rows.repartition(files).write.parquet(os.path.join(scratch, "pos_transactions.parquet"))
+    copy = silver(spark, scratch)
+    assert copy.count() == 20 * files
+    assert len(copy.inputFiles()) >= files / 2
