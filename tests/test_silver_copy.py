@@ -7,8 +7,10 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from retailflow.plans.silver import cleaned, silver
+from retailflow.operators import cleaning, marts
+from retailflow.plans.silver import cleaned, sales, silver, snapshot
 from retailflow.sources import silver_copy
+from retailflow.sources.silver_copy import repair_counts
 from tests.rows import raw_frame
 
 TABLES = ("pos_transactions", "pos_csv_lines", "txn_loads", "forecast_history")
@@ -93,3 +95,19 @@ def test_a_landing_of_many_files_is_cleaned_where_it_is_read(spark, scratch):
     copy = silver(spark, scratch)
     assert copy.count() == 20 * files
     assert len(copy.inputFiles()) >= files / 2
+
+
+def test_copy_tells_single_ids_and_counts_repairs(spark, scratch):
+    # Made-up sales: T001 comes twice, once with a space; two rows have no id.
+    again = (" T001",) + sale(1, "K", "A", "2")[1:9] + ("2024-01-06", "True")
+    land(spark, scratch, [sale(1, "K", "A", "2"), again, sale(2, "K", None, "2"), sale(3, "K", "A", "3")[:9] + ("never", "True")]
+         + [("N/A",) + sale(4, "K", "A", "2")[1:]] * 2)
+    rows = sales(spark, scratch)
+    assert sorted((str(r.transaction_id), r.id_once) for r in rows.collect()) == [
+        ("None", False), ("None", False), ("T001", False), ("T001", False), ("T002", True)]
+    assert marts.category_analysis(rows).first().total_orders == 2
+    raw = spark.read.parquet(os.path.join(scratch, "pos_transactions.parquet"))
+    assert repair_counts(spark, snapshot(spark, scratch)).first() == cleaning.repair_audit(raw).first()
+    # With a second landing an id of the first may come again.
+    land(spark, scratch, [sale(2, "K", "A", "2")])
+    assert marts.category_analysis(sales(spark, scratch)).first().total_orders == 2
