@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailflow.operators import explore, reports
+from retailflow.operators import quality as checks
 from retailflow.plans import gold, quality
 from retailflow.plans import reports as report_jobs
 from retailflow.plans.silver import silver
@@ -238,3 +239,11 @@ def test_keyed_profiles_equal_each_series_alone(spark, odd):
             got = keyed[name].where(own)
             expected = alone[name](feats.where(own))
             assert _rows_without(got, ["category"]) == _rows_without(expected, ["category"]), (name, cat)
+
+
+def test_duplicates_are_found_from_digests_of_exact_values(spark):
+    rows = [("a", None, 1), ("a", None, 1), (None, "a", 1), ("a", "", 1), ("a1:b", "c", 1), ("a", "1:bc", 1), ("a", "-", 1), ("A", None, 1)]
+    df = spark.createDataFrame(rows, "x string, y string, n bigint")
+    assert checks.duplicate_rows(df, df.columns).first().duplicates == 1
+    assert checks.duplicate_rows(df, ["x"]).first().duplicates == 4
+    assert df.select(checks.row_digest(df.columns).alias("d")).where("length(d) = 32").distinct().count() == 7
