@@ -59,3 +59,10 @@ def test_daily_summary_reads_only_its_columns(spark, sf001):
     for line in schemas:
         for unused in ("category", "item", "payment_method", "location", "discount_applied", "price_per_unit"):
             assert f"{unused}:" not in line
+
+
+def test_landed_row_audit_reads_no_text_it_does_not_judge(spark, sf001):
+    plan = _plan_text(deliveries.landed_row_audit(spark, sf001))
+    assert "total_spent" in plan
+    for unused in ("customer_id", "category", "item", "payment_method", "location"):
+        assert f"{unused}:" not in plan
