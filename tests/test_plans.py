@@ -66,3 +66,9 @@ def test_landed_row_audit_reads_no_text_it_does_not_judge(spark, sf001):
     assert "total_spent" in plan
     for unused in ("customer_id", "category", "item", "payment_method", "location"):
         assert f"{unused}:" not in plan
+
+
+def test_delivery_diff_reads_the_landed_rows_once(spark, sf001):
+    # They are read to write the latest versions, from which the rest is planned.
+    plan = _plan_text(incremental.silver_delivery_diff(spark, sf001))
+    assert "delivered-versions" in plan and "pos_transactions" not in plan
