@@ -247,3 +247,14 @@ def test_duplicates_are_found_from_digests_of_exact_values(spark):
     assert checks.duplicate_rows(df, df.columns).first().duplicates == 1
     assert checks.duplicate_rows(df, ["x"]).first().duplicates == 4
     assert df.select(checks.row_digest(df.columns).alias("d")).where("length(d) = 32").distinct().count() == 7
+
+
+@pytest.mark.parametrize("head", [1, 4, 1000])
+def test_first_values_come_without_a_table_of_all_values(spark, monkeypatch, head):
+    # Made-up values: b and c share their first place, and d has none.
+    rows = spark.createDataFrame([("3", "b", "x"), ("3", "c", None), ("1", "a", "x"), ("2", "a", "x"), (None, "d", "x"), ("4", "e", "y")], "k string, v string, w string")
+    monkeypatch.setattr(checks, "HEAD_ROWS", head, raising=False)
+    got = checks.first_distinct_values(rows, ["v", "w"], "k", 4)
+    assert sorted(map(tuple, got.collect())) == [("v", 1, "a"), ("v", 2, "b"), ("v", 3, "c"), ("v", 4, "e"), ("w", 1, "x"), ("w", 2, "y")]
+    plan = got._jdf.queryExecution().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
