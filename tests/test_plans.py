@@ -72,3 +72,9 @@ def test_delivery_diff_reads_the_landed_rows_once(spark, sf001):
     # They are read to write the latest versions, from which the rest is planned.
     plan = _plan_text(incremental.silver_delivery_diff(spark, sf001))
     assert "delivered-versions" in plan and "pos_transactions" not in plan
+
+
+@pytest.mark.parametrize("job", [gold.daily_sales_summary], ids=lambda j: j.__name__)
+def test_distinct_counts_repeat_no_rows(spark, sf001, job):
+    # An Expand would repeat every sale for each distinct count and keep all measures for each value.
+    assert "Expand" not in _plan_text(job(spark, sf001))

@@ -7,10 +7,12 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from retailflow.operators import cleaning, marts
+from retailflow.operators import cleaning, marts, reports
 from retailflow.plans.silver import cleaned, sales, silver, snapshot
+from retailflow.schema import ID_ONCE
 from retailflow.sources import silver_copy
 from retailflow.sources.silver_copy import repair_counts
+from tests.oracle import assert_same_rows
 from tests.rows import raw_frame
 
 TABLES = ("pos_transactions", "pos_csv_lines", "txn_loads", "forecast_history")
@@ -111,3 +113,15 @@ def test_copy_tells_single_ids_and_counts_repairs(spark, scratch):
     # With a second landing an id of the first may come again.
     land(spark, scratch, [sale(2, "K", "A", "2")])
     assert marts.category_analysis(sales(spark, scratch)).first().total_orders == 2
+
+
+def test_marts_are_the_same_without_the_mark_of_single_ids(spark, scratch):
+    # Made-up sales: an id in two categories, rows without customer, item or id, and a customer seen on two days.
+    row = lambda t, c, category, item, day: (t, c, category, item, "2", "1", "2", "Cash", "Online", day, "True")
+    land(spark, scratch, [row("T1", "C1", "K", "A", "2024-01-05"), row("T1", "C1", "L", "B", "2024-01-05"), row("T2", None, "K", None, "2024-01-06"),
+                          row("T3", "C1", "K", "A", "2024-01-06"), row(None, "C2", None, None, "2024-02-01"), row(None, None, None, None, "2024-02-02")])
+    rows = sales(spark, scratch)
+    for build in [*marts.MART_BUILDERS.values(), reports.executive_kpis]:
+        assert_same_rows(build(rows), build(rows.drop(ID_ONCE)).toPandas())
+    nothing = rows.where("false")
+    assert_same_rows(reports.executive_kpis(nothing), reports.executive_kpis(nothing.drop(ID_ONCE)).toPandas())
