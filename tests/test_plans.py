@@ -74,7 +74,7 @@ def test_delivery_diff_reads_the_landed_rows_once(spark, sf001):
     assert "delivered-versions" in plan and "pos_transactions" not in plan
 
 
-@pytest.mark.parametrize("job", [reports.executive_kpis, gold.daily_sales_summary], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [reports.executive_kpis, gold.monthly_trends, gold.daily_sales_summary], ids=lambda j: j.__name__)
 def test_distinct_counts_repeat_no_rows(spark, sf001, job):
     # An Expand would repeat every sale for each distinct count and keep all measures for each value.
     assert "Expand" not in _plan_text(job(spark, sf001))
